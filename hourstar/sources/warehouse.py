@@ -97,14 +97,16 @@ def load_partition(spark: SparkSession, df: DataFrame, table: str, hour: str) ->
     """
     data = _prepare(spark, df.drop(HOUR), table)
     view = f"hs_load_{uuid.uuid4().hex}"
-    _aligned(spark, table, data, with_hour=False).createOrReplaceTempView(view)
+    aligned = _aligned(spark, table, data, with_hour=False)
+    session = aligned.sparkSession
+    aligned.createOrReplaceTempView(view)
     try:
-        spark.sql(
+        session.sql(
             f"INSERT OVERWRITE TABLE {table} PARTITION ({HOUR} = '{_checked_hour(hour)}') "
             f"SELECT * FROM {view}"
         )
     finally:
-        spark.catalog.dropTempView(view)
+        session.catalog.dropTempView(view)
 
 
 def load_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
@@ -115,11 +117,13 @@ def load_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
     """
     data = _prepare(spark, df, table)
     view = f"hs_load_{uuid.uuid4().hex}"
-    _aligned(spark, table, data, with_hour=True).createOrReplaceTempView(view)
+    aligned = _aligned(spark, table, data, with_hour=True)
+    session = aligned.sparkSession
+    aligned.createOrReplaceTempView(view)
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({HOUR}) SELECT * FROM {view}")
+        session.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({HOUR}) SELECT * FROM {view}")
     finally:
-        spark.catalog.dropTempView(view)
+        session.catalog.dropTempView(view)
 
 
 def _checked_hour(hour: str) -> str:
