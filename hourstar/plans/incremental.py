@@ -10,6 +10,7 @@ lineage short.
 
 from __future__ import annotations
 
+import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from hourstar.plans.jobs import Space, open_space
 from hourstar.sources.landing import DIMENSIONS, FACT, HOUR, LOADED_AT, STAR_TABLES, current_rows, load_keys
 from hourstar.sources.warehouse import create_hour_table, replace_table, table_exists
 
+_EPOCH = datetime.date(1970, 1, 1)
 LEDGER_SCHEMA = "table_name string, partition_time string, loaded_at timestamp, step bigint"
 
 
@@ -41,7 +43,7 @@ def _all_loads(spark: SparkSession, root: str) -> DataFrame:
 def wide_for_hours(spark: SparkSession, root: str, hours: list[str], seen_before) -> DataFrame:
     """The wide table of ``hours`` from the loads that arrived before ``seen_before``."""
     def seen(t):
-        rows = landing(spark, root, t).where(F.col(HOUR).isin(hours) & (F.col(LOADED_AT) < F.lit(seen_before)))
+        rows = landing(spark, root, t).where(F.col(HOUR).isin(hours) & (F.col(LOADED_AT) < seen_before))
         return current_rows(rows)
 
     fact = seen(FACT).drop(LOADED_AT)
@@ -49,29 +51,34 @@ def wide_for_hours(spark: SparkSession, root: str, hours: list[str], seen_before
     return wide.select(*[c for c in wide.columns if c != HOUR], HOUR)
 
 
-def wide_table_incremental(spark: SparkSession, root: str, space: Space | None = None) -> DataFrame:
+def wide_table_incremental(
+    spark: SparkSession, root: str, space: Space | None = None, max_steps: int | None = None
+) -> DataFrame:
     """Keep an hour-partitioned wide table current as loads arrive, step by arrival day.
 
     Each step takes the loads that arrived on one UTC day and are not yet in the
     ledger, rebuilds the wide table of exactly the hours they touch from every
     load seen so far, replaces those partitions, then records the loads.  Other
-    hours are not rewritten.  Pass the ``space`` of a stopped run to resume it.
+    hours are not rewritten.  Pass the ``space`` of a stopped run to resume it;
+    ``max_steps`` bounds how many steps this call applies.
     """
     space = space or open_space(spark, "wide_incremental")
     ledger = _ledger(spark, space)
     target = space.table("wide_table")
     loads = _all_loads(spark, root).withColumn("arrival_day", utc_date(F.col(LOADED_AT)))
     days = [r["arrival_day"] for r in loads.select("arrival_day").distinct().orderBy("arrival_day").collect()]
+    applied = 0
     for step, day in enumerate(days):
-        until = F.date_add(F.lit(day), 1).cast("timestamp")
+        if max_steps is not None and applied >= max_steps:
+            break
         pending = loads.where(F.col("arrival_day") == F.lit(day)).join(
             spark.table(ledger).select("table_name", HOUR, LOADED_AT), ["table_name", HOUR, LOADED_AT], "left_anti"
         )
         hours = sorted(r[HOUR] for r in pending.select(HOUR).distinct().collect())
         if not hours:
             continue
-        seen_before = spark.range(1).select(until.alias("t")).first()["t"]
-        wide = wide_for_hours(spark, root, hours, seen_before)
+        next_day_us = ((day - _EPOCH).days + 1) * 86_400_000_000
+        wide = wide_for_hours(spark, root, hours, F.timestamp_micros(F.lit(next_day_us)))
         if not table_exists(spark, target):
             create_hour_table(spark, target, wide.schema)
         drops = ", ".join(f"PARTITION ({HOUR} = '{h}')" for h in hours)
@@ -81,6 +88,7 @@ def wide_table_incremental(spark: SparkSession, root: str, space: Space | None =
         spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({HOUR}) SELECT * FROM {view}")
         spark.catalog.dropTempView(view)
         pending.select("table_name", HOUR, LOADED_AT, F.lit(step).cast("bigint").alias("step")).write.insertInto(ledger)
+        applied += 1
     stored = spark.table(target)
     return stored.select(HOUR, *[c for c in stored.columns if c != HOUR])
 
@@ -144,6 +152,7 @@ def dimension_history_incremental(
     codes=("code1", "code2"),
     hours_per_step: int = 24,
     space: Space | None = None,
+    max_steps: int | None = None,
 ) -> DataFrame:
     """Maintain ``table``'s code version history, ``hours_per_step`` hours at a time.
 
@@ -160,7 +169,9 @@ def dimension_history_incremental(
     last_hour = done[0]["last_hour"] if done else None
     state = spark.table(done[0]["history"]) if done else None
     todo = [h for h in hours if last_hour is None or h > last_hour]
-    for i in range(0, len(todo), hours_per_step):
+    for n, i in enumerate(range(0, len(todo), hours_per_step)):
+        if max_steps is not None and n >= max_steps:
+            break
         chunk_hours = todo[i : i + hours_per_step]
         rows = cur.where(F.col(HOUR).isin(chunk_hours))
         chunk = _islands(code_pairs_per_hour(rows, list(codes)), list(codes))

@@ -8,6 +8,9 @@ greatest ``loaded_at`` is the current one and replaces all earlier loads.
 
 from __future__ import annotations
 
+import posixpath
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,14 +75,21 @@ def land(df: DataFrame, root: str, table: str, hour: str) -> str:
     same plan reads would lose it.
     """
     target = f"{root.rstrip('/')}/{table}/{HOUR}={hour}"
-    target_norm = target.replace("file:", "")
+    inside = _location(target) + "/"
     for path in df.inputFiles():
-        if path.replace("file:", "").startswith(target_norm + "/"):
+        if _location(path).startswith(inside):
             raise ValueError(f"source reads from the landing folder it would replace: {target}")
     df.select(*data_columns(df)).write.mode("overwrite").parquet(target)
     return target
 
 
+def _location(path: str) -> str:
+    """A path or URI as ``scheme://host/normalised/path``; plain paths are local files."""
+    parsed = urlparse(path)
+    scheme = parsed.scheme or "file"
+    return f"{scheme}://{parsed.netloc}{posixpath.normpath(parsed.path or '/')}"
+
+
 def read_landing(spark: SparkSession, root: str, table: str, hour: str) -> DataFrame:
     """Read every Parquet file landed for ``table`` at ``hour``; the hour is not a column."""
     return spark.read.parquet(f"{root.rstrip('/')}/{table}/{HOUR}={hour}")
