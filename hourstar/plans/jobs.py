@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from hourstar.operators.star import star_dimensions, star_join
 from hourstar.operators.summaries import totals
@@ -138,40 +138,22 @@ def refresh_star(
     return refresh_from_sources(spark, sources, space, hour, config)
 
 
-def _hour_schema(df: DataFrame) -> StructType:
-    fields = [f for f in df.schema.fields if f.name not in (HOUR, LOADED_AT)]
-    return StructType(fields + [StructField(HOUR, StringType())])
-
-
 def backfill_table(
     spark: SparkSession, root: str, table: str, space: Space, first: str | None = None, last: str | None = None
 ) -> str:
-    """Land and load every hour of ``table`` in [first, last] that has rows, in two jobs.
+    """Load every hour of ``table`` in [first, last] that has rows, in one job.
 
-    The current rows of all hours are landed with one dynamic partition
-    overwrite, then loaded with another; hours outside the range or without rows
-    are untouched.  Re-running gives the same state.
+    The current rows of all hours replace their warehouse partitions with one
+    dynamic partition overwrite; hours outside the range or without rows are
+    untouched.  Re-running, or running again after a stop, gives the same state.
     """
     rows = current(spark, root, table)
     if first:
         rows = rows.where(F.col(HOUR) >= first)
     if last:
         rows = rows.where(F.col(HOUR) <= last)
-    rows = rows.drop(LOADED_AT)
-    target_dir = f"{space.landing_root}/{table}"
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(HOUR)
-        .parquet(target_dir)
-    )
-    landed = spark.read.schema(_hour_schema(rows)).parquet(target_dir)
-    if first:
-        landed = landed.where(F.col(HOUR) >= first)
-    if last:
-        landed = landed.where(F.col(HOUR) <= last)
     target = space.table(table)
-    load_partitions(spark, landed, target)
+    load_partitions(spark, rows.drop(LOADED_AT), target)
     return target
 
 
@@ -246,3 +228,34 @@ def synthetic_star_refresh(
         for t in config.tables
     }
     return refresh_from_sources(spark, sources, open_space(spark, "synthetic_refresh"), hour, config)
+
+
+def restart_unfinished_loads(spark: SparkSession, root: str, space: Space | None = None) -> DataFrame:
+    """Rerun the ingest of every table hour whose latest run did not succeed.
+
+    The hours come from the run log; each table's listed hours are reloaded from
+    their current landing rows in one job, and succeeded hours are untouched.
+    Returns the listed pairs with the rows now in their warehouse partition.
+    """
+    from hourstar.operators.runs import unfinished_pairs
+
+    space = space or open_space(spark, "restart")
+    listed = unfinished_pairs(landing(spark, root, "load_runs")).where(F.col("table_name").isin(list(STAR_TABLES)))
+    pairs = listed.select("table_name", HOUR).collect()
+    loaded = []
+    for table in sorted({p["table_name"] for p in pairs}):
+        hours = [p[HOUR] for p in pairs if p["table_name"] == table]
+        rows = current(spark, root, table).where(F.col(HOUR).isin(hours)).drop(LOADED_AT)
+        target = space.table(table)
+        load_partitions(spark, rows, target)
+        loaded.append(
+            spark.table(target).where(F.col(HOUR).isin(hours)).groupBy(HOUR)
+            .agg(F.count(F.lit(1)).alias("rows_loaded")).select(F.lit(table).alias("table_name"), HOUR, "rows_loaded")
+        )
+    result = listed.select("table_name", HOUR, "last_state", "last_run_id")
+    if not loaded:
+        return result.withColumn("rows_loaded", F.lit(0).cast("bigint"))
+    counts = reduce(DataFrame.unionByName, loaded)
+    return result.join(counts, ["table_name", HOUR], "left").select(
+        "table_name", HOUR, "last_state", "last_run_id", F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded")
+    )
