@@ -46,26 +46,103 @@ def nest(df: DataFrame, alias: str) -> Column:
     return F.struct(*[F.col(c) for c in df.columns if c not in LOAD_COLUMNS]).alias(alias)
 
 
-def star_join(fact: DataFrame, dims: list[Dimension], same_hour: bool = False) -> DataFrame:
+def star_join(
+    fact: DataFrame,
+    dims: list[Dimension],
+    same_hour: bool = False,
+    hot: dict[str, list] | None = None,
+    salts: int = 16,
+) -> DataFrame:
     """Inner-join ``fact`` to each dimension in order, nesting each dimension row.
 
     With ``same_hour`` both sides carry ``partition_time`` and rows join only
     within the same hour; the fact's ``partition_time`` is kept.
+
+    ``hot`` maps a fact key column to values known to hold a large share of the
+    fact rows (see :func:`hot_values`).  Fact rows with such a value are spread
+    over ``salts`` join keys by a hash of the row, and the matching dimension
+    rows are copied once per salt, so no single task receives a hot key's rows.
+    Other keys join unchanged.  The result is the same with or without salting.
     """
     out = fact
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
     for n, dim in enumerate(dims):
-        key = f"__k{n}"
-        hour = f"__h{n}"
+        key, hour, salt = f"__k{n}", f"__h{n}", f"__s{n}"
         cols = [F.col(dim.dim_key).alias(key), nest(dim.df, dim.alias)]
         cond = [F.col(dim.fact_key) == F.col(key)]
         if same_hour:
             cols.append(F.col(HOUR).alias(hour))
             cond.append(F.col(HOUR) == F.col(hour))
         side = dim.df.select(*cols)
-        out = out.join(side, cond, "inner").drop(key, hour)
+        hot_values_k = list((hot or {}).get(dim.fact_key, []))
+        if hot_values_k and salts > 1:
+            is_hot = F.col(dim.fact_key).isin(hot_values_k)
+            out = out.withColumn(salt, F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+            side = side.withColumn(
+                salt,
+                F.explode(
+                    F.when(F.col(key).isin(hot_values_k), F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
+                    .otherwise(F.array(F.lit(0).cast("bigint")))
+                ),
+            ).withColumnRenamed(salt, salt + "d")
+            cond.append(F.col(salt) == F.col(salt + "d"))
+            out = out.join(side, cond, "inner").drop(key, hour, salt, salt + "d")
+        else:
+            out = out.join(side, cond, "inner").drop(key, hour)
+    return out
+
+
+def hot_values(
+    df: DataFrame,
+    columns: list[str],
+    min_share: float = 0.05,
+    min_rows: int = 1_000_000,
+    sample_rows: int = 2_000_000,
+    seed: int = 17,
+) -> dict[str, list]:
+    """Values of each column that hold at least ``min_share`` of the rows.
+
+    Counted on a seeded sample of about ``sample_rows`` rows, so the cost does
+    not grow with the table; the sample only chooses which keys to salt and
+    never changes a result.  Tables under ``min_rows`` rows have no hot values
+    (no task can be overloaded by them).  At most ``1 / min_share`` values per
+    column are returned.
+    """
+    total = df.count()
+    if total < min_rows:
+        return {c: [] for c in columns}
+    fraction = min(1.0, sample_rows / total)
+    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1.0 else df
+    pairs = sample.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])
+        ).alias("p")
+    ).select("p.*").where(F.col("v").isNotNull())
+    threshold = max(1.0, min_share * fraction * total)
+    limit = int(1 / min_share) * len(columns)
+    found = (
+        pairs.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= threshold)
+        .orderBy(F.col("n").desc())
+        .limit(limit)
+        .collect()
+    )
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out: dict[str, list] = {c: [] for c in columns}
+    for r in found:
+        out[r["c"]].append(_typed(r["v"], types[r["c"]]))
     return out
 
 
+def _typed(text: str, data_type):
+    name = data_type.typeName()
+    if name in ("long", "integer", "short", "byte"):
+        return int(text)
+    if name in ("double", "float"):
+        return float(text)
+    return text
+
+
 def flatten(df: DataFrame, structs: list[str]) -> DataFrame:
     """Lift every field ``f`` of each struct column ``s`` to a column ``s_f``."""
     cols = []

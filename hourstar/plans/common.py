@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourstar.operators.star import star_dimensions, star_join
+from hourstar.operators.star import hot_values, star_dimensions, star_join
 from hourstar.sources.landing import (
     DIMENSIONS,
     FACT,
@@ -66,17 +66,25 @@ def default_hour(spark: SparkSession, root: str) -> str:
     return latest["h"]
 
 
+FACT_KEYS = ["id_1", "id_2", "id_3"]
+
+
+def hot_fact_keys(spark: SparkSession, root: str) -> dict[str, list]:
+    """Fact key values holding a large share of the landing rows, to salt in joins."""
+    return hot_values(landing(spark, root, FACT).select(*FACT_KEYS), FACT_KEYS)
+
+
 def wide_at(spark: SparkSession, root: str, hour: str) -> DataFrame:
     """The wide table of one hour: current fact rows joined to same-hour dimensions."""
     fact = current_at(spark, root, FACT, hour)
     fact = fact.select(*data_columns(fact))
     dims = [current_at(spark, root, d, hour) for d in DIMENSIONS]
-    return star_join(fact, star_dimensions(dims))
+    return star_join(fact, star_dimensions(dims), hot=hot_fact_keys(spark, root))
 
 
 def wide_all_hours(spark: SparkSession, root: str) -> DataFrame:
     """The wide table of every fact hour, with ``partition_time`` first."""
     fact = current(spark, root, FACT).drop(LOADED_AT)
     dims = [current(spark, root, d) for d in DIMENSIONS]
-    wide = star_join(fact, star_dimensions(dims), same_hour=True)
+    wide = star_join(fact, star_dimensions(dims), same_hour=True, hot=hot_fact_keys(spark, root))
     return wide.select(HOUR, *[c for c in wide.columns if c != HOUR])

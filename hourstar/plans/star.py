@@ -9,7 +9,7 @@ from hourstar.functions.calendar import day_type, key_date
 from hourstar.operators.star import flatten
 from hourstar.operators.summaries import DEFAULT_METRICS, counts, totals
 from hourstar.plans.common import current, default_hour, landing, wide_all_hours, wide_at
-from hourstar.session import new_space
+from hourstar.session import bounded_broadcast, new_space
 from hourstar.sources.landing import DIMENSIONS, FACT, HOUR
 from hourstar.sources.warehouse import load_partitions, replace_table
 from hourstar.operators.star import star_dimensions, star_join
@@ -227,62 +227,87 @@ def _dimension_multiplicities(spark: SparkSession, root: str):
     return out
 
 
-def annotated_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Current fact rows with ``m_k``, the number of same-hour rows of dimension k
-    matching ``id_k`` (NULL when none).  Dimensions are reduced to one row per
-    hour and id first, so the left joins never multiply fact rows."""
-    fact = current(spark, root, FACT).drop("loaded_at")
+def fact_key_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Current fact rows counted per hour and key combination ``(id_1, id_2, id_3)``,
+    with ``m_k`` the number of same-hour rows of dimension k matching ``id_k``
+    (NULL when none).
+
+    The fact is reduced to key combinations before any join (a hot key collapses
+    to one row per task), and the dimensions to one row per hour and id, so the
+    left joins neither shuffle fact rows nor multiply them.
+    """
+    keys = (
+        current(spark, root, FACT)
+        .groupBy(HOUR, "id_1", "id_2", "id_3")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     for k, mult in enumerate(_dimension_multiplicities(spark, root), start=1):
-        fact = fact.join(
+        keys = keys.join(
             mult,
             (F.col(HOUR) == F.col(f"__h{k}")) & (F.col(f"id_{k}") == F.col(f"__id{k}")),
             "left",
         ).drop(f"__h{k}", f"__id{k}").withColumnRenamed(f"__m{k}", f"m_{k}")
-    return fact
+    return keys
 
 
 def star_join_loss_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Per hour: current fact rows, rows dropped for each dimension, rows kept and wide rows.
 
-    Dropped fact rows are written to a quarantine table with their hour and the
-    dimensions they miss; the counts come from one pass over the annotated rows.
+    Counts come from the fact reduced to key combinations.  The dropped fact rows
+    are written to a quarantine table with their hour and the dimensions they
+    miss; they are found by joining the fact with the dropped key combinations,
+    broadcast after a size check.
     """
-    annotated = annotated_fact(spark, root)
+    keys = fact_key_counts(spark, root).persist()
     missing = [F.col(f"m_{k}").isNull() for k in (1, 2, 3)]
-    dropped = annotated.where(missing[0] | missing[1] | missing[2]).withColumn(
-        "missing_dimensions",
+    any_missing = missing[0] | missing[1] | missing[2]
+    dropped_keys = keys.where(any_missing).select(
+        F.col(HOUR).alias("__h"),
+        *[F.col(f"id_{k}").alias(f"__k{k}") for k in (1, 2, 3)],
         F.filter(
             F.array(*[F.when(m, F.lit(f"dimension_{k}")) for k, m in enumerate(missing, start=1)]),
             lambda x: x.isNotNull(),
-        ),
-    ).drop("m_1", "m_2", "m_3")
+        ).alias("missing_dimensions"),
+    )
+    fact = current(spark, root, FACT).drop("loaded_at")
+    on = (F.col(HOUR) == F.col("__h")) & F.col("id_1").eqNullSafe(F.col("__k1")) \
+        & F.col("id_2").eqNullSafe(F.col("__k2")) & F.col("id_3").eqNullSafe(F.col("__k3"))
+    dropped = fact.join(bounded_broadcast(dropped_keys), on, "inner").drop("__h", "__k1", "__k2", "__k3")
     database, _ = new_space(spark, "join_loss")
     replace_table(dropped, f"{database}.dropped_fact_rows")
-    kept = ~(missing[0] | missing[1] | missing[2])
-    return annotated.groupBy(HOUR).agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        *[F.count(F.when(m, True)).alias(f"no_dim_{k}") for k, m in enumerate(missing, start=1)],
-        F.count(F.when(kept, True)).alias("kept_rows"),
+    kept = ~any_missing
+    return keys.groupBy(HOUR).agg(
+        F.sum("n").alias("fact_rows"),
+        *[F.coalesce(F.sum(F.when(m, F.col("n"))), F.lit(0)).alias(f"no_dim_{k}") for k, m in enumerate(missing, start=1)],
+        F.coalesce(F.sum(F.when(kept, F.col("n"))), F.lit(0)).alias("kept_rows"),
         F.coalesce(
-            F.sum(F.when(kept, F.col("m_1") * F.col("m_2") * F.col("m_3"))), F.lit(0)
+            F.sum(F.when(kept, F.col("n") * F.col("m_1") * F.col("m_2") * F.col("m_3"))), F.lit(0)
         ).alias("wide_rows"),
     )
 
 
 def unmatched_fact_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Fact keys finding no dimension row in their own hour, per dimension and key."""
+    """Fact keys finding no dimension row in their own hour, per dimension and key.
+
+    The fact is first counted per hour and key, so the anti-join works on key
+    counts rather than fact rows and a hot key costs one row per hour.
+    """
     fact = current(spark, root, FACT)
     parts = []
     for k, name in enumerate(DIMENSIONS, start=1):
         dim = current(spark, root, name).select(F.col(HOUR).alias("__h"), F.col("id").alias("__id"))
-        keys = fact.select(HOUR, F.col(f"id_{k}").alias("key_value")).where(F.col("key_value").isNotNull())
+        keys = (
+            fact.where(F.col(f"id_{k}").isNotNull())
+            .groupBy(HOUR, F.col(f"id_{k}").alias("key_value"))
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
         unmatched = keys.join(
             dim.distinct(),
             (F.col(HOUR) == F.col("__h")) & (F.col("key_value") == F.col("__id")),
             "left_anti",
         )
         per_key = unmatched.groupBy("key_value").agg(
-            F.count(F.lit(1)).alias("fact_rows"), F.count_distinct(HOUR).alias("hours")
+            F.sum("n").alias("fact_rows"), F.count(F.lit(1)).alias("hours")
         )
         known = dim.select(F.col("__id").alias("key_value")).distinct().withColumn("__known", F.lit(True))
         parts.append(

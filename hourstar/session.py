@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +48,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
     Used for key tables whose size follows the number of hours or loads, not the
-    number of data rows.  The check runs one small job; beyond the bound the
-    frame is returned unmarked and the join shuffles.
+    number of data rows.  The frame is persisted first, so the check and the join
+    share one computation (one scan of the source's key columns); beyond the
+    bound the frame is returned unmarked and the join shuffles.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    small = kept.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(kept) if small else kept

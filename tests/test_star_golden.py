@@ -87,3 +87,25 @@ def test_totals_keep_nan_and_null_groups(spark):
     df = spark.createDataFrame([("a", float("nan")), ("a", 1.0), (None, 2.0), ("b", None)], "code1 string, metric_1 double")
     got = {r.code1: r.total_metric_1 for r in totals(df, ["code1"], ["metric_1"]).collect()}
     assert got["b"] is None and got[None] == 2.0 and got["a"] != got["a"]
+
+
+def test_salted_join_equals_plain_join(spark, golden):
+    from hourstar.plans.common import current
+
+    fact = current(spark, golden, "fact_table").drop("loaded_at")
+    dims = star_dimensions([current(spark, golden, f"dimension_{k}") for k in (1, 2, 3)])
+    plain = star_join(fact, dims, same_hour=True)
+    salted = star_join(fact, dims, same_hour=True, hot={"id_1": [1, 2], "id_3": [1]}, salts=4)
+    assert salted.columns == plain.columns
+    assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))
+
+
+def test_hot_values_finds_a_dominant_key(spark):
+    from hourstar.operators.star import hot_values
+
+    rows = [(1 if i % 3 == 0 else i, i % 7) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id_1 bigint, id_2 bigint")
+    hot = hot_values(df, ["id_1", "id_2"], min_share=0.2, min_rows=0)
+    assert hot["id_1"] == [1]
+    assert sorted(hot["id_2"]) == []
+    assert hot_values(df, ["id_1"], min_rows=10_000) == {"id_1": []}
