@@ -33,16 +33,27 @@ def load_inventory(landing: DataFrame) -> DataFrame:
 def exact_duplicates(landing: DataFrame) -> DataFrame:
     """Loads holding rows that occur more than once, compared over every column.
 
-    NULL equals NULL and NaN equals NaN, as in grouping.
+    NULL equals NULL and NaN equals NaN, as in grouping.  Two phases keep the
+    shuffle narrow: rows are first counted per load and 64-bit row hash (three
+    narrow columns), then only rows whose hash repeats are compared exactly, so
+    a hash collision can never count as a copy.
     """
-    copies = landing.groupBy(*landing.columns).agg(F.count(F.lit(1)).alias("n"))
-    return (
-        copies.groupBy(HOUR, LOADED_AT)
-        .agg(
-            F.count(F.when(F.col("n") > 1, True)).alias("duplicated_rows"),
-            (F.sum("n") - F.count(F.lit(1))).alias("extra_rows"),
-        )
-        .where(F.col("duplicated_rows") > 0)
+    cols = landing.columns
+    # Adding 0.0 turns -0.0 into 0.0, which grouping already treats as equal.
+    floats = {f.name for f in landing.schema.fields if f.dataType.typeName() in ("double", "float")}
+    hash_cols = [F.col(c) + F.lit(0.0) if c in floats else F.col(c) for c in cols]
+    hashed = landing.select(HOUR, LOADED_AT, F.xxhash64(*hash_cols).alias("__hash"))
+    repeated = (
+        hashed.groupBy(HOUR, LOADED_AT, "__hash").agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1).select(HOUR, LOADED_AT, "__hash")
+    )
+    candidates = landing.withColumn("__hash", F.xxhash64(*hash_cols)).join(
+        bounded_broadcast(repeated), [HOUR, LOADED_AT, "__hash"], "left_semi"
+    )
+    copies = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return copies.groupBy(HOUR, LOADED_AT).agg(
+        F.count(F.lit(1)).alias("duplicated_rows"),
+        F.sum(F.col("n") - 1).alias("extra_rows"),
     )
 
 

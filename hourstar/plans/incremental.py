@@ -104,22 +104,23 @@ def _islands(pairs: DataFrame, codes) -> DataFrame:
     )
 
 
-def extend_history(state: DataFrame | None, chunk: DataFrame, codes) -> DataFrame:
-    """Merge the versions of a new run of hours into a stored history.
-
-    An id's first new version extends its open (latest) version when the codes
-    are equal (NULL equal to NULL); otherwise the open version is closed and the
-    new versions follow.  Ids absent from the new hours keep their versions.
+def extend_history(open_versions: DataFrame | None, chunk: DataFrame, codes) -> tuple[DataFrame, DataFrame]:
+    """Merge the versions of a new run of hours into the open versions of a history.
+
+    ``open_versions`` holds each id's latest version.  An id's first new version
+    extends its open version when the codes are equal (NULL equal to NULL);
+    otherwise the open version is closed.  Returns ``(closed, still_open)``: the
+    versions closed by this run of hours, and each id's latest version after it.
+    Ids absent from the new hours keep their open version.
     """
-    if state is None:
-        return chunk
     cols = ["id", *codes, "valid_from", "valid_to", "hours"]
-    first = chunk.withColumn("__r", F.row_number().over(Window.partitionBy("id").orderBy("valid_from")))
-    latest = state.withColumn("__o", F.row_number().over(Window.partitionBy("id").orderBy(F.col("valid_from").desc())))
-    closed = latest.where(F.col("__o") > 1).select(*cols)
-    rest = first.where(F.col("__r") > 1).select(*cols)
-    o = latest.where(F.col("__o") == 1).select(*[F.col(c).alias(f"o_{c}") for c in cols])
-    f = first.where(F.col("__r") == 1).select(*[F.col(c).alias(f"f_{c}") for c in cols])
+    ranked = chunk.withColumn("__r", F.row_number().over(Window.partitionBy("id").orderBy("valid_from"))) \
+        .withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("id")))
+    if open_versions is None:
+        closed = ranked.where(F.col("__r") < F.col("__n")).select(*cols)
+        return closed, ranked.where(F.col("__r") == F.col("__n")).select(*cols)
+    o = open_versions.select(*[F.col(c).alias(f"o_{c}") for c in cols])
+    f = ranked.where(F.col("__r") == 1).select(*[F.col(c).alias(f"f_{c}") for c in cols], F.col("__n").alias("f_n"))
     j = o.join(f, F.col("o_id") == F.col("f_id"), "full")
     same = F.col("o_id").isNotNull() & F.col("f_id").isNotNull()
     for c in codes:
@@ -129,20 +130,30 @@ def extend_history(state: DataFrame | None, chunk: DataFrame, codes) -> DataFram
         return F.struct(*[over.get(c, F.col(f"{p}_{c}")).alias(c) for c in cols])
 
     merged = version("o", valid_to=F.col("f_valid_to"), hours=F.col("o_hours") + F.col("f_hours"))
-    out = j.select(
+    # Per id: the merged or new first version, and the old open version if it closes.
+    first = F.when(same, merged).when(F.col("f_id").isNotNull(), version("f"))
+    first_is_last = F.col("f_n") == 1
+    entries = j.select(
         F.explode(
-            F.when(same, F.array(merged)).otherwise(
-                F.filter(
-                    F.array(
-                        F.when(F.col("o_id").isNotNull(), version("o")),
-                        F.when(F.col("f_id").isNotNull(), version("f")),
-                    ),
-                    lambda x: x.isNotNull(),
-                )
+            F.filter(
+                F.array(
+                    F.struct(F.lit(False).alias("open"), F.when(~same & F.col("f_id").isNotNull() & F.col("o_id").isNotNull(), version("o")).alias("v")),
+                    F.struct(F.lit(False).alias("open"), F.when(F.col("f_id").isNotNull() & ~first_is_last, first).alias("v")),
+                    F.struct(F.lit(True).alias("open"), F.when(F.col("f_id").isNotNull() & first_is_last, first).alias("v")),
+                    F.struct(F.lit(True).alias("open"), F.when(F.col("f_id").isNull(), version("o")).alias("v")),
+                ),
+                lambda e: e["v"].isNotNull(),
             )
-        ).alias("v")
-    ).select("v.*")
-    return closed.unionByName(out).unionByName(rest)
+        ).alias("e")
+    ).select("e.open", "e.v.*")
+    later = ranked.where(F.col("__r") > 1)
+    closed = entries.where(~F.col("open")).select(*cols).unionByName(
+        later.where(F.col("__r") < F.col("__n")).select(*cols)
+    )
+    still_open = entries.where(F.col("open")).select(*cols).unionByName(
+        later.where(F.col("__r") == F.col("__n")).select(*cols)
+    )
+    return closed, still_open
 
 
 def dimension_history_incremental(
@@ -156,32 +167,51 @@ def dimension_history_incremental(
 ) -> DataFrame:
     """Maintain ``table``'s code version history, ``hours_per_step`` hours at a time.
 
-    After each step the history is written as a new table and the step's last
-    hour is recorded; a resumed run continues after the last recorded hour.
+    The history is kept as closed versions, appended per step into a table
+    partitioned by step (re-running a step replaces its partition), and the open
+    version of every id, written as a new table each step.  Each step therefore
+    touches the ids' open versions and the new hours only, never the whole
+    history.  The step's last hour and open-version table are recorded after
+    both writes; a resumed run continues after the last recorded hour.
     """
+    codes = list(codes)
     space = space or open_space(spark, "dim_history")
     progress = space.table("history_progress")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {progress} (step bigint, last_hour string, history string) USING parquet")
+    closed_table = space.table("closed_versions")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {progress} (step bigint, last_hour string, open_versions string) USING parquet")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {closed_table} (id bigint, {', '.join(c + ' string' for c in codes)}, "
+        f"valid_from string, valid_to string, hours bigint, step bigint) USING parquet PARTITIONED BY (step) "
+        f"OPTIONS ('partitionOverwriteMode' = 'dynamic')"
+    )
     cur = current_rows(landing(spark, root, table))
     hours = [r[HOUR] for r in cur.select(HOUR).distinct().orderBy(HOUR).collect()]
     done = spark.table(progress).orderBy(F.col("step").desc()).limit(1).collect()
     step = done[0]["step"] + 1 if done else 0
     last_hour = done[0]["last_hour"] if done else None
-    state = spark.table(done[0]["history"]) if done else None
+    open_versions = spark.table(done[0]["open_versions"]) if done else None
     todo = [h for h in hours if last_hour is None or h > last_hour]
     for n, i in enumerate(range(0, len(todo), hours_per_step)):
         if max_steps is not None and n >= max_steps:
             break
         chunk_hours = todo[i : i + hours_per_step]
         rows = cur.where(F.col(HOUR).isin(chunk_hours))
-        chunk = _islands(code_pairs_per_hour(rows, list(codes)), list(codes))
-        history = space.table(f"history_step_{step}")
-        replace_table(extend_history(state, chunk, list(codes)), history)
-        spark.createDataFrame([(step, chunk_hours[-1], history)], "step bigint, last_hour string, history string") \
+        chunk = _islands(code_pairs_per_hour(rows, codes), codes)
+        closed, still_open = extend_history(open_versions, chunk, codes)
+        view = f"hs_closed_{space.database}_{step}"
+        closed.withColumn("step", F.lit(step).cast("bigint")).createOrReplaceTempView(view)
+        spark.sql(f"INSERT OVERWRITE TABLE {closed_table} PARTITION (step) SELECT * FROM {view}")
+        spark.catalog.dropTempView(view)
+        open_name = space.table(f"open_versions_{step}")
+        replace_table(still_open, open_name)
+        spark.createDataFrame([(step, chunk_hours[-1], open_name)], "step bigint, last_hour string, open_versions string") \
             .write.insertInto(progress)
-        state = spark.table(history)
+        open_versions = spark.table(open_name)
         step += 1
-    if state is None:
-        return spark.createDataFrame([], f"id bigint, {', '.join(c + ' string' for c in codes)}, "
-                                         "valid_from string, valid_to string, hours bigint")
-    return state.select("id", *codes, "valid_from", "valid_to", "hours")
+    closed_all = spark.table(closed_table).drop("step")
+    cols = ["id", *codes, "valid_from", "valid_to", "hours"]
+    if open_versions is None:
+        return closed_all.select(*cols)
+    done_steps = [r["step"] for r in spark.table(progress).select("step").collect()]
+    closed_all = spark.table(closed_table).where(F.col("step").isin(done_steps)).drop("step")
+    return closed_all.select(*cols).unionByName(open_versions.select(*cols))
