@@ -453,3 +453,8 @@ SELECT folded, code1, row_count, variants FROM (
 TOP_CODES_EXACT_SQL = "WITH " + _CURRENT + """
 SELECT code1, count(*) AS approx_rows FROM cur_fact WHERE code1 IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10
 """
+
+QUERY_TO_TABLE_SQL = """
+SELECT state, count(*) AS runs, count(DISTINCT partition_time) AS hours, max(end_date) AS last_end
+FROM load_runs WHERE table_name = 'fact_table' GROUP BY state
+"""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hourstar.functions.calendar import day_name, day_type, hour_key, hour_start, utc_date
 from hourstar.operators import runs
 from hourstar.plans.audit import landing_loads
-from hourstar.session import bounded_broadcast
+from hourstar.session import bounded_broadcast, new_space
 from hourstar.sources.landing import HOUR, read_table
+from hourstar.sources.warehouse import query_to_table
 
 
 def _runs(spark, root):
@@ -66,3 +67,22 @@ def day_activity_labels(spark: SparkSession, root: str) -> DataFrame:
     return labelled.join(bounded_broadcast(lookup), "start_day", "left").select(
         "run_id", "day_type", "start_day", "activity_label"
     )
+
+
+# Runs per end state of one table, from the run log file; ``:table`` is bound as
+# a named parameter and the file path is spliced in as a quoted identifier.
+RUNS_BY_STATE_SQL = """
+SELECT state, count(*) AS runs, count(DISTINCT partition_time) AS hours, max(end_date) AS last_end
+FROM parquet.`{path}`
+WHERE table_name = :table
+GROUP BY state
+"""
+
+
+def runs_by_state_table(spark: SparkSession, root: str, table: str = "fact_table") -> DataFrame:
+    """Parameterised SQL to a table: runs per end state of ``table``, replacing the result table."""
+    database, _ = new_space(spark, "query_to_table")
+    path = f"{root.rstrip('/')}/load_runs.parquet".replace("`", "``")
+    return query_to_table(
+        spark, f"{database}.runs_by_state", sql=RUNS_BY_STATE_SQL.format(path=path), params={"table": table}
+    )

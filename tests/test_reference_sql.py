@@ -24,6 +24,7 @@ JOBS = {
     "run_state_summary": runs.run_state_summary,
     "run_landing_reconciliation": runs.run_landing_reconciliation,
     "hour_key": runs.hour_key_report,
+    "query_to_table": runs.runs_by_state_table,
     "day_activity_labels": runs.day_activity_labels,
     "payload_redeliveries": orders.payload_redeliveries,
     "key_skew_profile": profiles.key_skew_profile,
