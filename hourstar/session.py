@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +24,9 @@ def work_dir(spark: SparkSession) -> str:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="hourstar-")
-        spark.sparkContext.setCheckpointDir(configured)
         spark.conf.set("spark.checkpoint.dir", configured)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
@@ -48,10 +48,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
     Used for key tables whose size follows the number of hours or loads, not the
-    number of data rows.  The frame is persisted first, so the check and the join
-    share one computation (one scan of the source's key columns); beyond the
-    bound the frame is returned unmarked and the join shuffles.
+    number of data rows.  The frame is checkpointed first (written once to the
+    shared checkpoint folder), so the check and the join share one computation
+    of it, and a later call over changed source files never reuses it; beyond
+    the bound the frame is returned unmarked and the join shuffles.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = checkpointed(df)
     small = kept.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(kept) if small else kept
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the session's checkpoint folder.
+
+    Cuts lineage and survives the loss of executors, unlike an in-memory cache,
+    and is never matched against later reads of the same source paths.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
