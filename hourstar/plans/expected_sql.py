@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, used to test them.
+"""Expected results as SQL (DuckDB dialect): what the jobs return, used to test them.
 
 Each constant is one query over the landing tables registered as views under
 their names (``fact_table``, ``dimension_1`` ... ``load_runs``).  They are plain
-SQL restatements of the job contracts, written independently of the Spark
+SQL statements of what each job returns, written independently of the Spark
 plans; the test suite runs them with DuckDB and compares results.
 """
 
@@ -25,7 +25,7 @@ hour_h AS (SELECT max(partition_time) AS h FROM (
 # The wide table of every hour: fact rows joined to same-hour dimension rows.
 _WIDE_ALL = _CURRENT + """,
 wide_all AS (
-  SELECT f.*,
+  SELECT f.partition_time, f.* EXCLUDE (partition_time),
     {'id': d1.id, 'code1': d1.code1, 'code2': d1.code2, 'metric_1': d1.metric_1,
      'metric_2': d1.metric_2, 'metric_3': d1.metric_3} AS dim_1,
     {'id': d2.id, 'code1': d2.code1, 'metric_1': d2.metric_1, 'metric_2': d2.metric_2,
@@ -458,3 +458,17 @@ QUERY_TO_TABLE_SQL = """
 SELECT state, count(*) AS runs, count(DISTINCT partition_time) AS hours, max(end_date) AS last_end
 FROM load_runs WHERE table_name = 'fact_table' GROUP BY state
 """
+
+WIDE_TABLE_ALL_HOURS_SQL = "WITH " + _WIDE_ALL + "SELECT * FROM wide_all"
+
+WIDE_TABLE_INCREMENTAL_SQL = WIDE_TABLE_ALL_HOURS_SQL
+
+BUILD_WIDE_TABLE_SQL = "WITH " + _WIDE_ALL + "SELECT * FROM wide_h"
+
+DIMENSION_HISTORY_INCREMENTAL_SQL = DIMENSION_VALIDITY_HISTORY_SQL
+
+STREAM_LANDING_TO_WAREHOUSE_SQL = BACKFILL_HOURS_SQL
+
+STREAM_HOURLY_FACT_TOTALS_SQL = "WITH " + _CURRENT + f"""
+SELECT partition_time, code1, count(*) AS row_count, {_SUMS} FROM cur_fact GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ from hourstar.functions.calendar import day_type, key_date
 from hourstar.operators.star import flatten
 from hourstar.operators.summaries import DEFAULT_METRICS, counts, totals
 from hourstar.plans.common import current, default_hour, landing, wide_all_hours, wide_at
-from hourstar.session import bounded_broadcast, checkpointed, new_space
+from hourstar.session import bounded_broadcast, kept_once, new_space
 from hourstar.sources.landing import DIMENSIONS, FACT, HOUR
 from hourstar.sources.warehouse import load_partitions, replace_table
 from hourstar.operators.star import star_dimensions, star_join
@@ -258,7 +258,7 @@ def star_join_loss_by_hour(spark: SparkSession, root: str) -> DataFrame:
     miss; they are found by joining the fact with the dropped key combinations,
     broadcast after a size check.
     """
-    keys = checkpointed(fact_key_counts(spark, root))
+    keys = kept_once(fact_key_counts(spark, root))
     missing = [F.col(f"m_{k}").isNull() for k in (1, 2, 3)]
     any_missing = missing[0] | missing[1] | missing[2]
     dropped_keys = keys.where(any_missing).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,21 +49,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
     Used for key tables whose size follows the number of hours or loads, not the
-    number of data rows.  The frame is checkpointed first (written once to the
-    shared checkpoint folder), so the check and the join share one computation
-    of it, and a later call over changed source files never reuses it; beyond
-    the bound the frame is returned unmarked and the join shuffles.
+    number of data rows.  The frame is kept (see :func:`kept_once`) so the check
+    and the join share one computation of it; beyond the bound the frame is
+    returned unmarked and the join shuffles.
     """
-    kept = checkpointed(df)
+    kept = kept_once(df)
     small = kept.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(kept) if small else kept
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the session's checkpoint folder.
+def kept_once(df: DataFrame) -> DataFrame:
+    """``df`` persisted for reuse within one job only.
 
-    Cuts lineage and survives the loss of executors, unlike an in-memory cache,
-    and is never matched against later reads of the same source paths.
+    The plan is tagged with a value unique to this call, so a later call that
+    reads the same source paths (whose files may have changed) never matches
+    this cache entry.  Lost blocks are recomputed from the plan.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    tag = f"__kept_{uuid.uuid4().hex[:8]}"
+    return df.withColumn(tag, F.lit(tag)).persist(StorageLevel.MEMORY_AND_DISK).drop(tag)

@@ -1,8 +1,8 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against its expected-result SQL, run by DuckDB over the same tables."""
 
 import pytest
 
-from hourstar.plans import audit, dimensions, jobs, orders, profiles, reference_sql, runs, star
+from hourstar.plans import audit, dimensions, jobs, orders, profiles, expected_sql, runs, star
 from tests.compare import compare, duck
 from tests.conftest import data_dir
 
@@ -49,15 +49,17 @@ JOBS = {
     "refresh_star": jobs.refresh_star,
     "backfill_hours": jobs.backfill_hours,
     "warehouse_fact_table": jobs.warehouse_fact_table,
+    "build_wide_table": star.build_wide_table,
+    "wide_table_all_hours": star.wide_table_all_hours,
 }
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     root = data_dir(folder)
     result = JOBS[name](spark, root)
-    cursor = duck(root).execute(getattr(reference_sql, name.upper() + "_SQL"))
+    cursor = duck(root).execute(getattr(expected_sql, name.upper() + "_SQL"))
     expected_columns = [d[0] for d in cursor.description]
     assert result.columns == expected_columns
     problems = compare(result.collect(), cursor.fetchall())
@@ -68,6 +70,6 @@ def test_job_matches_reference_sql(spark, name, folder):
 def test_top_codes_match_exact_counts(spark, folder):
     root = data_dir(folder)
     got = profiles.approx_top_codes(spark, root).collect()
-    expected = duck(root).execute(reference_sql.TOP_CODES_EXACT_SQL).fetchall()
+    expected = duck(root).execute(expected_sql.TOP_CODES_EXACT_SQL).fetchall()
     assert [r[1] for r in got] == [r[1] for r in expected]
     assert len(got) == min(10, len(expected))
