@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from pathlib import Path
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -29,11 +30,18 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class SummarySpec:
-    """A summary table: its name, grouping columns and summed fact metrics."""
+    """A summary table: its name and either grouping columns (with the summed
+    fact metrics) or a SQL text run over the wide table.
+
+    SQL refers to the wide table as ``IDENTIFIER(:wide_table)``; ``params`` are
+    bound as further named parameters.
+    """
 
     name: str
-    keys: tuple[str, ...]
+    keys: tuple[str, ...] = ()
     metrics: tuple[str, ...] = tuple(f"metric_{i}" for i in range(1, 6))
+    sql: str | None = None
+    params: tuple[tuple[str, object], ...] = ()
 
 
 @dataclass(frozen=True)
@@ -41,6 +49,46 @@ class StarConfig:
     tables: tuple[TableSpec, ...]
     wide_table: str = "wide_table"
     summaries: tuple[SummarySpec, ...] = field(default_factory=tuple)
+    dataset: str | None = None
+
+    @classmethod
+    def from_mapping(cls, conf: dict, base_dir: str | None = None) -> StarConfig:
+        """Build a configuration from a mapping such as a parsed YAML file::
+
+            dataset: sales
+            wide_table: {name: wide_table}
+            semantic_tables:
+              - {name: totals_by_code, keys: [code1]}
+              - {name: totals_by_brand, query_file: by_brand.sql, params: {min_total: 10}}
+            table_conf:
+              - {name: fact_table, n_row: 50, n_id: 3, n_code: 3, n_metric: 5}
+              - {name: dimension_1, n_row: 10, n_code: 2, n_metric: 3}
+
+        ``query_file`` paths are read relative to ``base_dir``.  The result is validated.
+        """
+        wide = conf.get("wide_table", "wide_table")
+        wide_name = wide.get("name", "wide_table") if isinstance(wide, dict) else str(wide)
+        summaries = []
+        for s in conf.get("semantic_tables", []):
+            sql = s.get("sql")
+            if s.get("query_file"):
+                path = Path(base_dir or ".") / s["query_file"]
+                sql = path.read_text()
+            params = tuple(sorted((s.get("params") or {}).items()))
+            summaries.append(SummarySpec(
+                name=s["name"], keys=tuple(s.get("keys", ())), sql=sql, params=params,
+                metrics=tuple(s.get("metrics", SummarySpec.metrics)),
+            ))
+        tables = tuple(
+            TableSpec(
+                name=t["name"], n_row=int(t.get("n_row", 10)), n_id=int(t.get("n_id", 0)),
+                n_code=int(t.get("n_code", 2)), n_metric=int(t.get("n_metric", 3)),
+                key_max=int(t.get("key_max", 10)),
+            )
+            for t in conf.get("table_conf", [])
+        )
+        return cls(tables=tables, wide_table=wide_name, summaries=tuple(summaries),
+                   dataset=conf.get("dataset")).validate()
 
     @property
     def fact(self) -> TableSpec:
@@ -55,6 +103,8 @@ class StarConfig:
         if len(self.tables) < 2:
             raise ValueError("a star needs a fact table and at least one dimension")
         names = [t.name for t in self.tables] + [self.wide_table] + [s.name for s in self.summaries]
+        if self.dataset is not None and not _NAME.match(self.dataset):
+            raise ValueError(f"not a valid dataset name: {self.dataset!r}")
         for n in names:
             if not _NAME.match(n):
                 raise ValueError(f"not a valid table name: {n!r}")
@@ -65,8 +115,8 @@ class StarConfig:
                 raise ValueError(f"negative size or key range in {t}")
         structs = {f"dim_{k}" for k in range(1, len(self.tables))}
         for s in self.summaries:
-            if not s.keys:
-                raise ValueError(f"summary {s.name} has no grouping columns")
+            if bool(s.keys) == bool(s.sql):
+                raise ValueError(f"summary {s.name} needs either grouping columns or SQL, not both")
             for key in s.keys:
                 head = key.split(".")[0]
                 if "." in key and head not in structs:

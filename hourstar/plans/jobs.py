@@ -19,15 +19,14 @@ from hourstar.operators.star import star_dimensions, star_join
 from hourstar.operators.summaries import totals
 from hourstar.plans.common import current, current_at, default_hour, landing
 from hourstar.plans.config import DEFAULT_CONFIG, StarConfig
-from hourstar.session import new_space
+from hourstar.session import new_space, work_dir
 from hourstar.sources.landing import HOUR, LOADED_AT, STAR_TABLES, land, read_landing
 from hourstar.sources.synthetic import synthetic_table
 from hourstar.sources.warehouse import (
     SchemaChangeError,
-    create_hour_table,
-    evolve_schema,
     load_partition,
     load_partitions,
+    query_to_table,
     replace_table,
     table_exists,
 )
@@ -49,10 +48,20 @@ class Space:
 
 
 def open_space(spark: SparkSession, label: str) -> Space:
+    """A new database in a new folder of the session's work folder."""
     database, folder = new_space(spark, label)
     return Space(database, folder)
 
 
+def named_space(spark: SparkSession, database: str, folder: str | None = None) -> Space:
+    """A named database, created in ``folder`` (default: under the work folder) if missing."""
+    folder = folder or f"{work_dir(spark)}/{database}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}/warehouse'")
+    location = spark.sql(f"DESCRIBE DATABASE {database}").where(F.col("info_name") == "Location").first()
+    base = location["info_value"].rstrip("/") if location else f"{folder}/warehouse"
+    return Space(database, base[: -len("/warehouse")] if base.endswith("/warehouse") else base)
+
+
 def ingest_table(spark: SparkSession, rows: DataFrame, space: Space, table: str, hour: str) -> DataFrame:
     """Land ``rows`` for ``table`` at ``hour`` and load them into the warehouse partition.
 
@@ -120,7 +129,10 @@ def refresh_from_sources(
     replace_table(_wide_from_warehouse(spark, space, config, hour), wide_name)
     wide = spark.table(wide_name)
     for s in config.summaries:
-        replace_table(totals(wide, s.keys, s.metrics), space.table(s.name))
+        if s.sql:
+            query_to_table(spark, space.table(s.name), sql=s.sql, params={"wide_table": wide_name, **dict(s.params)})
+        else:
+            replace_table(totals(wide, s.keys, s.metrics), space.table(s.name))
     written = [(t.name, spark.table(space.table(t.name)).where(F.col(HOUR) == hour)) for t in config.tables]
     written.append((config.wide_table, wide))
     written += [(s.name, spark.table(space.table(s.name))) for s in config.summaries]
@@ -133,7 +145,7 @@ def refresh_star(
     """Refresh the star for ``hour`` from the landing logs under ``root``."""
     config.validate()
     hour = hour or default_hour(spark, root)
-    space = open_space(spark, "refresh")
+    space = named_space(spark, config.dataset) if config.dataset else open_space(spark, "refresh")
     sources = {t.name: current_at(spark, root, t.name, hour) for t in config.tables}
     return refresh_from_sources(spark, sources, space, hour, config)
 
