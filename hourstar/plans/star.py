@@ -149,7 +149,7 @@ def code_totals_hour_change(spark: SparkSession, root: str) -> DataFrame:
     hours = history.select(HOUR).distinct()
     order = Window.orderBy(HOUR)
     prev = hours.select(HOUR, F.lag(HOUR).over(order).alias("prev_hour"))
-    cur = history.join(F.broadcast(prev), HOUR).where(F.col("prev_hour").isNotNull())
+    cur = history.join(bounded_broadcast(prev), HOUR).where(F.col("prev_hour").isNotNull())
     before = history.select(
         F.col(HOUR).alias("prev_hour"),
         F.col("code1").alias("prev_code1"),

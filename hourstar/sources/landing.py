@@ -64,6 +64,7 @@ def current_rows_at(landing: DataFrame, hour: str) -> DataFrame:
     """Rows of the current load of one hour; the hour filter reaches the scan."""
     at_hour = landing.where(F.col(HOUR) == F.lit(hour))
     latest = at_hour.agg(F.max(LOADED_AT).alias(LOADED_AT))
+    # A global aggregate has exactly one row, so broadcasting it is always safe.
     return at_hour.join(F.broadcast(latest), [LOADED_AT], "left_semi")
 
 

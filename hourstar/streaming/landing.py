@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourstar.operators.summaries import totals
+from hourstar.session import bounded_broadcast
 from hourstar.sources.landing import HOUR, LOADED_AT, data_columns
 from hourstar.sources.warehouse import load_partitions
 
@@ -40,7 +41,7 @@ def newer_loads(batch: DataFrame, applied: DataFrame, table_name: str) -> DataFr
     fresh = latest.join(done, HOUR, "left").where(
         F.col("__done").isNull() | (F.col(LOADED_AT) > F.col("__done"))
     ).select(HOUR, LOADED_AT)
-    return batch.join(F.broadcast(fresh), [HOUR, LOADED_AT], "left_semi")
+    return batch.join(bounded_broadcast(fresh), [HOUR, LOADED_AT], "left_semi")
 
 
 def replace_hours_sink(
