@@ -13,6 +13,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hourstar.session import bounded_broadcast
 
@@ -26,13 +27,25 @@ STAR_TABLES = (FACT, *DIMENSIONS)
 
 
 def table_path(root: str, name: str) -> str:
-    """Path of table ``name`` under a landing root (a Parquet file or folder)."""
+    """Path of table ``name`` under a landing root: ``<root>/<name>.parquet``, a
+    Parquet file or a folder, possibly partitioned as ``partition_time=<H>/``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` of a landing root."""
-    return spark.read.parquet(table_path(root, name))
+    """Read table ``name`` of a landing root.
+
+    Schemas of all files are merged, so a column added in later hours reads as
+    NULL in earlier ones.  When the table is a folder partitioned by hour, the
+    hour stays a string key (it would otherwise be inferred as a number) and
+    hour filters prune whole folders.
+    """
+    path = table_path(root, name)
+    df = spark.read.option("mergeSchema", "true").parquet(path)
+    if HOUR in df.columns and not isinstance(df.schema[HOUR].dataType, StringType):
+        fields = [StructField(HOUR, StringType()) if f.name == HOUR else f for f in df.schema.fields]
+        df = spark.read.option("mergeSchema", "true").schema(StructType(fields)).parquet(path)
+    return df
 
 
 def data_columns(df: DataFrame) -> list[str]:
