@@ -11,7 +11,7 @@ from hourstar.functions.calendar import MICROS_PER_HOUR, hour_key, parse_hour_ke
 from hourstar.operators import audit
 from hourstar.plans.common import current, landing
 from hourstar.session import new_space
-from hourstar.sources.landing import FACT, HOUR, LOADED_AT, STAR_TABLES, data_columns, load_keys
+from hourstar.sources.landing import FACT, HOUR, STAR_TABLES, data_columns, load_keys
 from hourstar.sources.warehouse import replace_table
 
 FACT_METRICS = tuple(f"metric_{i}" for i in range(1, 7))

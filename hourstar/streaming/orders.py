@@ -11,7 +11,6 @@ invalid ones are appended, with their reason, to a quarantine Parquet sink.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourstar.functions.payloads import judged_payloads

@@ -3,9 +3,6 @@
 import datetime as dt
 import uuid
 
-from pyspark.sql import functions as F
-
-from hourstar.functions.payloads import judged_payloads
 from hourstar.streaming.landing import hour_code_totals, start_landing_load
 from hourstar.streaming.orders import start_order_totals
 
