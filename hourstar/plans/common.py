@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourstar.operators.star import hot_values, star_dimensions, star_join
+from hourstar.session import MAX_BROADCAST_ROWS, kept_once
 from hourstar.sources.landing import (
     DIMENSIONS,
     FACT,
@@ -17,6 +18,7 @@ from hourstar.sources.landing import (
     current_rows,
     current_rows_at,
     data_columns,
+    load_keys,
     read_table,
 )
 
@@ -35,6 +37,51 @@ def current_at(spark: SparkSession, root: str, table: str, hour: str) -> DataFra
     return current_rows_at(landing(spark, root, table), hour)
 
 
+class StarLoads:
+    """Every load of the star tables under a landing root, computed once per job.
+
+    One job scans the hour and load-time columns of all tables and keeps one row
+    per load (``table_name, partition_time, loaded_at, row_count``); its size is
+    checked once, so key tables derived from it can be broadcast.  Current rows
+    of any table, as of any point in the load order and for any set of hours,
+    are then found without scanning the load columns again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables=STAR_TABLES):
+        self.spark, self.root, self.tables = spark, root, tuple(tables)
+        parts = [
+            load_keys(landing(spark, root, t)).select(F.lit(t).alias("table_name"), HOUR, LOADED_AT, "row_count")
+            for t in self.tables
+        ]
+        self.loads = kept_once(reduce(DataFrame.unionByName, parts))
+        self.small = self.loads.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+
+    def current(self, table: str, before=None, hours: list[str] | None = None) -> DataFrame:
+        """Current rows of ``table``: per hour, the latest load (arrived before ``before``)."""
+        loads = self.loads.where(F.col("table_name") == table)
+        rows = landing(self.spark, self.root, table)
+        if before is not None:
+            loads = loads.where(F.col(LOADED_AT) < before)
+        if hours is not None:
+            loads = loads.where(F.col(HOUR).isin(hours))
+            rows = rows.where(F.col(HOUR).isin(hours))
+        keys = loads.groupBy(HOUR).agg(F.max(LOADED_AT).alias(LOADED_AT))
+        # A subset of the size-checked load index.
+        keys = F.broadcast(keys) if self.small else keys
+        return rows.join(keys, [HOUR, LOADED_AT], "left_semi")
+
+    def complete_hour(self) -> str | None:
+        """The latest hour in which every table has a load."""
+        row = (
+            self.loads.groupBy(HOUR)
+            .agg(F.count_distinct("table_name").alias("n"))
+            .where(F.col("n") == len(self.tables))
+            .agg(F.max(HOUR).alias("h"))
+            .first()
+        )
+        return row["h"] if row else None
+
+
 def star_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours present in each star table: ``table_name, partition_time``."""
     parts = [
@@ -82,9 +129,10 @@ def wide_at(spark: SparkSession, root: str, hour: str) -> DataFrame:
     return star_join(fact, star_dimensions(dims), hot=hot_fact_keys(spark, root))
 
 
-def wide_all_hours(spark: SparkSession, root: str) -> DataFrame:
+def wide_all_hours(spark: SparkSession, root: str, loads: StarLoads | None = None) -> DataFrame:
     """The wide table of every fact hour, with ``partition_time`` first."""
-    fact = current(spark, root, FACT).drop(LOADED_AT)
-    dims = [current(spark, root, d) for d in DIMENSIONS]
+    loads = loads or StarLoads(spark, root)
+    fact = loads.current(FACT).drop(LOADED_AT)
+    dims = [loads.current(d) for d in DIMENSIONS]
     wide = star_join(fact, star_dimensions(dims), same_hour=True, hot=hot_fact_keys(spark, root))
     return wide.select(HOUR, *[c for c in wide.columns if c != HOUR])

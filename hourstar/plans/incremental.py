@@ -11,7 +11,6 @@ lineage short.
 from __future__ import annotations
 
 import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +19,9 @@ from pyspark.sql.window import Window
 from hourstar.functions.calendar import utc_date
 from hourstar.operators.dimensions import code_pairs_per_hour
 from hourstar.operators.star import star_dimensions, star_join
-from hourstar.plans.common import landing
+from hourstar.plans.common import StarLoads, landing
 from hourstar.plans.jobs import Space, open_space
-from hourstar.sources.landing import DIMENSIONS, FACT, HOUR, LOADED_AT, STAR_TABLES, current_rows, load_keys
+from hourstar.sources.landing import DIMENSIONS, FACT, HOUR, LOADED_AT, current_rows
 from hourstar.sources.warehouse import create_hour_table, replace_table, table_exists
 
 _EPOCH = datetime.date(1970, 1, 1)
@@ -35,19 +34,11 @@ def _ledger(spark: SparkSession, space: Space) -> str:
     return name
 
 
-def _all_loads(spark: SparkSession, root: str) -> DataFrame:
-    parts = [load_keys(landing(spark, root, t)).select(F.lit(t).alias("table_name"), HOUR, LOADED_AT) for t in STAR_TABLES]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def wide_for_hours(spark: SparkSession, root: str, hours: list[str], seen_before) -> DataFrame:
+def wide_for_hours(loads: StarLoads, hours: list[str], seen_before) -> DataFrame:
     """The wide table of ``hours`` from the loads that arrived before ``seen_before``."""
-    def seen(t):
-        rows = landing(spark, root, t).where(F.col(HOUR).isin(hours) & (F.col(LOADED_AT) < seen_before))
-        return current_rows(rows)
-
-    fact = seen(FACT).drop(LOADED_AT)
-    wide = star_join(fact, star_dimensions([seen(d) for d in DIMENSIONS]), same_hour=True)
+    fact = loads.current(FACT, before=seen_before, hours=hours).drop(LOADED_AT)
+    dims = [loads.current(d, before=seen_before, hours=hours) for d in DIMENSIONS]
+    wide = star_join(fact, star_dimensions(dims), same_hour=True)
     return wide.select(*[c for c in wide.columns if c != HOUR], HOUR)
 
 
@@ -65,7 +56,8 @@ def wide_table_incremental(
     space = space or open_space(spark, "wide_incremental")
     ledger = _ledger(spark, space)
     target = space.table("wide_table")
-    loads = _all_loads(spark, root).withColumn("arrival_day", utc_date(F.col(LOADED_AT)))
+    star = StarLoads(spark, root)
+    loads = star.loads.select("table_name", HOUR, LOADED_AT).withColumn("arrival_day", utc_date(F.col(LOADED_AT)))
     days = [r["arrival_day"] for r in loads.select("arrival_day").distinct().orderBy("arrival_day").collect()]
     applied = 0
     for step, day in enumerate(days):
@@ -78,7 +70,7 @@ def wide_table_incremental(
         if not hours:
             continue
         next_day_us = ((day - _EPOCH).days + 1) * 86_400_000_000
-        wide = wide_for_hours(spark, root, hours, F.timestamp_micros(F.lit(next_day_us)))
+        wide = wide_for_hours(star, hours, F.timestamp_micros(F.lit(next_day_us)))
         if not table_exists(spark, target):
             create_hour_table(spark, target, wide.schema)
         drops = ", ".join(f"PARTITION ({HOUR} = '{h}')" for h in hours)

@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 from hourstar.functions.calendar import day_type, key_date
 from hourstar.operators.star import flatten
 from hourstar.operators.summaries import DEFAULT_METRICS, counts, totals
-from hourstar.plans.common import current, default_hour, landing, wide_all_hours, wide_at
+from hourstar.plans.common import StarLoads, default_hour, landing, wide_all_hours, wide_at
 from hourstar.session import bounded_broadcast, kept_once, new_space
 from hourstar.sources.landing import DIMENSIONS, FACT, HOUR
 from hourstar.sources.warehouse import load_partitions, replace_table
@@ -214,19 +214,19 @@ def totals_reconciliation(spark: SparkSession, root: str, hour: str | None = Non
     )
 
 
-def _dimension_multiplicities(spark: SparkSession, root: str):
+def _dimension_multiplicities(loads: StarLoads):
     """Per dimension k: current rows per (hour, id) as ``__h, __id{k}, __m{k}``."""
     out = []
     for k, name in enumerate(DIMENSIONS, start=1):
         out.append(
-            current(spark, root, name)
+            loads.current(name)
             .groupBy(F.col(HOUR).alias(f"__h{k}"), F.col("id").alias(f"__id{k}"))
             .agg(F.count(F.lit(1)).alias(f"__m{k}"))
         )
     return out
 
 
-def fact_key_counts(spark: SparkSession, root: str) -> DataFrame:
+def fact_key_counts(spark: SparkSession, root: str, loads: StarLoads | None = None) -> DataFrame:
     """Current fact rows counted per hour and key combination ``(id_1, id_2, id_3)``,
     with ``m_k`` the number of same-hour rows of dimension k matching ``id_k``
     (NULL when none).
@@ -235,12 +235,13 @@ def fact_key_counts(spark: SparkSession, root: str) -> DataFrame:
     to one row per task), and the dimensions to one row per hour and id, so the
     left joins neither shuffle fact rows nor multiply them.
     """
+    loads = loads or StarLoads(spark, root)
     keys = (
-        current(spark, root, FACT)
+        loads.current(FACT)
         .groupBy(HOUR, "id_1", "id_2", "id_3")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    for k, mult in enumerate(_dimension_multiplicities(spark, root), start=1):
+    for k, mult in enumerate(_dimension_multiplicities(loads), start=1):
         keys = keys.join(
             mult,
             (F.col(HOUR) == F.col(f"__h{k}")) & (F.col(f"id_{k}") == F.col(f"__id{k}")),
@@ -257,7 +258,8 @@ def star_join_loss_by_hour(spark: SparkSession, root: str) -> DataFrame:
     miss; they are found by joining the fact with the dropped key combinations,
     broadcast after a size check.
     """
-    keys = kept_once(fact_key_counts(spark, root))
+    loads = StarLoads(spark, root)
+    keys = kept_once(fact_key_counts(spark, root, loads))
     missing = [F.col(f"m_{k}").isNull() for k in (1, 2, 3)]
     any_missing = missing[0] | missing[1] | missing[2]
     dropped_keys = keys.where(any_missing).select(
@@ -268,7 +270,7 @@ def star_join_loss_by_hour(spark: SparkSession, root: str) -> DataFrame:
             lambda x: x.isNotNull(),
         ).alias("missing_dimensions"),
     )
-    fact = current(spark, root, FACT).drop("loaded_at")
+    fact = loads.current(FACT).drop("loaded_at")
     on = (F.col(HOUR) == F.col("__h")) & F.col("id_1").eqNullSafe(F.col("__k1")) \
         & F.col("id_2").eqNullSafe(F.col("__k2")) & F.col("id_3").eqNullSafe(F.col("__k3"))
     dropped = fact.join(bounded_broadcast(dropped_keys), on, "inner").drop("__h", "__k1", "__k2", "__k3")
@@ -291,10 +293,11 @@ def unmatched_fact_keys(spark: SparkSession, root: str) -> DataFrame:
     The fact is first counted per hour and key, so the anti-join works on key
     counts rather than fact rows and a hot key costs one row per hour.
     """
-    fact = current(spark, root, FACT)
+    loads = StarLoads(spark, root)
+    fact = loads.current(FACT)
     parts = []
     for k, name in enumerate(DIMENSIONS, start=1):
-        dim = current(spark, root, name).select(F.col(HOUR).alias("__h"), F.col("id").alias("__id"))
+        dim = loads.current(name).select(F.col(HOUR).alias("__h"), F.col("id").alias("__id"))
         keys = (
             fact.where(F.col(f"id_{k}").isNotNull())
             .groupBy(HOUR, F.col(f"id_{k}").alias("key_value"))
