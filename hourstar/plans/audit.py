@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourstar.functions.calendar import MICROS_PER_HOUR, hour_key, parse_hour_key
 from hourstar.operators import audit
-from hourstar.plans.common import current, landing
+from hourstar.plans.common import StarLoads, current, landing
 from hourstar.session import new_space
 from hourstar.sources.landing import FACT, HOUR, STAR_TABLES, data_columns, load_keys
 from hourstar.sources.warehouse import replace_table
@@ -73,8 +73,10 @@ def hour_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 def column_first_seen(spark: SparkSession, root: str) -> DataFrame:
     """Per column of each star table: first and last hour with a value, and NULL rows."""
+    loads = StarLoads(spark, root)
+
     def one(t):
-        cur = current(spark, root, t)
+        cur = loads.current(t)
         return audit.column_presence(cur, data_columns(cur))
     return _per_table(spark, root, STAR_TABLES, one)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourstar.operators import dimensions as dims
-from hourstar.plans.common import current
+from hourstar.plans.common import StarLoads, current
 from hourstar.sources.landing import DIMENSIONS
 
 DIM_1_CODES = ("code1", "code2")
@@ -19,7 +19,8 @@ def _codes(df: DataFrame) -> list[str]:
 
 
 def _per_dimension(spark, root, build) -> DataFrame:
-    parts = [build(current(spark, root, t)).select(F.lit(t).alias("table_name"), "*") for t in DIMENSIONS]
+    loads = StarLoads(spark, root, DIMENSIONS)
+    parts = [build(loads.current(t)).select(F.lit(t).alias("table_name"), "*") for t in DIMENSIONS]
     return reduce(DataFrame.unionByName, parts)
 
 

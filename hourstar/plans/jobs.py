@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from hourstar.operators.star import star_dimensions, star_join
 from hourstar.operators.summaries import totals
-from hourstar.plans.common import current, current_at, default_hour, landing
+from hourstar.plans.common import StarLoads, current, current_at, default_hour, landing
 from hourstar.plans.config import DEFAULT_CONFIG, StarConfig
 from hourstar.session import new_space, work_dir
 from hourstar.sources.landing import HOUR, LOADED_AT, STAR_TABLES, land, read_landing
@@ -151,7 +151,13 @@ def refresh_star(
 
 
 def backfill_table(
-    spark: SparkSession, root: str, table: str, space: Space, first: str | None = None, last: str | None = None
+    spark: SparkSession,
+    root: str,
+    table: str,
+    space: Space,
+    first: str | None = None,
+    last: str | None = None,
+    loads: StarLoads | None = None,
 ) -> str:
     """Load every hour of ``table`` in [first, last] that has rows, in one job.
 
@@ -159,7 +165,7 @@ def backfill_table(
     dynamic partition overwrite; hours outside the range or without rows are
     untouched.  Re-running, or running again after a stop, gives the same state.
     """
-    rows = current(spark, root, table)
+    rows = loads.current(table) if loads else current(spark, root, table)
     if first:
         rows = rows.where(F.col(HOUR) >= first)
     if last:
@@ -182,9 +188,10 @@ def backfill_hours(
     Returns per table and hour with warehouse rows: ``row_count`` and ``metric_1_sum``.
     """
     space = space or open_space(spark, "backfill")
+    loads = StarLoads(spark, root, tables)
     parts = []
     for t in tables:
-        target = backfill_table(spark, root, t, space, first, last)
+        target = backfill_table(spark, root, t, space, first, last, loads)
         parts.append(
             spark.table(target).groupBy(HOUR).agg(
                 F.count(F.lit(1)).alias("row_count"), F.sum("metric_1").alias("metric_1_sum")
