@@ -96,15 +96,15 @@ def hot_values(
     df: DataFrame,
     columns: list[str],
     min_share: float = 0.05,
-    min_rows: int = 1_000_000,
+    min_rows: int = 200_000,
     sample_rows: int = 2_000_000,
     seed: int = 17,
 ) -> dict[str, list]:
     """Values of each column that hold at least ``min_share`` of the rows.
 
-    Counted on a seeded sample of about ``sample_rows`` rows, so the cost does
-    not grow with the table; the sample only chooses which keys to salt and
-    never changes a result.  Tables under ``min_rows`` rows have no hot values
+    Counted on a seeded sample of about ``sample_rows`` rows, so the counting
+    does not grow with the table; the sample only chooses which keys to salt and
+    never changes a result.  Inputs under ``min_rows`` rows have no hot values
     (no task can be overloaded by them).  At most ``1 / min_share`` values per
     column are returned.
     """

@@ -116,9 +116,28 @@ def default_hour(spark: SparkSession, root: str) -> str:
 FACT_KEYS = ["id_1", "id_2", "id_3"]
 
 
-def hot_fact_keys(spark: SparkSession, root: str) -> dict[str, list]:
-    """Fact key values holding a large share of the landing rows, to salt in joins."""
-    return hot_values(landing(spark, root, FACT).select(*FACT_KEYS), FACT_KEYS)
+def hot_fact_keys(
+    spark: SparkSession, root: str, hour: str | None = None, loads: StarLoads | None = None
+) -> dict[str, list]:
+    """Fact key values holding a large share of the rows, to salt in joins.
+
+    A key that is hot overall is hot in every hour, so they are looked for in
+    one hour only: ``hour`` when given, else the hour with the most fact rows
+    (read from the load index, without a scan).  The hour filter prunes the
+    scan to that hour's data.
+    """
+    if hour is None:
+        loads = loads or StarLoads(spark, root, (FACT,))
+        busiest = (
+            loads.loads.where(F.col("table_name") == FACT)
+            .groupBy(HOUR).agg(F.sum("row_count").alias("n"))
+            .orderBy(F.col("n").desc()).first()
+        )
+        if busiest is None:
+            return {k: [] for k in FACT_KEYS}
+        hour = busiest[HOUR]
+    rows = landing(spark, root, FACT).where(F.col(HOUR) == F.lit(hour)).select(*FACT_KEYS)
+    return hot_values(rows, FACT_KEYS)
 
 
 def wide_at(spark: SparkSession, root: str, hour: str) -> DataFrame:
@@ -126,7 +145,7 @@ def wide_at(spark: SparkSession, root: str, hour: str) -> DataFrame:
     fact = current_at(spark, root, FACT, hour)
     fact = fact.select(*data_columns(fact))
     dims = [current_at(spark, root, d, hour) for d in DIMENSIONS]
-    return star_join(fact, star_dimensions(dims), hot=hot_fact_keys(spark, root))
+    return star_join(fact, star_dimensions(dims), hot=hot_fact_keys(spark, root, hour))
 
 
 def wide_all_hours(spark: SparkSession, root: str, loads: StarLoads | None = None) -> DataFrame:
@@ -134,5 +153,5 @@ def wide_all_hours(spark: SparkSession, root: str, loads: StarLoads | None = Non
     loads = loads or StarLoads(spark, root)
     fact = loads.current(FACT).drop(LOADED_AT)
     dims = [loads.current(d) for d in DIMENSIONS]
-    wide = star_join(fact, star_dimensions(dims), same_hour=True, hot=hot_fact_keys(spark, root))
+    wide = star_join(fact, star_dimensions(dims), same_hour=True, hot=hot_fact_keys(spark, root, loads=loads))
     return wide.select(HOUR, *[c for c in wide.columns if c != HOUR])
