@@ -56,8 +56,10 @@ def validity_history(current: DataFrame, codes: Sequence[str], id_col: str = "id
     Runs are found as islands: the row number of an hour within the id minus its
     row number within the id and tuple is constant along a run.  Hours where the
     id has two tuples are skipped; gaps in an id's hours do not split a run.
+    Every step is per id, so the rows are shuffled once, by id, and the
+    grouping and both windows run on that partitioning.
     """
-    pairs = code_pairs_per_hour(current, codes, id_col)
+    pairs = code_pairs_per_hour(current.repartition(id_col), codes, id_col)
     by_id = Window.partitionBy(id_col).orderBy(HOUR)
     by_tuple = Window.partitionBy(id_col, *codes).orderBy(HOUR)
     islands = pairs.withColumn(
@@ -89,7 +91,7 @@ def hourly_changes(current: DataFrame, codes: Sequence[str], id_col: str = "id")
     is compared with the same id at the previous hour by moving a copy of every
     id-hour forward to the next hour and grouping, so no join of ids is needed.
     """
-    code_sets = current.groupBy(HOUR, id_col).agg(
+    code_sets = current.repartition(id_col).groupBy(HOUR, id_col).agg(
         F.array_sort(F.collect_set(F.struct(*[F.col(c) for c in codes]))).alias("codes")
     )
     seq = bounded_broadcast(hour_sequence(current).select(HOUR, "next_hour", "prev_hour"))
@@ -125,7 +127,7 @@ def snapshot_gaps(current: DataFrame, id_col: str = "id") -> DataFrame:
     """Ids missing from some of the table's hours between their first and last hour."""
     seq = bounded_broadcast(hour_sequence(current).select(HOUR, "position"))
     per_id = (
-        current.select(id_col, HOUR).distinct().join(seq, HOUR)
+        current.select(id_col, HOUR).repartition(id_col).distinct().join(seq, HOUR)
         .groupBy(id_col)
         .agg(
             F.min(HOUR).alias("first_hour"),
