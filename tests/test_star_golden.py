@@ -109,3 +109,20 @@ def test_hot_values_finds_a_dominant_key(spark):
     assert hot["id_1"] == [1]
     assert sorted(hot["id_2"]) == []
     assert hot_values(df, ["id_1"], min_rows=10_000) == {"id_1": []}
+
+
+def test_exact_duplicates_both_paths(spark):
+    from hourstar.operators.audit import exact_duplicates
+
+    # Made-up landing rows: two copies in one load, a NaN pair, a -0.0/0.0 pair and a NULL pair.
+    rows = [
+        (1, 1.0, "H0", T0), (1, 1.0, "H0", T0), (1, 1.0, "H0", T0),
+        (2, float("nan"), "H0", T0), (2, float("nan"), "H0", T0),
+        (3, -0.0, "H0", T0), (3, 0.0, "H0", T0),
+        (4, None, "H1", T0), (4, None, "H1", T0), (5, 2.0, "H1", T0),
+    ]
+    df = spark.createDataFrame(rows, "id bigint, metric_1 double, partition_time string, loaded_at timestamp")
+    expected = {("H0", 3, 4), ("H1", 1, 1)}
+    for bound in (10, 0):
+        got = {(r.partition_time, r.duplicated_rows, r.extra_rows) for r in exact_duplicates(df, bound).collect()}
+        assert got == expected
