@@ -76,7 +76,7 @@ def wide_table_incremental(
         drops = ", ".join(f"PARTITION ({HOUR} = '{h}')" for h in hours)
         spark.sql(f"ALTER TABLE {target} DROP IF EXISTS {drops}")
         view = f"hs_wide_step_{space.database}_{step}"
-        wide.createOrReplaceTempView(view)
+        wide.hint("rebalance", HOUR).createOrReplaceTempView(view)
         spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({HOUR}) SELECT * FROM {view}")
         spark.catalog.dropTempView(view)
         pending.select("table_name", HOUR, LOADED_AT, F.lit(step).cast("bigint").alias("step")).write.insertInto(ledger)

@@ -45,7 +45,7 @@ def wide_table_all_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hour-partitioned wide table of every fact hour, written in one job."""
     database, _ = new_space(spark, "wide_hours")
     table = f"{database}.wide_table"
-    load_partitions(spark, wide_all_hours(spark, root), table)
+    load_partitions(spark, wide_all_hours(spark, root), table, rebalance=True)
     stored = spark.table(table)
     return stored.select(HOUR, *[c for c in stored.columns if c != HOUR])
 
