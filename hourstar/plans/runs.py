@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hourstar.functions.calendar import day_name, day_type, hour_key, hour_start, utc_date
 from hourstar.operators import runs
 from hourstar.plans.audit import landing_loads
-from hourstar.session import bounded_broadcast, new_space
+from hourstar.operators.labels import with_activity_label
+from hourstar.session import new_space
 from hourstar.sources.landing import HOUR, read_table
 from hourstar.sources.warehouse import query_to_table
 
@@ -52,19 +53,13 @@ def hour_key_report(spark: SparkSession, root: str) -> DataFrame:
 def day_activity_labels(spark: SparkSession, root: str) -> DataFrame:
     """Weekend or weekday by execution day, and the activity label of the start day."""
     r = _runs(spark, root)
-    lookup = read_table(spark, root, "day_activities").select(
-        F.lower(F.trim(F.col("day_name"))).alias("start_day"),
-        F.concat(
-            F.when(F.col("is_weekday"), F.lit("weekday_activities.")).otherwise(F.lit("weekend_activities.")),
-            F.replace(F.col("activity"), F.lit(" "), F.lit("_")),
-        ).alias("activity_label"),
-    )
     labelled = r.select(
         "run_id",
         day_type(utc_date(F.col("logical_date"))).alias("day_type"),
         day_name(utc_date(F.col("start_date"))).alias("start_day"),
     )
-    return labelled.join(bounded_broadcast(lookup), "start_day", "left").select(
+    days = read_table(spark, root, "day_activities")
+    return with_activity_label(labelled, F.col("start_day"), days).select(
         "run_id", "day_type", "start_day", "activity_label"
     )
 
