@@ -44,7 +44,8 @@ def parse_hour_key(key: Column) -> Column:
     """
     valid = key.rlike(r"^[0-9]{10}$")
     local = F.to_timestamp_ntz(key, F.lit("yyyyMMddHH"))
-    checked = F.when(valid | key.isNull(), local).otherwise(
+    # Without ANSI mode an impossible date parses to NULL instead of failing.
+    checked = F.when(key.isNull(), F.lit(None)).when(valid & local.isNotNull(), local).otherwise(
         F.raise_error(F.concat(F.lit("not an hour key: "), key))
     )
     return F.make_timestamp(

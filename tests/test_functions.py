@@ -27,10 +27,18 @@ def test_hour_key_round_trip_and_zone_independence(spark):
     assert all(r.k == r.k2 and r.same for r in out)
 
 
-@pytest.mark.parametrize("bad", ["2022052224", "20220522", "2022-05-22", "abcdefghij", "2022130100"])
-def test_parse_hour_key_rejects_bad_keys(spark, bad):
-    with pytest.raises(PySparkException):
-        spark.createDataFrame([(bad,)], "k string").select(parse_hour_key(F.col("k"))).collect()
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("bad", ["2022052224", "20220522", "2022-05-22", "abcdefghij", "2022130100", "2022023100"])
+def test_parse_hour_key_rejects_bad_keys(spark, bad, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(PySparkException):
+            spark.createDataFrame([(bad,)], "k string").select(parse_hour_key(F.col("k"))).collect()
+        ok = spark.createDataFrame([("2024022923",), (None,)], "k string").select(parse_hour_key(F.col("k")).alias("t"))
+        assert [r.t is None for r in ok.collect()] == [False, True]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_day_labels(spark):
