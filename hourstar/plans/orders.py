@@ -38,16 +38,25 @@ def valid(judged: DataFrame) -> DataFrame:
 def order_value_report(spark: SparkSession, root: str) -> DataFrame:
     """Total order value and report line of each valid message.
 
-    Invalid messages are written to a quarantine table with their reason first.
+    The messages are read, de-duplicated and judged once; the judgement (not
+    the payload text) is written to a table, from which the quarantine table of
+    invalid messages and the report are both taken.
     """
-    judged = messages(spark, root)
+    judged = messages(spark, root).select(
+        "payload_id", "received_at", "source", "judged.reason", "judged.n_orders", "judged.total_order_value"
+    )
     database, _ = new_space(spark, "order_report")
-    replace_table(quarantine(judged), f"{database}.order_quarantine")
-    return valid(judged).select(
+    replace_table(judged, f"{database}.judged_messages")
+    stored = spark.table(f"{database}.judged_messages")
+    replace_table(
+        stored.where(F.col("reason").isNotNull()).select("payload_id", "received_at", "source", "reason"),
+        f"{database}.order_quarantine",
+    )
+    return stored.where(F.col("reason").isNull()).select(
         "payload_id",
-        F.col("judged.n_orders").alias("n_orders"),
-        F.col("judged.total_order_value").alias("total_order_value"),
-        format_total(F.col("judged.total_order_value")).alias("message"),
+        "n_orders",
+        "total_order_value",
+        format_total(F.col("total_order_value")).alias("message"),
     )
 
 
