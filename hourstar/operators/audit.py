@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hourstar.session import MAX_BROADCAST_ROWS, bounded_broadcast, kept_once
+from hourstar.session import MAX_BROADCAST_ROWS, bounded_broadcast, small_frame
 from hourstar.sources.landing import HOUR, LOADED_AT, data_columns, load_keys
 
 
@@ -44,11 +44,12 @@ def exact_duplicates(landing: DataFrame, max_candidates: int = MAX_BROADCAST_ROW
     floats = {f.name for f in landing.schema.fields if f.dataType.typeName() in ("double", "float")}
     hash_cols = [F.col(c) + F.lit(0.0) if c in floats else F.col(c) for c in cols]
     hashed = landing.select(HOUR, LOADED_AT, F.xxhash64(*hash_cols).alias("__hash"))
-    repeated = kept_once(
+    repeated = small_frame(
         hashed.groupBy(HOUR, LOADED_AT, "__hash").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1).select(HOUR, LOADED_AT, "__hash")
+        .where(F.col("n") > 1).select(HOUR, LOADED_AT, "__hash"),
+        max_candidates,
     )
-    if repeated.limit(max_candidates + 1).count() <= max_candidates:
+    if repeated is not None:
         candidates = landing.withColumn("__hash", F.xxhash64(*hash_cols)).join(
             F.broadcast(repeated), [HOUR, LOADED_AT, "__hash"], "left_semi"
         ).drop("__hash")

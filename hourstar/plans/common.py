@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourstar.operators.star import hot_values, star_dimensions, star_join
-from hourstar.session import MAX_BROADCAST_ROWS, kept_once
+from hourstar.session import small_frame
 from hourstar.sources.landing import (
     DIMENSIONS,
     FACT,
@@ -41,8 +41,9 @@ class StarLoads:
     """Every load of the star tables under a landing root, computed once per job.
 
     One job scans the hour and load-time columns of all tables and keeps one row
-    per load (``table_name, partition_time, loaded_at, row_count``); its size is
-    checked once, so key tables derived from it can be broadcast.  Current rows
+    per load (``table_name, partition_time, loaded_at, row_count``), fetched as a
+    local frame when within the broadcast bound, so key tables derived from it
+    are broadcast without further jobs.  Current rows
     of any table, as of any point in the load order and for any set of hours,
     are then found without scanning the load columns again.
     """
@@ -53,8 +54,10 @@ class StarLoads:
             load_keys(landing(spark, root, t)).select(F.lit(t).alias("table_name"), HOUR, LOADED_AT, "row_count")
             for t in self.tables
         ]
-        self.loads = kept_once(reduce(DataFrame.unionByName, parts))
-        self.small = self.loads.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+        index = reduce(DataFrame.unionByName, parts)
+        local = small_frame(index)
+        self.small = local is not None
+        self.loads = local if local is not None else index
 
     def current(self, table: str, before=None, hours: list[str] | None = None) -> DataFrame:
         """Current rows of ``table``: per hour, the latest load (arrived before ``before``)."""

@@ -11,7 +11,7 @@ from hourstar.functions.calendar import day_type, key_date
 from hourstar.operators.star import flatten
 from hourstar.operators.summaries import DEFAULT_METRICS, counts, totals
 from hourstar.plans.common import StarLoads, default_hour, landing, wide_all_hours, wide_at
-from hourstar.session import bounded_broadcast, kept_once, new_space
+from hourstar.session import bounded_broadcast, new_space
 from hourstar.sources.landing import DIMENSIONS, FACT, HOUR
 from hourstar.sources.warehouse import load_partitions, replace_table
 
@@ -259,7 +259,9 @@ def star_join_loss_by_hour(spark: SparkSession, root: str) -> DataFrame:
     broadcast after a size check.
     """
     loads = StarLoads(spark, root)
-    keys = kept_once(fact_key_counts(spark, root, loads))
+    database, _ = new_space(spark, "join_loss")
+    replace_table(fact_key_counts(spark, root, loads), f"{database}.fact_key_counts")
+    keys = spark.table(f"{database}.fact_key_counts")
     missing = [F.col(f"m_{k}").isNull() for k in (1, 2, 3)]
     any_missing = missing[0] | missing[1] | missing[2]
     dropped_keys = keys.where(any_missing).select(
@@ -274,7 +276,6 @@ def star_join_loss_by_hour(spark: SparkSession, root: str) -> DataFrame:
     on = (F.col(HOUR) == F.col("__h")) & F.col("id_1").eqNullSafe(F.col("__k1")) \
         & F.col("id_2").eqNullSafe(F.col("__k2")) & F.col("id_3").eqNullSafe(F.col("__k3"))
     dropped = fact.join(bounded_broadcast(dropped_keys), on, "inner").drop("__h", "__k1", "__k2", "__k3")
-    database, _ = new_space(spark, "join_loss")
     replace_table(dropped, f"{database}.dropped_fact_rows")
     kept = ~any_missing
     return keys.groupBy(HOUR).agg(

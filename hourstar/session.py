@@ -5,9 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 # Largest number of rows of a key or lookup table that is broadcast to every
 # executor.  Larger tables are joined with a shuffle instead.
@@ -49,21 +49,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
     Used for key tables whose size follows the number of hours or loads, not the
-    number of data rows.  The frame is kept (see :func:`kept_once`) so the check
-    and the join share one computation of it; beyond the bound the frame is
-    returned unmarked and the join shuffles.
+    number of data rows.  One job fetches at most ``max_rows + 1`` rows; within
+    the bound they are rebuilt as a local frame and broadcast, so the key table
+    is computed once and nothing stays cached in the session.  Beyond the bound
+    the frame is returned unmarked and the join shuffles.
     """
-    kept = kept_once(df)
-    small = kept.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(kept) if small else kept
-
-
-def kept_once(df: DataFrame) -> DataFrame:
-    """``df`` persisted for reuse within one job only.
-
-    The plan is tagged with a value unique to this call, so a later call that
-    reads the same source paths (whose files may have changed) never matches
-    this cache entry.  Lost blocks are recomputed from the plan.
-    """
-    tag = f"__kept_{uuid.uuid4().hex[:8]}"
-    return df.withColumn(tag, F.lit(tag)).persist(StorageLevel.MEMORY_AND_DISK).drop(tag)
+    local = small_frame(df, max_rows)
+    return F.broadcast(local) if local is not None else df
+
+
+def small_frame(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """``df`` computed once and rebuilt as a local frame, or None if it has more
+    than ``max_rows`` rows.  Timestamps travel as epoch microseconds, so no time
+    zone conversion can move them."""
+    stamps = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampType)]
+    plain = df.select(*[F.unix_micros(F.col(c)).alias(c) if c in stamps else F.col(c) for c in df.columns])
+    rows = plain.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    local = df.sparkSession.createDataFrame(rows, plain.schema)
+    return local.select(*[F.timestamp_micros(F.col(c)).alias(c) if c in stamps else F.col(c) for c in df.columns])
