@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hourstar.functions.calendar import hour_key
 from hourstar.functions.payloads import judged_payloads
 from hourstar.functions.text import format_total
-from hourstar.session import new_space
+from hourstar.session import new_space, small_frame
 from hourstar.sources.landing import read_table
 from hourstar.sources.warehouse import replace_table
 
@@ -98,9 +98,18 @@ def order_value_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payload_redeliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Messages delivered more than once: copies, arrival range and whether all copies are equal."""
+    """Messages delivered more than once: copies, arrival range and whether all copies are equal.
+
+    Messages are first counted per ``payload_id`` (a narrow shuffle); only the
+    rows of repeated ids, broadcast as a key table when few enough, are then
+    compared whole, so the payload text of single deliveries is never shuffled.
+    """
     raw = read_table(spark, root, "order_payloads")
-    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    repeated = small_frame(
+        raw.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("payload_id")
+    )
+    rows = raw.join(F.broadcast(repeated), "payload_id", "left_semi") if repeated is not None else raw
+    per_row = rows.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_row.groupBy("payload_id")
         .agg(
