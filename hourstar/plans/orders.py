@@ -19,10 +19,27 @@ from hourstar.sources.landing import read_table
 from hourstar.sources.warehouse import replace_table
 
 
+def unique_messages(raw: DataFrame) -> DataFrame:
+    """One row per ``payload_id`` (rows sharing an id are copies).
+
+    Ids are counted first (a narrow shuffle).  When the repeated ids are few
+    enough to broadcast, messages delivered once pass through without any
+    shuffle and only the repeated ones are de-duplicated; otherwise all
+    messages are de-duplicated in one shuffle.
+    """
+    repeated = small_frame(
+        raw.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("payload_id")
+    )
+    if repeated is None:
+        return raw.dropDuplicates(["payload_id"])
+    once = raw.join(F.broadcast(repeated), "payload_id", "left_anti")
+    copies = raw.join(F.broadcast(repeated), "payload_id", "left_semi").dropDuplicates(["payload_id"])
+    return once.unionByName(copies)
+
+
 def messages(spark: SparkSession, root: str) -> DataFrame:
     """Order messages, one per ``payload_id``, judged."""
-    raw = read_table(spark, root, "order_payloads").dropDuplicates(["payload_id"])
-    return judged_payloads(spark, raw)
+    return judged_payloads(spark, unique_messages(read_table(spark, root, "order_payloads")))
 
 
 def quarantine(judged: DataFrame) -> DataFrame:

@@ -125,3 +125,13 @@ def test_odd_payload_shapes(spark):
     assert got[15].reason == "malformed"
     for pid, (reason, entries) in {pid: judge(p) for pid, p in rows}.items():
         assert got[pid].reason == reason, pid
+
+
+def test_unique_messages_keeps_one_row_per_id(spark):
+    from hourstar.plans.orders import unique_messages
+
+    # Made-up deliveries: id 2 arrives three times, id 3 twice.
+    rows = [(1, "a"), (2, "b"), (2, "b"), (2, "b"), (3, None), (3, None), (4, "{}")]
+    df = spark.createDataFrame(rows, "payload_id bigint, payload string")
+    got = sorted((r.payload_id, r.payload) for r in unique_messages(df).collect())
+    assert got == [(1, "a"), (2, "b"), (3, None), (4, "{}")]
