@@ -55,3 +55,23 @@ def test_ingest_table_hour_takes_the_latest_load(spark):
     expected = log.where(F.col("loaded_at") == latest).drop("loaded_at")
     assert sorted(map(repr, again.select(*expected.columns).collect())) == sorted(map(repr, expected.collect()))
     assert out.count() == expected.count()
+
+
+def test_restart_reloads_exactly_the_unfinished_hours(spark):
+    import duckdb
+
+    from hourstar.plans.jobs import restart_unfinished_loads
+    from hourstar.plans.runs import restart_failed_loads
+
+    root = data_dir("sf0.001")
+    got = {(r.table_name, r.partition_time): r.rows_loaded for r in restart_unfinished_loads(spark, root).collect()}
+    listed = {(r.table_name, r.partition_time) for r in restart_failed_loads(spark, root).collect()}
+    assert set(got) == listed
+    con = duckdb.connect()
+    for (table, hour), n in got.items():
+        expected = con.execute(
+            f"SELECT count(*) FROM read_parquet('{root}/{table}.parquet') WHERE partition_time = '{hour}' "
+            f"AND loaded_at = (SELECT max(loaded_at) FROM read_parquet('{root}/{table}.parquet') "
+            f"WHERE partition_time = '{hour}')"
+        ).fetchone()[0]
+        assert n == expected
