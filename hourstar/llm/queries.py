@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourstar.llm import decontamination, exact_dedup, jaccard_join, source_mix, toxicity
+from hourstar.llm import decontamination, exact_dedup, jaccard_join, personal_data, secret_scan, source_mix, toxicity
 
 
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -48,3 +48,13 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = spark.read.parquet(f"{root}/documents.parquet").select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts per kind and the places of all of them."""
+    return secret_scan.secret_report(secret_scan.find_secrets(spark.read.parquet(f"{root}/documents.parquet")))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, with the words that disclose it: counts per kind and all places."""
+    return personal_data.personal_data_report(personal_data.personal_data(spark.read.parquet(f"{root}/documents.parquet")))
