@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourstar.llm import decontamination, exact_dedup, jaccard_join, personal_data, secret_scan, source_mix, toxicity
+from hourstar.llm import decontamination, exact_dedup, jaccard_join, personal_data, secret_scan, source_mix, toxicity, warc_archive
 
 
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -58,3 +58,9 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document, with the words that disclose it: counts per kind and all places."""
     return personal_data.personal_data_report(personal_data.personal_data(spark.read.parquet(f"{root}/documents.parquet")))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page in WARC files, read them back and list their records."""
+    return warc_archive.archive_round_trip(spark.read.parquet(f"{root}/pages.parquet")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
