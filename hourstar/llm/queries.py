@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourstar.llm import decontamination, exact_dedup, jaccard_join, personal_data, secret_scan, source_mix, toxicity, warc_archive
+from hourstar.llm import (
+    decontamination, exact_dedup, jaccard_join, personal_data, repeated_passages, secret_scan, source_mix, toxicity, warc_archive,
+)
 
 
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -64,3 +66,10 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page in WARC files, read them back and list their records."""
     return warc_archive.archive_round_trip(spark.read.parquet(f"{root}/pages.parquet")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document covered by 200-byte strings that also start elsewhere, and what is left."""
+    found = repeated_passages.repeated_passages(spark.read.parquet(f"{root}/documents.parquet"))
+    lengths = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", lengths.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")

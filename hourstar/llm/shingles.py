@@ -1,4 +1,4 @@
-"""Word shingles of a text as sets of hashes, computed with whole-array operations."""
+"""Hashes of byte ranges and word shingles, computed with whole-array operations."""
 
 from __future__ import annotations
 
@@ -26,6 +26,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _sums(data: np.ndarray) -> np.ndarray:
+    """Running sums of bytes times powers, from which the hash of any range follows."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power("up", _BASE, len(data)), out=sums[1:])
+    return sums
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte ranges; equal ranges have equal hashes wherever they stand."""
+    sums = _sums(data)
+    return mix((sums[ends] - sums[starts]) * _power("down", _INVERSE, len(data) + 1)[starts])
+
+
+def piece_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from every place on."""
+    sums = _sums(data)
+    return mix((sums[size:] - sums[:-size]) * _power("down", _INVERSE, len(data) + 1)[: len(data) - size + 1])
+
+
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash per word: runs of letters, digits and non-ASCII characters, in lower case."""
     data = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
@@ -35,9 +54,7 @@ def word_hashes(text: str) -> np.ndarray:
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     if not len(starts):
         return np.empty(0, np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power("up", _BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power("down", _INVERSE, len(data))[starts])
+    return range_hashes(data, starts, ends)
 
 
 def shingle_set(text: str | None, n: int) -> np.ndarray:
