@@ -3,7 +3,8 @@
 Every run hashes the shingles of a text and picks those below a threshold that
 falls with the size of its set, 1 / similarity of them on average.  Texts that
 pick the same shingle meet in a bucket.  Large buckets are split again on newly
-picked shared shingles; small ones are compared in full.  Two texts at the
+picked shared shingles; small ones are compared in full, first by short sketches
+and then by their sets.  Two texts at the
 threshold share a branch of one run with a known chance, and runs are repeated
 until the target recall is reached.  More similar pairs are found more surely.
 """
@@ -24,6 +25,7 @@ from hourstar.llm.shingles import mix, shingle_set
 
 SMALL_BUCKET = 256
 BLOCK = 1024
+OUTLINE = 128  # bytes
 
 
 def runs_needed(recall: float, depth: int) -> int:
@@ -39,25 +41,35 @@ def runs_needed(recall: float, depth: int) -> int:
 
 
 def _paths(shingles: np.ndarray, similarity: float, runs: int, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of a set on all levels: their ids, their parents' ids and their levels."""
+    """Buckets of a set on all levels: their ids, the places of their parents in that list and their levels."""
     limit = np.uint64(min(2**64 - 1, int(2**64 / (similarity * len(shingles)))))
     parents = mix(np.arange(1, runs + 1, dtype=np.uint64))
-    found = []
+    found, first = [], 0
     for level in range(1, depth + 1):
         nodes, above = [], []
         step = max(1, 2_000_000 // len(shingles))
         for i in range(0, len(parents), step):
             seeds = parents[i : i + step, None]
             picked, which = np.nonzero(shingles[None, :] * (mix(seeds) | np.uint64(1)) + mix(~seeds) <= limit)
-            above.append(parents[i : i + step][picked])
-            nodes.append(mix(above[-1] + shingles[which]))
+            above.append(first + i + picked)
+            nodes.append(mix(parents[i : i + step][picked] + shingles[which]))
         if not nodes:
             break
-        parents, above = np.concatenate(nodes), np.concatenate(above)
-        found.append((parents, above, np.full(len(parents), level, np.int8)))
+        first = sum(len(f[0]) for f in found)
+        parents = np.concatenate(nodes)
+        found.append((parents, np.concatenate(above).astype(np.int32), np.full(len(parents), level, np.int8)))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _outline(shingles: np.ndarray) -> bytes:
+    """Short sketch of a set: a byte of its lowest shingle in each part of the hash range, 0 where it has none."""
+    parts = (shingles >> np.uint64(64 - OUTLINE.bit_length() + 1)).astype(np.int64)
+    out = np.zeros(OUTLINE, np.uint8)
+    lowest, at = np.unique(parts, return_index=True)
+    out[lowest] = 1 + shingles[at] % np.uint64(255)
+    return out.tobytes()
+
+
 def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in arrays])]).astype(np.int32)
     values = np.concatenate(arrays) if arrays else np.empty(0)
@@ -69,30 +81,31 @@ def _sketches(words: int, similarity: float, runs: int, depth: int):
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts, sets, paths = [], [], []
+                texts, sets, paths, outlines = [], [], [], []
                 for text in part.column("text"):
                     shingles = shingle_set(text.as_py(), words)
                     # A text is known by a hash over its whole set of shingles; one without words is not known at all.
                     key = mix(np.add.reduce(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), keepdims=True) ^ np.uint64(len(shingles)))
                     texts.append(int(key.view(np.int64)[0]) if len(shingles) else None)
                     sets.append((shingles >> np.uint64(32)).astype(np.uint32).view(np.int32))
-                    paths.append(_paths(shingles, similarity, runs, depth) if len(shingles) else (np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int8),))
+                    outlines.append(_outline(shingles))
+                    paths.append(_paths(shingles, similarity, runs, depth) if len(shingles) else (np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int8)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("text_key"), pa.array(texts, pa.int64()), _lists(sets, pa.int32()),
-                     _lists([p[0].view(np.int64) for p in paths], pa.int64()), _lists([p[1].view(np.int64) for p in paths], pa.int64()),
-                     _lists([p[2] for p in paths], pa.int8())],
-                    names=["id", "text_key", "text", "shingles", "nodes", "parents", "levels"])
+                     _lists([p[0].view(np.int64) for p in paths], pa.int64()), _lists([p[1] for p in paths], pa.int32()),
+                     _lists([p[2] for p in paths], pa.int8()), pa.array(outlines, pa.binary())],
+                    names=["id", "text_key", "text", "shingles", "nodes", "parents", "levels", "outline"])
     return sketch
 
 
 def _buckets(sketches: DataFrame, depth: int) -> DataFrame:
     """``text, node, size``: the buckets to compare in full, each with two texts or more."""
-    level_of = [
-        sketches.select("text", F.explode(F.arrays_zip("nodes", "parents", "levels")).alias("x")).where(F.col("x.levels") == level)
-        .select("text", F.col("x.nodes").alias("node"), F.col("x.parents").alias("parent"))
-        for level in range(1, depth + 1)
-    ]
-    ready, rows = [], level_of[0]
+    def of_level(level: int) -> DataFrame:
+        own = F.filter(F.arrays_zip("nodes", "parents", "levels"), lambda x: x["levels"] == level)
+        named = F.transform(own, lambda x: F.struct(x["nodes"].alias("node"), F.get("nodes", x["parents"]).alias("parent")))
+        return sketches.select("text", F.explode(named).alias("x")).select("text", "x.node", "x.parent")
+
+    ready, rows = [], of_level(1)
     for level in range(1, depth + 1):
         # Copies of one text do not make a bucket; most buckets end here.
         shared = rows.groupBy("node").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low != high").select("node")
@@ -103,7 +116,7 @@ def _buckets(sketches: DataFrame, depth: int) -> DataFrame:
         large = sizes.where(F.col("size") > SMALL_BUCKET).select(F.col("node").alias("parent"))
         if last or large.isEmpty():
             break
-        rows = level_of[level].join(large, "parent", "left_semi")
+        rows = of_level(level + 1).join(large, "parent", "left_semi")
     buckets = ready[0]
     for more in ready[1:]:
         buckets = buckets.unionByName(more)
@@ -154,28 +167,76 @@ def _compare(members: list[tuple], node: int, similarity: float) -> dict[str, li
     return {"text": texts, "root": root, "links": counted @ copies[some]}
 
 
+def _members(batches: Iterator[pa.RecordBatch], payload: str) -> Iterator[tuple[tuple, list[tuple]]]:
+    """Members ``(text, copies, side, payload, buckets)`` of each bucket or pair of blocks, from rows sorted by them."""
+    key, members = None, []
+    for batch in batches:
+        keys = zip(*(batch.column(c).to_pylist() for c in ("node", "low", "high", "size")))
+        columns = [batch.column(c).to_pylist() for c in ("text", "copies", "side")]
+        for name in (payload, "buckets"):
+            column = batch.column(name)
+            if pa.types.is_list(column.type):
+                values, ends = column.values.to_numpy(), column.offsets.to_numpy()
+                columns.append([values[i:j].copy() for i, j in zip(ends[:-1], ends[1:])])
+            else:
+                columns.append(column.to_pylist())
+        for now, row in zip(keys, zip(*columns)):
+            if now != key:
+                if len(members) > 1:
+                    yield key, members
+                key, members = now, []
+            members.append(row)
+    if len(members) > 1:
+        yield key, members
+
+
+def _promising(similarity: float):
+    """Members with a partner that looks similar and that no bucket with a smaller id holds as well."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (node, _, _, size), members in _members(batches, "outline"):
+            texts, _, sides, outlines, buckets = zip(*members)
+            sketch, sides = np.frombuffer(b"".join(outlines), np.uint8).reshape(-1, OUTLINE), np.array(sides)
+            filled = (sketch > 0).astype(np.float32)
+            either = filled.sum(1)[:, None] + filled.sum(1)[None, :] - filled @ filled.T
+            same = np.array([((sketch == s) & (s > 0)).sum(1) for s in sketch])
+            near = same >= (similarity - 0.2) * either
+            if sides.any():
+                near &= sides[:, None] != sides[None, :]
+            np.fill_diagonal(near, False)
+            some = np.flatnonzero(near.any(1))
+            if len(some):
+                first = _shared([buckets[i][buckets[i] < node] for i in some]) == 0
+                some = some[(near[np.ix_(some, some)] & first).any(1)]
+                yield pa.RecordBatch.from_pydict({
+                    "text": pa.array(np.array(texts)[some]), "node": pa.array(np.full(len(some), node)), "size": pa.array(np.full(len(some), size))})
+    return choose
+
+
 def _comparisons(similarity: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, members = None, []
-        for batch in batches:
-            keys = list(zip(*(batch.column(c).to_pylist() for c in ("node", "low", "high"))))
-            plain = zip(*(batch.column(c).to_pylist() for c in ("text", "copies", "side")))
-            lists = []
-            for name in ("shingles", "buckets"):
-                column = batch.column(name)
-                values, ends = column.values.to_numpy(), column.offsets.to_numpy()
-                lists.append([values[i:j].copy() for i, j in zip(ends[:-1], ends[1:])])
-            for now, row, shingles, buckets in zip(keys, plain, *lists):
-                if now != key:
-                    if len(members) > 1 and (found := _compare(members, key[0], similarity)):
-                        yield pa.RecordBatch.from_pydict(found)
-                    key, members = now, []
-                members.append((*row, shingles, buckets))
-        if len(members) > 1 and (found := _compare(members, key[0], similarity)):
-            yield pa.RecordBatch.from_pydict(found)
+        for key, members in _members(batches, "shingles"):
+            if found := _compare(members, key[0], similarity):
+                yield pa.RecordBatch.from_pydict(found)
     return compare
 
 
+def _brought_together(buckets: DataFrame, copies: DataFrame, sketches: DataFrame, payload: str) -> DataFrame:
+    """Rows of each bucket side by side, with ``payload`` of their texts; large buckets as pairs of blocks."""
+    places = buckets.groupBy("text").agg(F.sort_array(F.collect_set(F.struct("node", "size"))).alias("places")).join(copies, "text")
+    chosen = sketches.select(F.col("row").alias("first_row"), payload).join(places, "first_row")
+    n_blocks = F.ceil(F.col("place.size") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("text", "place.node"), n_blocks).cast("int")
+    return (
+        chosen.select("text", "copies", payload, F.transform("places", lambda p: p["node"]).alias("buckets"), F.explode("places").alias("place"))
+        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .select("text", "copies", "place.node", "place.size", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                # Within one block all pairs count, between two blocks only those across.
+                F.when(F.col("own") > F.col("other"), 1).when(F.col("own") < F.col("other"), 2).otherwise(0).alias("side"), payload, "buckets")
+        .repartition(int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node", "low", "high")
+        .sortWithinPartitions("node", "low", "high", "text")
+    )
+
+
 def similar_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     words: int = 5, similarity: float = 0.8, recall: float = 0.999, depth: int = 3,
@@ -197,7 +258,7 @@ def similar_documents(
     sketches = stored(
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key")).mapInArrow(
             _sketches(words, similarity, runs, depth),
-            "id long, text_key long, text long, shingles array<int>, nodes array<long>, parents array<long>, levels array<byte>")
+            "id long, text_key long, text long, shingles array<int>, nodes array<long>, parents array<int>, levels array<byte>, outline binary")
         .withColumn("row", F.monotonically_increasing_id()),
         "shingle-sketches",
     )
@@ -205,21 +266,10 @@ def similar_documents(
     buckets = _buckets(known, depth)
     # Copies have equal sketches; the first row stands for its text.
     copies = stored(known.groupBy("text").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"), F.min("row").alias("first_row")), "text-copies")
-    active = buckets.groupBy("text").agg(F.sort_array(F.collect_list(F.struct("node", "size"))).alias("places")).join(copies, "text")
-    sets = known.select(F.col("text").alias("of"), F.col("row").alias("of_row"), "shingles").join(
-        active, (F.col("of") == F.col("text")) & (F.col("of_row") == F.col("first_row")))
-    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    n_blocks = F.ceil(F.col("place.size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("text", "place.node"), n_blocks).cast("int")
-    sent = (
-        sets.select("text", "copies", "shingles", F.transform("places", lambda p: p["node"]).alias("buckets"), F.explode("places").alias("place"))
-        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .select("text", "copies", F.col("place.node").alias("node"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                # Within one block all pairs count, between two blocks only those across.
-                F.when(F.col("own") > F.col("other"), 1).when(F.col("own") < F.col("other"), 2).otherwise(0).alias("side"), "shingles", "buckets")
-        .repartition(partitions, "node", "low", "high").sortWithinPartitions("node", "low", "high", "text")
-    )
-    links = stored(sent.mapInArrow(_comparisons(similarity), "text long, root long, links long"), "links")
+    # Short sketches show which texts are worth comparing, and in which of their common buckets.
+    worth = stored(_brought_together(buckets, copies, known, "outline").mapInArrow(_promising(similarity), "text long, node long, size long"), "promising-texts")
+    links = stored(
+        _brought_together(worth, copies, known, "shingles").mapInArrow(_comparisons(similarity), "text long, root long, links long"), "links")
     component = stored(connected_components(links.select(F.col("text").alias("a"), F.col("root").alias("b"))), "classes")
     linked = links.groupBy("text").agg(F.sum("links").alias("links"))
     texts = (
