@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from hourstar.llm.common import stored
 from hourstar.llm.shingles import mix, shingle_set
@@ -89,7 +90,7 @@ class ToxicityModel:
         return scores(text)
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(ArrayType(LongType()))
 def _lowest_shingles(texts: pd.Series) -> pd.Series:
     """The lowest shingle of a text under each of four hash functions; near copies agree in most."""
     sets = (shingle_set(text, 5) for text in texts)
