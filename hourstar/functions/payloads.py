@@ -48,8 +48,12 @@ def order_payload(payload: Column) -> Column:
 
     Build frames using it inside :func:`last_value_json`.
     """
-    parsed = F.try_parse_json(F.trim(payload))
-    is_object = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
+    parsed = F.try_parse_json(payload)
+    # The parser stops after one value; inside brackets and as a field, whatever follows it shows.
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    alone = F.coalesce(F.size(listed) == 1, F.lit(False)) & as_field.isNotNull()
+    is_object = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT")) & alone
     as_map = F.try_variant_get(parsed, "$", "map<string,variant>")
     entries = F.map_entries(as_map)
     all_numbers = F.forall(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourstar.functions.text import strip
 from hourstar.session import bounded_broadcast
 
 
@@ -13,7 +14,7 @@ def activity_lookup(days: DataFrame) -> DataFrame:
     name, with the label ``weekday_activities.<activity>`` or
     ``weekend_activities.<activity>``, spaces in the activity turned to underscores."""
     return days.select(
-        F.lower(F.trim(F.col("day_name"))).alias("__day"),
+        F.lower(strip(F.col("day_name"))).alias("__day"),
         F.concat(
             F.when(F.col("is_weekday"), F.lit("weekday_activities.")).otherwise(F.lit("weekend_activities.")),
             F.replace(F.col("activity"), F.lit(" "), F.lit("_")),

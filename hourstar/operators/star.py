@@ -36,11 +36,6 @@ def star_dimensions(dims: list[DataFrame]) -> list[Dimension]:
     return [Dimension(df, f"id_{k}", f"dim_{k}") for k, df in enumerate(dims, start=1)]
 
 
-def at_hour(df: DataFrame, hour: str) -> DataFrame:
-    """Rows of one hour; compares the bare column with a literal so it prunes the scan."""
-    return df.where(F.col(HOUR) == F.lit(hour))
-
-
 def nest(df: DataFrame, alias: str) -> Column:
     """Struct of every data column of ``df`` (load columns excluded)."""
     return F.struct(*[F.col(c) for c in df.columns if c not in LOAD_COLUMNS]).alias(alias)

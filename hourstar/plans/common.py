@@ -73,17 +73,6 @@ class StarLoads:
         keys = F.broadcast(keys) if self.small else keys
         return rows.join(keys, [HOUR, LOADED_AT], "left_semi")
 
-    def complete_hour(self) -> str | None:
-        """The latest hour in which every table has a load."""
-        row = (
-            self.loads.groupBy(HOUR)
-            .agg(F.count_distinct("table_name").alias("n"))
-            .where(F.col("n") == len(self.tables))
-            .agg(F.max(HOUR).alias("h"))
-            .first()
-        )
-        return row["h"] if row else None
-
 
 def star_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours present in each star table: ``table_name, partition_time``."""

@@ -202,7 +202,7 @@ def totals_reconciliation(spark: SparkSession, root: str, hour: str | None = Non
     source = F.lit(None).cast("string")
     for name, keys in sets.items():
         source = F.when(F.col("gid") == gid(keys), F.lit(name)).otherwise(source)
-    return (
+    found = (
         groups.withColumn("source", source)
         .groupBy("source")
         .agg(
@@ -212,6 +212,9 @@ def totals_reconciliation(spark: SparkSession, root: str, hour: str | None = Non
             *[F.sum(f"t_{m}").alias(f"sum_metric_{i}") for i, m in enumerate(DEFAULT_METRICS, 1)],
         )
     )
+    # An empty hour has no groups, yet each source keeps its row.
+    names = spark.createDataFrame([(name,) for name in sets], "source string")
+    return names.join(found, "source", "left").withColumn("group_count", F.coalesce("group_count", F.lit(0).cast("long")))
 
 
 def _dimension_multiplicities(loads: StarLoads):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +16,14 @@ MAX_BROADCAST_ROWS = 200_000
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for written tables and stream checkpoints.
 
-    This is the cluster's ``spark.checkpoint.dir``.  Only when the session names
-    none (a local test session) is a fresh local folder taken and registered.
+    This is the cluster's ``spark.checkpoint.dir``, or ``spark.sql.warehouse.dir``
+    where none is set; executors share both.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = tempfile.mkdtemp(prefix="hourstar-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        configured = spark.conf.get("spark.sql.warehouse.dir")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -35,16 +35,15 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` of a landing root.
 
-    When the table is a folder partitioned by hour (``partition_time=<H>/``),
-    the hour stays a string key (Spark would infer a number), hour filters prune
-    whole folders, and the schemas of all files are merged, so a column added
-    in later hours reads as NULL in earlier ones.
+    The schemas of all files are merged, so a column added by later files reads
+    as NULL in earlier ones.  When the table is a folder partitioned by hour
+    (``partition_time=<H>/``), the hour stays a string key (Spark would infer a
+    number) and hour filters prune whole folders.
     """
     path = table_path(root, name)
-    df = spark.read.parquet(path)
+    df = spark.read.option("mergeSchema", "true").parquet(path)
     if HOUR in df.columns and not isinstance(df.schema[HOUR].dataType, StringType):
-        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
-        fields = [StructField(HOUR, StringType()) if f.name == HOUR else f for f in merged.fields]
+        fields = [StructField(HOUR, StringType()) if f.name == HOUR else f for f in df.schema.fields]
         df = spark.read.schema(StructType(fields)).parquet(path)
     return df
 

@@ -70,13 +70,13 @@ def evolve_schema(spark: SparkSession, table: str, incoming: StructType) -> list
 
 
 def _aligned(spark: SparkSession, table: str, df: DataFrame, with_hour: bool) -> DataFrame:
-    """``df`` projected onto the table's columns by name, missing ones as typed NULLs."""
-    have = set(df.columns)
+    """``df`` projected onto the table's columns by name in any letter case, missing ones as typed NULLs."""
+    have = {c.lower(): c for c in df.columns}
     cols = []
     for f in spark.table(table).schema.fields:
         if f.name == HOUR and not with_hour:
             continue
-        cols.append(F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name))
+        cols.append(F.col(_quote(have[f.name.lower()])).alias(f.name) if f.name.lower() in have else F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
 

@@ -1,15 +1,14 @@
 """Streams of landing loads into hour-partitioned tables.
 
 A landing stream carries rows of loads (``partition_time``, ``loaded_at``,
-data columns).  Each micro-batch is handled in ``foreachBatch``: for every hour
-in the batch, the batch's latest load replaces the hour in the target only if
-it is newer than the load already applied there; an older load arriving late
-is ignored.  The applied loads are kept in a ledger table.
-
-Exactly-once: partitions are written before the ledger, and a replayed batch
-rewrites the same partitions with the same rows, so a restart from the stream
-checkpoint neither loses nor repeats a load.  A load must arrive whole in one
-micro-batch (one file per load, as a loader writes it).
+data columns).  A load may arrive in one micro-batch or in several.  Each batch
+is stored first; then every hour for which it brings rows of the newest load is
+rebuilt from all stored rows of that load.  An older load arriving late changes
+nothing.
+
+Exactly-once: a replayed batch replaces its own stored rows and rebuilds the
+same hours, so a restart from the stream checkpoint neither loses nor repeats a
+row.  The ledger table lists the loads that each batch applied.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hourstar.operators.summaries import totals
 from hourstar.session import bounded_broadcast
 from hourstar.sources.landing import HOUR, LOADED_AT, data_columns
-from hourstar.sources.warehouse import load_partitions
+from hourstar.sources.warehouse import evolve_schema, load_partitions, table_exists
 
 
 def _ledger(spark: SparkSession, name: str) -> str:
@@ -34,14 +33,27 @@ def _ledger(spark: SparkSession, name: str) -> str:
     return name
 
 
-def newer_loads(batch: DataFrame, applied: DataFrame, table_name: str) -> DataFrame:
-    """Rows of the batch's latest load per hour, for hours where it beats the applied load."""
-    latest = batch.groupBy(HOUR).agg(F.max(LOADED_AT).alias(LOADED_AT))
-    done = applied.where(F.col("table_name") == table_name).groupBy(HOUR).agg(F.max(LOADED_AT).alias("__done"))
-    fresh = latest.join(done, HOUR, "left").where(
-        F.col("__done").isNull() | (F.col(LOADED_AT) > F.col("__done"))
-    ).select(HOUR, LOADED_AT)
-    return batch.join(bounded_broadcast(fresh), [HOUR, LOADED_AT], "left_semi")
+def store_arrivals(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> DataFrame:
+    """Keep the batch's rows in ``table`` under its id, replacing an earlier try; returns all kept rows."""
+    if table_exists(spark, table):
+        evolve_schema(spark, table, batch.schema)
+        kept = spark.table(table).drop("batch_id").schema
+        have = {c.lower(): c for c in batch.columns}
+        batch = batch.select(*[
+            F.col(have[f.name.lower()]).alias(f.name) if f.name.lower() in have else F.lit(None).cast(f.dataType).alias(f.name) for f in kept])
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.insertInto(table, overwrite=True)
+    else:
+        # As a table option, the mode makes every later insert replace its own batch only.
+        new = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.option("partitionOverwriteMode", "dynamic")
+        new.partitionBy("batch_id").format("parquet").saveAsTable(table)
+    return spark.table(table).drop("batch_id")
+
+
+def rows_to_apply(batch: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All arrived rows of the newest load of each hour for which the batch brings rows of that load."""
+    brought = batch.groupBy(HOUR).agg(F.max(LOADED_AT).alias(LOADED_AT))
+    newest = arrived.join(bounded_broadcast(brought.select(HOUR)), HOUR, "left_semi").groupBy(HOUR).agg(F.max(LOADED_AT).alias(LOADED_AT))
+    return arrived.join(bounded_broadcast(newest.join(brought, [HOUR, LOADED_AT], "left_semi")), [HOUR, LOADED_AT], "left_semi")
 
 
 def replace_hours_sink(
@@ -51,7 +63,9 @@ def replace_hours_sink(
     ledger: str,
     transform: Callable[[DataFrame], DataFrame] | None = None,
 ):
-    """A ``foreachBatch`` function replacing hours of ``target`` with newer loads.
+    """A ``foreachBatch`` function replacing hours of ``target`` with their newest loads.
+
+    Arrived rows are kept in the table ``<target>_arrivals``.
 
     ``transform`` turns the load rows of the replaced hours into the rows to
     store (default: the data columns and the hour).
@@ -59,7 +73,8 @@ def replace_hours_sink(
     _ledger(spark, ledger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = newer_loads(batch, spark.table(ledger), table_name).persist()
+        batch = batch.persist()
+        rows = rows_to_apply(batch, store_arrivals(spark, batch, batch_id, f"{target}_arrivals")).persist()
         try:
             loads = rows.select(HOUR, LOADED_AT).distinct().collect()
             if not loads:
@@ -71,6 +86,7 @@ def replace_hours_sink(
                 .write.insertInto(ledger)
         finally:
             rows.unpersist()
+            batch.unpersist()
 
     return sink
 

@@ -51,7 +51,7 @@ def test_day_labels(spark):
 
 
 def test_format_total_rounds_like_python(spark):
-    values = [1236.70, 0.125, 2.675, -2.675, 0.0, 1234567.891, 1e9, -0.004]
+    values = [2.0**60, 7.3e13 + 0.37, 0.995, 41.999, 0.125, 2.675, -2.675, 0.0, 1234567.891, 1e9, -0.004]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.m for r in df.select(format_total(F.col("x")).alias("m")).collect()]
     assert got == [f"Total order value is: {v:.2f}" for v in values]
@@ -61,9 +61,9 @@ def test_activity_labels_from_a_lookup(spark):
     from hourstar.operators.labels import with_activity_label
 
     days = spark.createDataFrame(
-        [("Monday", True, "guitar lessons"), (" Sunday ", False, "sleeping in")],
+        [("Monday", True, "pottery class"), ("\t Sunday\n", False, "long walk")],
         "day_name string, is_weekday boolean, activity string",
     )
     runs = spark.createDataFrame([(1, "monday"), (2, "sunday"), (3, "tuesday")], "run_id bigint, day string")
     got = {r.run_id: r.activity_label for r in with_activity_label(runs, F.col("day"), days).collect()}
-    assert got == {1: "weekday_activities.guitar_lessons", 2: "weekend_activities.sleeping_in", 3: None}
+    assert got == {1: "weekday_activities.pottery_class", 2: "weekend_activities.long_walk", 3: None}

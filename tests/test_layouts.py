@@ -45,3 +45,24 @@ def test_added_column_reads_null_in_early_hours(spark, partitioned):
     _, out = partitioned
     first = audit.column_first_seen(spark, out).where("table_name = 'fact_table' AND column_name = 'metric_6'").first()
     assert first.first_hour >= "2026030800"
+
+
+def test_a_column_added_by_a_later_plain_file_is_read(spark, scratch):
+    from hourstar.sources.landing import read_table
+
+    folder = f"{scratch}/t.parquet"
+    spark.createDataFrame([(1, "2026030500")], "id bigint, partition_time string").write.parquet(folder)
+    spark.createDataFrame([(2, "2026030501", 5)], "id bigint, partition_time string, extra int").write.mode("append").parquet(folder)
+    assert sorted((r.id, r.extra) for r in read_table(spark, scratch, "t").collect()) == [(1, None), (2, 5)]
+
+
+def test_columns_load_by_name_in_any_letter_case(spark, scratch):
+    import uuid
+
+    from hourstar.sources.warehouse import load_partition
+
+    db = f"hs_case_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    load_partition(spark, spark.createDataFrame([(1,)], "Id bigint"), f"{db}.t", "2026030500")
+    load_partition(spark, spark.createDataFrame([(2,)], "id bigint"), f"{db}.t", "2026030501")
+    assert sorted(r[0] for r in spark.table(f"{db}.t").select("id").collect()) == [1, 2]

@@ -92,7 +92,7 @@ def test_totals_by_source_and_hour(spark, folder):
 def test_odd_payload_shapes(spark):
     # Made-up payloads covering each rule.
     rows = [
-        (1, '{"1001": 301.27, "1002": 433.21, "1003": 502.22}'),
+        (1, '{"77": 12.5, "78": 0.75, "80": 100}'),
         (2, "  {}  "),
         (3, '{"a": 1, "a": 2.5}'),
         (4, '{"a": "1.5"}'),
@@ -107,10 +107,14 @@ def test_odd_payload_shapes(spark):
         (13, '{"a": 0.125}'),
         (14, '{"a": -2.675}'),
         (15, "7"),
+        (16, '{"a": 1} x'),
+        (17, '{"a": 1}{"b": 2}'),
+        (18, '{"a": 1}, {"b": 2}'),
+        (19, '\t{"a": 1}\n'),
     ]
     df = spark.createDataFrame(rows, "payload_id bigint, payload string")
     got = {r.payload_id: r.judged for r in judged_payloads(spark, df).collect()}
-    assert got[1].total_order_value == pytest.approx(1236.70) and got[1].n_orders == 3
+    assert got[1].total_order_value == pytest.approx(113.25) and got[1].n_orders == 3
     assert got[2].reason is None and got[2].total_order_value == 0.0 and got[2].n_orders == 0
     assert got[3].reason is None and got[3].total_order_value == 2.5 and got[3].n_orders == 1
     assert got[4].reason == "non_numeric_amount"
@@ -122,7 +126,7 @@ def test_odd_payload_shapes(spark):
     assert got[10].reason == "non_numeric_amount"
     assert got[11].reason == "non_numeric_amount"
     assert got[12].entries[0].order_id == " A "
-    assert got[15].reason == "malformed"
+    assert all(got[i].reason == "malformed" for i in (15, 16, 17, 18)) and got[19].reason is None
     for pid, (reason, entries) in {pid: judge(p) for pid, p in rows}.items():
         assert got[pid].reason == reason, pid
 

@@ -41,6 +41,19 @@ def test_reloads_replace_and_late_old_loads_are_ignored(spark, scratch):
     assert sorted((r.partition_time, r.id) for r in spark.table(target).collect()) == got
 
 
+def test_a_load_split_over_batches_arrives_whole(spark, scratch):
+    db = f"hs_stream_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    target = f"{db}.fact"
+    m = (1.0, 1.0, 1.0, 1.0, 1.0)
+    load(spark, scratch, "a", [(1, "a", *m, "H0", t(1))])
+    load(spark, scratch, "b", [(2, "a", *m, "H0", t(1))])
+    run(spark, scratch, target)
+    load(spark, scratch, "c", [(3, "a", *m, "H0", t(1))])
+    run(spark, scratch, target)
+    assert sorted(r.id for r in spark.table(target).collect()) == [1, 2, 3]
+
+
 def test_hourly_totals_follow_the_current_load(spark, scratch):
     db = f"hs_stream_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
