@@ -175,18 +175,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     rows = docs.select(F.col(id_col).alias("id"), row_identity(id_col, text_col).alias("row"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
     row = f"row {rows.schema['row'].dataType.simpleString()}"
-    found = stored(rows.select("row", "data").mapInArrow(
-        _find_stretches(length), f"{row}, anchors array<long>, wholes array<long>, starts array<int>, counts array<int>, owns array<boolean>"), "stretches")
-    runs = found.select("row", F.explode(F.arrays_zip("anchors", "wholes", "starts", "counts", "owns")).alias("x")).select(
-        "row", F.col("x.anchors").alias("anchor"), F.col("x.wholes").alias("whole"), F.col("x.starts").alias("start"), F.col("x.counts").alias("strings"), F.col("x.owns").alias("own"))
+    found = stored(
+        rows.select("row", "data").mapInArrow(
+            _find_stretches(length), f"{row}, anchors array<long>, wholes array<long>, starts array<int>, counts array<int>, owns array<boolean>")
+        .withColumn("place", F.monotonically_increasing_id()),
+        "stretches")
+    runs = found.select("place", F.explode(F.arrays_zip("anchors", "wholes", "starts", "counts", "owns")).alias("x")).select(
+        "place", F.col("x.anchors").alias("anchor"), F.col("x.wholes").alias("whole"), F.col("x.starts").alias("start"), F.col("x.counts").alias("strings"), F.col("x.owns").alias("own"))
     repeated = stored(
-        runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"), F.max("own").alias("own"))
-        .where("n > 1 OR own").select("anchor", (F.col("own") | (F.col("low") != F.col("high"))).alias("mixed")),
-        "repeated-anchors",
-    )
+        runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("own").alias("own")).where("n > 1 OR own").select("anchor", "own"), "repeated-anchors")
+    runs = stored(runs.drop("own").join(repeated, "anchor"), "repeated-stretches")
+    mixed = runs.groupBy("anchor").agg((F.max("own") | (F.min("whole") != F.max("whole"))).alias("mixed"))
     of_row = (
-        runs.drop("own").join(repeated, "anchor").groupBy("row")
-        .agg(F.collect_set(F.struct("start", "strings", "anchor", "whole", "mixed", (F.col("strings") + length - 1).alias("length"))).alias("runs"))
+        runs.join(mixed, "anchor").groupBy("place")
+        .agg(F.collect_list(F.struct("start", "strings", "anchor", "whole", "mixed", (F.col("strings") + length - 1).alias("length"))).alias("runs"))
+        .join(found.select("place", "row"), "place").select("row", "runs").dropDuplicates(["row"])
     )
     # Only documents with a repeated anchor are looked at again.
     texts = stored(rows.select("row", "data").join(of_row, "row"), "texts-with-repeats")
