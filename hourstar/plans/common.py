@@ -44,7 +44,7 @@ class StarLoads:
     per load (``table_name, partition_time, loaded_at, row_count``), fetched as a
     local frame when within the broadcast bound, so key tables derived from it
     are broadcast without further jobs.  Current rows
-    of any table, as of any point in the load order and for any set of hours,
+    of any table, among all loads or a subset of them and for any set of hours,
     are then found without scanning the load columns again.
     """
 
@@ -59,12 +59,10 @@ class StarLoads:
         self.small = local is not None
         self.loads = local if local is not None else index
 
-    def current(self, table: str, before=None, hours: list[str] | None = None) -> DataFrame:
-        """Current rows of ``table``: per hour, the latest load (arrived before ``before``)."""
-        loads = self.loads.where(F.col("table_name") == table)
+    def current(self, table: str, among: DataFrame | None = None, hours: list[str] | None = None) -> DataFrame:
+        """Current rows of ``table``: per hour, the latest load (``among`` these rows of the load index)."""
+        loads = (self.loads if among is None else among).where(F.col("table_name") == table)
         rows = landing(self.spark, self.root, table)
-        if before is not None:
-            loads = loads.where(F.col(LOADED_AT) < before)
         if hours is not None:
             loads = loads.where(F.col(HOUR).isin(hours))
             rows = rows.where(F.col(HOUR).isin(hours))

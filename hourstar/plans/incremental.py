@@ -10,8 +10,6 @@ lineage short.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -21,11 +19,11 @@ from hourstar.operators.dimensions import code_pairs_per_hour
 from hourstar.operators.star import star_dimensions, star_join
 from hourstar.plans.common import StarLoads, landing
 from hourstar.plans.jobs import Space, open_space
-from hourstar.sources.landing import DIMENSIONS, FACT, HOUR, LOADED_AT, current_rows
-from hourstar.sources.warehouse import create_hour_table, replace_table, table_exists
+from hourstar.sources.landing import DIMENSIONS, FACT, HOUR, LOADED_AT, current_loads
+from hourstar.sources.warehouse import load_partitions, replace_table
 
-_EPOCH = datetime.date(1970, 1, 1)
 LEDGER_SCHEMA = "table_name string, partition_time string, loaded_at timestamp, step bigint"
+PROGRESS_SCHEMA = "step bigint, continues bigint, loads map<string, bigint>, open_versions string"
 
 
 def _ledger(spark: SparkSession, space: Space) -> str:
@@ -34,10 +32,10 @@ def _ledger(spark: SparkSession, space: Space) -> str:
     return name
 
 
-def wide_for_hours(loads: StarLoads, hours: list[str], seen_before) -> DataFrame:
-    """The wide table of ``hours`` from the loads that arrived before ``seen_before``."""
-    fact = loads.current(FACT, before=seen_before, hours=hours).drop(LOADED_AT)
-    dims = [loads.current(d, before=seen_before, hours=hours) for d in DIMENSIONS]
+def wide_for_hours(star: StarLoads, hours: list[str], loads: DataFrame) -> DataFrame:
+    """The wide table of ``hours`` from the current ones among ``loads``, rows of the load index."""
+    fact = star.current(FACT, among=loads, hours=hours).drop(LOADED_AT)
+    dims = [star.current(d, among=loads, hours=hours) for d in DIMENSIONS]
     wide = star_join(fact, star_dimensions(dims), same_hour=True)
     return wide.select(*[c for c in wide.columns if c != HOUR], HOUR)
 
@@ -48,39 +46,31 @@ def wide_table_incremental(
     """Keep an hour-partitioned wide table current as loads arrive, step by arrival day.
 
     Each step takes the loads that arrived on one UTC day and are not yet in the
-    ledger, rebuilds the wide table of exactly the hours they touch from every
-    load seen so far, replaces those partitions, then records the loads.  Other
-    hours are not rewritten.  Pass the ``space`` of a stopped run to resume it;
+    ledger, rebuilds the wide table of exactly the hours they touch, replaces
+    those partitions, then records the loads.  An hour is rebuilt from the
+    step's loads and every load in the ledger, so a load that shows up after
+    later ones were applied never takes the other tables back.  Other hours are
+    not rewritten.  Pass the ``space`` of a stopped run to resume it;
     ``max_steps`` bounds how many steps this call applies.
     """
     space = space or open_space(spark, "wide_incremental")
     ledger = _ledger(spark, space)
-    target = space.table("wide_table")
+    target = space.table("wide_table_hours")
     star = StarLoads(spark, root)
-    loads = star.loads.select("table_name", HOUR, LOADED_AT).withColumn("arrival_day", utc_date(F.col(LOADED_AT)))
-    days = [r["arrival_day"] for r in loads.select("arrival_day").distinct().orderBy("arrival_day").collect()]
-    applied = 0
-    for step, day in enumerate(days):
-        if max_steps is not None and applied >= max_steps:
-            break
-        pending = loads.where(F.col("arrival_day") == F.lit(day)).join(
-            spark.table(ledger).select("table_name", HOUR, LOADED_AT), ["table_name", HOUR, LOADED_AT], "left_anti"
-        )
+    key = ["table_name", HOUR, LOADED_AT]
+    loads = star.loads.select(*key).dropna().withColumn("arrival_day", utc_date(F.col(LOADED_AT)))
+    waiting = loads.join(spark.table(ledger).select(*key), key, "left_anti")
+    days = [r["arrival_day"] for r in waiting.select("arrival_day").distinct().orderBy("arrival_day").collect()]
+    done = spark.table(ledger).agg(F.max("step").alias("step")).first()["step"]
+    first = 0 if done is None else done + 1
+    for step, day in enumerate(days[:max_steps], start=first):
+        applied = spark.table(ledger).select(*key, F.lit(True).alias("applied"))
+        seen = loads.join(applied, key, "left").where(F.col("applied") | (F.col("arrival_day") == F.lit(day)))
+        pending = seen.where(F.col("applied").isNull())
         hours = sorted(r[HOUR] for r in pending.select(HOUR).distinct().collect())
-        if not hours:
-            continue
-        next_day_us = ((day - _EPOCH).days + 1) * 86_400_000_000
-        wide = wide_for_hours(star, hours, F.timestamp_micros(F.lit(next_day_us)))
-        if not table_exists(spark, target):
-            create_hour_table(spark, target, wide.schema)
-        drops = ", ".join(f"PARTITION ({HOUR} = '{h}')" for h in hours)
-        spark.sql(f"ALTER TABLE {target} DROP IF EXISTS {drops}")
-        view = f"hs_wide_step_{space.database}_{step}"
-        wide.hint("rebalance", HOUR).createOrReplaceTempView(view)
-        spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({HOUR}) SELECT * FROM {view}")
-        spark.catalog.dropTempView(view)
-        pending.select("table_name", HOUR, LOADED_AT, F.lit(step).cast("bigint").alias("step")).write.insertInto(ledger)
-        applied += 1
+        wide = wide_for_hours(star, hours, seen)
+        load_partitions(spark, wide, target, rebalance=True, hours=hours)
+        pending.select(*key, F.lit(step).cast("bigint").alias("step")).write.insertInto(ledger)
     stored = spark.table(target)
     return stored.select(HOUR, *[c for c in stored.columns if c != HOUR])
 
@@ -148,6 +138,19 @@ def extend_history(open_versions: DataFrame | None, chunk: DataFrame, codes) ->
     return closed, still_open
 
 
+def _kept_steps(spark: SparkSession, progress: str) -> list:
+    """The recorded steps that make up the current history, first to last.
+
+    Each step names the one it continues, so steps given up for a reload are left out.
+    """
+    steps = {r["step"]: r for r in spark.table(progress).collect()}
+    kept, step = [], max(steps, default=None)
+    while step is not None:
+        kept.append(steps[step])
+        step = steps[step]["continues"]
+    return kept[::-1]
+
+
 def dimension_history_incremental(
     spark: SparkSession,
     root: str,
@@ -159,36 +162,47 @@ def dimension_history_incremental(
 ) -> DataFrame:
     """Maintain ``table``'s code version history, ``hours_per_step`` hours at a time.
 
-    The history is kept as closed versions, appended per step into a table
-    partitioned by step (re-running a step replaces its partition), and the open
-    version of every id, written as a new table each step.  Each step therefore
-    touches the ids' open versions and the new hours only, never the whole
-    history.  The step's last hour and open-version table are recorded after
-    both writes; a resumed run continues after the last recorded hour.
+    The history is kept as closed versions, in a table partitioned by step, and
+    the open version of every id, written as a new table each step.  Each step
+    therefore touches the ids' open versions and the new hours only, never the
+    whole history.  A step is recorded, with the loads it read, after both
+    writes; a resumed run continues after the last recorded step.
+
+    When an hour that is already in the history was loaded again, or appears
+    only now, the run goes back to the last step before that hour and replays
+    the hours from there.  ``hours_per_step=1`` stores the history after every
+    hour; larger steps make a long catch-up faster.
     """
     codes = list(codes)
     space = space or open_space(spark, "dim_history")
     progress = space.table("history_progress")
     closed_table = space.table("closed_versions")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {progress} (step bigint, last_hour string, open_versions string) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {progress} ({PROGRESS_SCHEMA}) USING parquet")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {closed_table} (id bigint, {', '.join(c + ' string' for c in codes)}, "
         f"valid_from string, valid_to string, hours bigint, step bigint) USING parquet PARTITIONED BY (step) "
         f"OPTIONS ('partitionOverwriteMode' = 'dynamic')"
     )
-    cur = current_rows(landing(spark, root, table))
-    hours = [r[HOUR] for r in cur.select(HOUR).distinct().orderBy(HOUR).collect()]
-    done = spark.table(progress).orderBy(F.col("step").desc()).limit(1).collect()
-    step = done[0]["step"] + 1 if done else 0
-    last_hour = done[0]["last_hour"] if done else None
-    open_versions = spark.table(done[0]["open_versions"]) if done else None
-    todo = [h for h in hours if last_hour is None or h > last_hour]
-    for n, i in enumerate(range(0, len(todo), hours_per_step)):
-        if max_steps is not None and n >= max_steps:
-            break
-        chunk_hours = todo[i : i + hours_per_step]
-        rows = cur.where(F.col(HOUR).isin(chunk_hours))
-        chunk = _islands(code_pairs_per_hour(rows, codes), codes)
+    rows = landing(spark, root, table)
+    # One row per hour; load times as microseconds, which no time zone moves.
+    latest = current_loads(rows).dropna().select(HOUR, F.unix_micros(LOADED_AT).alias("load"))
+    loads = {r[HOUR]: r["load"] for r in latest.collect()}
+    kept = _kept_steps(spark, progress)
+    read = {hour: load for s in kept for hour, load in s["loads"].items()}
+    changed = min((h for h in loads.keys() | read.keys() if loads.get(h) != read.get(h)), default=None)
+    if changed is not None:
+        kept = [s for s in kept if max(s["loads"]) < changed]
+    last_hour = max(kept[-1]["loads"]) if kept else ""
+    todo = sorted(h for h in loads if h > last_hour)
+    step = spark.table(progress).agg(F.max("step").alias("step")).first()["step"]
+    step = 0 if step is None else step + 1
+    open_versions = spark.table(kept[-1]["open_versions"]) if kept else None
+    for i in range(0, len(todo), hours_per_step)[:max_steps]:
+        chunk_loads = {h: loads[h] for h in todo[i : i + hours_per_step]}
+        is_current = F.lit(False)
+        for hour, load in chunk_loads.items():
+            is_current = is_current | ((F.col(HOUR) == hour) & (F.col(LOADED_AT) == F.timestamp_micros(F.lit(load))))
+        chunk = _islands(code_pairs_per_hour(rows.where(is_current), codes), codes)
         closed, still_open = extend_history(open_versions, chunk, codes)
         view = f"hs_closed_{space.database}_{step}"
         closed.withColumn("step", F.lit(step).cast("bigint")).createOrReplaceTempView(view)
@@ -196,14 +210,12 @@ def dimension_history_incremental(
         spark.catalog.dropTempView(view)
         open_name = space.table(f"open_versions_{step}")
         replace_table(still_open, open_name)
-        spark.createDataFrame([(step, chunk_hours[-1], open_name)], "step bigint, last_hour string, open_versions string") \
-            .write.insertInto(progress)
+        record = (step, kept[-1]["step"] if kept else None, chunk_loads, open_name)
+        recorded = spark.createDataFrame([record], PROGRESS_SCHEMA)
+        recorded.write.insertInto(progress)
+        kept.append(recorded.first())
         open_versions = spark.table(open_name)
         step += 1
-    closed_all = spark.table(closed_table).drop("step")
     cols = ["id", *codes, "valid_from", "valid_to", "hours"]
-    if open_versions is None:
-        return closed_all.select(*cols)
-    done_steps = [r["step"] for r in spark.table(progress).select("step").collect()]
-    closed_all = spark.table(closed_table).where(F.col("step").isin(done_steps)).drop("step")
-    return closed_all.select(*cols).unionByName(open_versions.select(*cols))
+    closed_all = spark.table(closed_table).where(F.col("step").isin([s["step"] for s in kept])).select(*cols)
+    return closed_all if open_versions is None else closed_all.unionByName(open_versions.select(*cols))

@@ -109,16 +109,22 @@ def load_partition(spark: SparkSession, df: DataFrame, table: str, hour: str) ->
         session.catalog.dropTempView(view)
 
 
-def load_partitions(spark: SparkSession, df: DataFrame, table: str, rebalance: bool = False) -> None:
+def load_partitions(
+    spark: SparkSession, df: DataFrame, table: str, rebalance: bool = False, hours: list[str] | None = None
+) -> None:
     """Replace every hour present in ``df`` (by its ``partition_time``) in one job.
 
-    Hours absent from ``df`` are untouched.  Creates and evolves the table as
+    Hours absent from ``df`` are untouched, except that those listed in ``hours``
+    are emptied first, so a listed hour never keeps old rows.  Creates and evolves the table as
     :func:`load_partition` does.  With ``rebalance`` the rows are first shuffled
     by hour into partitions of the advisory size (large hours split, small ones
     combined), so each hour gets a few well-sized files even when the rows
     arrive clustered by something else, such as a join key.
     """
     data = _prepare(spark, df, table)
+    if hours:
+        listed = ", ".join(f"PARTITION ({HOUR} = '{_checked_hour(h)}')" for h in hours)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {listed}")
     if rebalance:
         data = data.hint("rebalance", HOUR)
     view = f"hs_load_{uuid.uuid4().hex}"
