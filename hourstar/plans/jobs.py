@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourstar.operators.runs import unfinished_pairs
 from hourstar.operators.star import star_dimensions, star_join
 from hourstar.operators.summaries import totals
 from hourstar.plans.common import StarLoads, current, current_at, default_hour, landing
@@ -249,28 +250,45 @@ def synthetic_star_refresh(
     return refresh_from_sources(spark, sources, open_space(spark, "synthetic_refresh"), hour, config)
 
 
-def restart_unfinished_loads(spark: SparkSession, root: str, space: Space | None = None) -> DataFrame:
-    """Rerun the ingest of every table hour whose latest run did not succeed.
+def _rerun_loads(spark: SparkSession, root: str, listed: DataFrame, space: Space) -> list[DataFrame]:
+    """Reload the listed ``table_name, partition_time`` pairs from their current landing rows.
 
-    The hours come from the run log; each table's listed hours are reloaded from
-    their current landing rows in one job, and succeeded hours are untouched.
-    Returns the listed pairs with the rows now in their warehouse partition.
+    One job per table; hours that are not listed keep their files, and a listed
+    hour without landing rows is emptied.  Returns rows now loaded per table and hour.
     """
-    from hourstar.operators.runs import unfinished_pairs
-
-    space = space or open_space(spark, "restart")
-    listed = unfinished_pairs(landing(spark, root, "load_runs")).where(F.col("table_name").isin(list(STAR_TABLES)))
-    pairs = listed.select("table_name", HOUR).collect()
+    pairs = listed.where(F.col("table_name").isin(list(STAR_TABLES))).select("table_name", HOUR).dropna().collect()
     loaded = []
     for table in sorted({p["table_name"] for p in pairs}):
         hours = [p[HOUR] for p in pairs if p["table_name"] == table]
         rows = current(spark, root, table).where(F.col(HOUR).isin(hours)).drop(LOADED_AT)
         target = space.table(table)
-        load_partitions(spark, rows, target)
+        load_partitions(spark, rows, target, rebalance=True, hours=hours)
         loaded.append(
             spark.table(target).where(F.col(HOUR).isin(hours)).groupBy(HOUR)
             .agg(F.count(F.lit(1)).alias("rows_loaded")).select(F.lit(table).alias("table_name"), HOUR, "rows_loaded")
         )
+    return loaded
+
+
+def restart_failed_loads(spark: SparkSession, root: str, space: Space | None = None) -> DataFrame:
+    """Rerun the table hours whose latest run did not succeed, and list them.
+
+    The listed hours of ``space`` (default: a new one) are reloaded from their
+    current landing rows; hours whose latest run succeeded are untouched.
+    """
+    listed = unfinished_pairs(landing(spark, root, "load_runs"))
+    _rerun_loads(spark, root, listed, space or open_space(spark, "restart"))
+    return listed
+
+
+def restart_unfinished_loads(spark: SparkSession, root: str, space: Space | None = None) -> DataFrame:
+    """Rerun the table hours whose latest run did not succeed, and report the rows now loaded.
+
+    Does what :func:`restart_failed_loads` does for the star tables, and returns
+    each pair with the rows in its warehouse partition.
+    """
+    listed = unfinished_pairs(landing(spark, root, "load_runs")).where(F.col("table_name").isin(list(STAR_TABLES)))
+    loaded = _rerun_loads(spark, root, listed, space or open_space(spark, "restart"))
     result = listed.select("table_name", HOUR, "last_state", "last_run_id")
     if not loaded:
         return result.withColumn("rows_loaded", F.lit(0).cast("bigint"))

@@ -23,11 +23,6 @@ def load_freshness(spark: SparkSession, root: str) -> DataFrame:
     return runs.freshness(_runs(spark, root))
 
 
-def restart_failed_loads(spark: SparkSession, root: str) -> DataFrame:
-    """Table hours whose latest run did not succeed."""
-    return runs.unfinished_pairs(_runs(spark, root))
-
-
 def run_state_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per table: how its load runs ended."""
     return runs.outcome_summary(_runs(spark, root))

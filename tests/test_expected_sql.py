@@ -20,7 +20,7 @@ JOBS = {
     "dimension_hourly_changes": dimensions.dimension_hourly_changes,
     "dimension_snapshot_gaps": dimensions.dimension_snapshot_gaps,
     "load_freshness": runs.load_freshness,
-    "restart_failed_loads": runs.restart_failed_loads,
+    "restart_failed_loads": jobs.restart_failed_loads,
     "run_state_summary": runs.run_state_summary,
     "run_landing_reconciliation": runs.run_landing_reconciliation,
     "hour_key": runs.hour_key_report,

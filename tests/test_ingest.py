@@ -60,8 +60,7 @@ def test_ingest_table_hour_takes_the_latest_load(spark):
 def test_restart_reloads_exactly_the_unfinished_hours(spark):
     import duckdb
 
-    from hourstar.plans.jobs import restart_unfinished_loads
-    from hourstar.plans.runs import restart_failed_loads
+    from hourstar.plans.jobs import restart_failed_loads, restart_unfinished_loads
 
     root = data_dir("sf0.001")
     got = {(r.table_name, r.partition_time): r.rows_loaded for r in restart_unfinished_loads(spark, root).collect()}
@@ -75,3 +74,30 @@ def test_restart_reloads_exactly_the_unfinished_hours(spark):
             f"WHERE partition_time = '{hour}')"
         ).fetchone()[0]
         assert n == expected
+
+
+def test_restart_keeps_the_files_of_succeeded_hours_and_empties_hours_without_rows(spark, scratch):
+    import datetime as dt
+
+    from hourstar.plans.jobs import restart_failed_loads
+    from hourstar.sources.warehouse import load_partitions
+
+    at = dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
+    good, failed, gone = "2026030500", "2026030501", "2026030502"
+    spark.createDataFrame(
+        [(1, good, at), (2, failed, at), (3, failed, at)], "id bigint, partition_time string, loaded_at timestamp"
+    ).write.parquet(f"{scratch}/fact_table.parquet")
+    spark.createDataFrame(
+        [("fact_table", good, "success", at, 1), ("fact_table", failed, "failed", at, 2), ("fact_table", gone, "running", at, 3)],
+        "table_name string, partition_time string, state string, start_date timestamp, run_id bigint",
+    ).write.parquet(f"{scratch}/load_runs.parquet")
+    space = open_space(spark, "test_restart")
+    table = space.table("fact_table")
+    old = spark.createDataFrame([(10, good), (20, failed), (30, gone)], "id bigint, partition_time string")
+    load_partitions(spark, old, table)
+    files = spark.table(table).where(f"partition_time = '{good}'").inputFiles()
+    listed = restart_failed_loads(spark, scratch, space)
+    assert {r.partition_time for r in listed.collect()} == {failed, gone}
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).where(f"partition_time = '{good}'").inputFiles() == files
+    assert sorted(r.id for r in spark.table(table).collect()) == [2, 3, 10]
