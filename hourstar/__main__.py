@@ -1,6 +1,6 @@
 """Run a named job from the command line.
 
-    python -m hourstar JOB ROOT [--hour YYYYMMDDHH] [--out PATH] [--show N]
+    python -m hourstar JOB ROOT [--hour YYYYMMDDHH] [--database NAME] [--config FILE] [--out PATH] [--show N]
     python -m hourstar --list
 
 ROOT is a landing root (see :mod:`hourstar.plans`).  The result is written as
@@ -13,11 +13,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from hourstar.plans import audit, dimensions, incremental, jobs, orders, profiles, runs, star
+from hourstar.plans.config import StarConfig
 
 MODULES = (audit, dimensions, incremental, jobs, orders, profiles, runs, star)
 
@@ -35,12 +38,26 @@ def job_table() -> dict:
     return found
 
 
+def read_config(file: str) -> StarConfig:
+    """The star configuration in a JSON file or, where PyYAML is installed, a YAML file."""
+    path = Path(file)
+    if path.suffix in (".yaml", ".yml"):
+        import yaml
+
+        conf = yaml.safe_load(path.read_text())
+    else:
+        conf = json.loads(path.read_text())
+    return StarConfig.from_mapping(conf, base_dir=str(path.parent))
+
+
 def main(argv: list[str] | None = None) -> int:
     table = job_table()
     parser = argparse.ArgumentParser(prog="python -m hourstar", description="Run an hourstar job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("root", nargs="?", help="landing root folder")
     parser.add_argument("--hour", help="hour key YYYYMMDDHH, for jobs that take one")
+    parser.add_argument("--database", help="write the job's tables to this database, replacing them")
+    parser.add_argument("--config", help="YAML or JSON file describing the star, for jobs that take a configuration")
     parser.add_argument("--out", help="write the result as Parquet here, replacing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -54,15 +71,20 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job or missing root: {args.job}")
     fn = table[args.job]
     kwargs = {}
+    for option, parameter in (("hour", "hour"), ("database", "space"), ("config", "config")):
+        if getattr(args, option) and parameter not in inspect.signature(fn).parameters:
+            parser.error(f"{args.job} takes no {option}")
     if args.hour:
-        if "hour" not in inspect.signature(fn).parameters:
-            parser.error(f"{args.job} takes no hour")
         kwargs["hour"] = args.hour
+    if args.config:
+        kwargs["config"] = read_config(args.config)
     spark = (
         SparkSession.builder.appName(f"hourstar-{args.job}")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+    if args.database:
+        kwargs["space"] = jobs.named_space(spark, args.database)
     result = fn(spark, args.root, **kwargs)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

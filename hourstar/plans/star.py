@@ -11,6 +11,7 @@ from hourstar.functions.calendar import day_type, key_date
 from hourstar.operators.star import flatten
 from hourstar.operators.summaries import DEFAULT_METRICS, counts, totals
 from hourstar.plans.common import StarLoads, default_hour, landing, wide_all_hours, wide_at
+from hourstar.plans.jobs import Space, open_space
 from hourstar.session import bounded_broadcast, new_space
 from hourstar.sources.landing import DIMENSIONS, FACT, HOUR
 from hourstar.sources.warehouse import load_partitions, replace_table
@@ -22,17 +23,19 @@ DIM_3_KEYS = ("dim_3.code1",)
 STRUCTS = ["dim_1", "dim_2", "dim_3"]
 
 
-def _written(spark: SparkSession, df: DataFrame, label: str, name: str) -> DataFrame:
-    database, _ = new_space(spark, label)
-    table = f"{database}.{name}"
+def _written(spark: SparkSession, df: DataFrame, name: str, space: Space | None) -> DataFrame:
+    """``df`` as table ``name`` of ``space``, replacing it; without a space, of a new one."""
+    table = (space or open_space(spark, name)).table(name)
     replace_table(df, table)
     return spark.table(table)
 
 
-def build_wide_table(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
-    """Wide table of hour H (default: latest complete hour), written as a table."""
+def build_wide_table(
+    spark: SparkSession, root: str, hour: str | None = None, space: Space | None = None
+) -> DataFrame:
+    """Wide table of hour H (default: latest complete hour), replacing ``wide_table`` of ``space``."""
     hour = hour or default_hour(spark, root)
-    return _written(spark, wide_at(spark, root, hour), "wide", "wide_table")
+    return _written(spark, wide_at(spark, root, hour), "wide_table", space)
 
 
 def wide_table_flat_export(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
@@ -41,33 +44,41 @@ def wide_table_flat_export(spark: SparkSession, root: str, hour: str | None = No
     return flatten(wide_at(spark, root, hour), STRUCTS)
 
 
-def wide_table_all_hours(spark: SparkSession, root: str) -> DataFrame:
-    """Hour-partitioned wide table of every fact hour, written in one job."""
-    database, _ = new_space(spark, "wide_hours")
-    table = f"{database}.wide_table"
+def wide_table_all_hours(spark: SparkSession, root: str, space: Space | None = None) -> DataFrame:
+    """Hour-partitioned wide table of every fact hour, written in one job.
+
+    In a given ``space`` it replaces those hours of ``wide_table_hours``.
+    """
+    table = (space or open_space(spark, "wide_hours")).table("wide_table_hours")
     load_partitions(spark, wide_all_hours(spark, root), table, rebalance=True)
     stored = spark.table(table)
     return stored.select(HOUR, *[c for c in stored.columns if c != HOUR])
 
 
-def _hour_summary(spark, root, hour, keys, label):
+def _hour_summary(spark, root, hour, keys, name, space):
     hour = hour or default_hour(spark, root)
-    return _written(spark, totals(wide_at(spark, root, hour), keys), label, label)
+    return _written(spark, totals(wide_at(spark, root, hour), keys), name, space)
 
 
-def semantic_code_1_totals(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
+def semantic_code_1_totals(
+    spark: SparkSession, root: str, hour: str | None = None, space: Space | None = None
+) -> DataFrame:
     """Five fact metric sums per fact ``code1`` over the wide table of hour H."""
-    return _hour_summary(spark, root, hour, CODE_1_KEYS, "semantic_code_1_totals")
+    return _hour_summary(spark, root, hour, CODE_1_KEYS, "semantic_code_1_totals", space)
 
 
-def semantic_dim_1_code_1_2_totals(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
+def semantic_dim_1_code_1_2_totals(
+    spark: SparkSession, root: str, hour: str | None = None, space: Space | None = None
+) -> DataFrame:
     """Five fact metric sums per ``dim_1`` code pair over the wide table of hour H."""
-    return _hour_summary(spark, root, hour, DIM_1_KEYS, "semantic_dim_1_code_1_totals")
+    return _hour_summary(spark, root, hour, DIM_1_KEYS, "semantic_dim_1_code_1_totals", space)
 
 
-def semantic_dim_2_code_1_totals(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
+def semantic_dim_2_code_1_totals(
+    spark: SparkSession, root: str, hour: str | None = None, space: Space | None = None
+) -> DataFrame:
     """Five fact metric sums per ``dim_2.code1`` over the wide table of hour H."""
-    return _hour_summary(spark, root, hour, DIM_2_KEYS, "semantic_dim_2_code_1_2_totals")
+    return _hour_summary(spark, root, hour, DIM_2_KEYS, "semantic_dim_2_code_1_2_totals", space)
 
 
 def count_by_code_hour(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
@@ -76,7 +87,7 @@ def count_by_code_hour(spark: SparkSession, root: str, hour: str | None = None)
     return counts(wide_at(spark, root, hour), CODE_1_KEYS)
 
 
-def task_flow_star_counts(spark: SparkSession, root: str) -> DataFrame:
+def task_flow_star_counts(spark: SparkSession, root: str, space: Space | None = None) -> DataFrame:
     """Whole fact joined to whole ``dimension_1`` and ``dimension_2`` (no hour match),
     rows counted per fact ``code1``; the count table is written.
 
@@ -99,7 +110,7 @@ def task_flow_star_counts(spark: SparkSession, root: str) -> DataFrame:
         fact = fact.join(per_id, F.col(f"id_{k}") == F.col(f"__id{k}"), "inner")
         weight = weight * F.col(f"__n{k}")
     counted = fact.groupBy("code1").agg(F.sum(weight).alias("row_count"))
-    return _written(spark, counted, "task_flow", "code_counts")
+    return _written(spark, counted, "code_counts", space)
 
 
 def totals_history_by_hour(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from hourstar.operators.star import star_dimensions, star_join
 from hourstar.operators.summaries import counts, totals
 from hourstar.plans import star
 from hourstar.plans.common import wide_all_hours
+from hourstar.plans.jobs import open_space
 
 H0, H1 = "2022052200", "2022052201"
 T0 = dt.datetime(2022, 5, 22, 2, tzinfo=dt.timezone.utc)
@@ -48,6 +49,14 @@ def test_hour_join_drops_and_multiplies(spark, golden):
     assert star.wide_table_flat_export(spark, golden, H1).count() == 0
 
 
+def test_a_second_run_replaces_the_table_of_its_space(spark, golden):
+    space = open_space(spark, "test_replace")
+    assert star.build_wide_table(spark, golden, H0, space).count() == 5
+    star.build_wide_table(spark, golden, H1, space)
+    assert spark.table(space.table("wide_table")).count() == 0
+    assert len(spark.catalog.listTables(space.database)) == 1
+
+
 def test_summaries_of_the_golden_hour(spark, golden):
     a1 = {r.code1: r.total_metric_1 for r in star.semantic_code_1_totals(spark, golden, H0).collect()}
     assert a1 == {"a": 30.0, "b": None, None: 120.0}
