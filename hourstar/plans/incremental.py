@@ -16,8 +16,8 @@ from pyspark.sql.window import Window
 
 from hourstar.functions.calendar import utc_date
 from hourstar.operators.dimensions import code_pairs_per_hour
-from hourstar.operators.star import star_dimensions, star_join
-from hourstar.plans.common import StarLoads, landing
+from hourstar.operators.star import hot_values, star_dimensions, star_join
+from hourstar.plans.common import FACT_KEYS, StarLoads, landing
 from hourstar.plans.jobs import Space, open_space
 from hourstar.sources.landing import DIMENSIONS, FACT, HOUR, LOADED_AT, current_loads
 from hourstar.sources.warehouse import load_partitions, replace_table
@@ -36,7 +36,7 @@ def wide_for_hours(star: StarLoads, hours: list[str], loads: DataFrame) -> DataF
     """The wide table of ``hours`` from the current ones among ``loads``, rows of the load index."""
     fact = star.current(FACT, among=loads, hours=hours).drop(LOADED_AT)
     dims = [star.current(d, among=loads, hours=hours) for d in DIMENSIONS]
-    wide = star_join(fact, star_dimensions(dims), same_hour=True)
+    wide = star_join(fact, star_dimensions(dims), same_hour=True, hot=hot_values(fact, FACT_KEYS))
     return wide.select(*[c for c in wide.columns if c != HOUR], HOUR)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourstar.operators.runs import unfinished_pairs
-from hourstar.operators.star import star_dimensions, star_join
+from hourstar.operators.star import hot_values, star_dimensions, star_join
 from hourstar.operators.summaries import totals
 from hourstar.plans.common import StarLoads, current, current_at, default_hour, landing
 from hourstar.plans.config import DEFAULT_CONFIG, StarConfig
@@ -103,7 +103,9 @@ def _wide_from_warehouse(spark: SparkSession, space: Space, config: StarConfig,
     def part(name):
         return spark.table(space.table(name)).where(F.col(HOUR) == hour).drop(HOUR)
 
-    return star_join(part(config.fact.name), star_dimensions([part(d.name) for d in config.dimensions]))
+    fact = part(config.fact.name)
+    dims = star_dimensions([part(d.name) for d in config.dimensions])
+    return star_join(fact, dims, hot=hot_values(fact, [d.fact_key for d in dims]))
 
 
 def _counts(spark: SparkSession, names_and_frames) -> DataFrame:
