@@ -18,13 +18,20 @@ from hourstar.sources.landing import HOUR, data_columns
 
 
 def repeated_ids(current: DataFrame, id_col: str = "id") -> DataFrame:
-    """Ids with two or more rows in one hour: their row count and distinct versions."""
+    """Ids with two or more rows in one hour: their row count and distinct versions.
+
+    Rows are counted per hour and id first; only those of repeated ids are compared whole.
+    """
     cols = data_columns(current)
-    versions = current.groupBy(HOUR, *cols).agg(F.count(F.lit(1)).alias("n"))
+    repeated = (
+        current.groupBy(F.col(HOUR).alias("__hour"), F.col(id_col).alias("__id"))
+        .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    )
+    same = (F.col(HOUR) == F.col("__hour")) & F.col(id_col).eqNullSafe(F.col("__id"))
+    versions = current.join(repeated, same, "left_semi").groupBy(HOUR, *cols).agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy(HOUR, id_col)
         .agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("versions"))
-        .where(F.col("row_count") >= 2)
         .withColumn("conflicting", F.col("versions") > 1)
     )
 
@@ -32,11 +39,12 @@ def repeated_ids(current: DataFrame, id_col: str = "id") -> DataFrame:
 def latest_rows(current: DataFrame, id_col: str = "id") -> DataFrame:
     """Each id's distinct rows from the last hour it appears in, with ``last_hour``.
 
-    The window and the de-duplication share the shuffle by ``id``.
+    The last hour of each id is found from the ids and hours alone; no row is sorted for it.
     """
     cols = data_columns(current)
-    last = current.withColumn("last_hour", F.max(HOUR).over(Window.partitionBy(id_col)))
-    return last.where(F.col(HOUR) == F.col("last_hour")).select(*cols, "last_hour").distinct()
+    last = current.groupBy(F.col(id_col).alias("__id")).agg(F.max(HOUR).alias("last_hour"))
+    same = F.col(id_col).eqNullSafe(F.col("__id")) & (F.col(HOUR) == F.col("last_hour"))
+    return current.join(last, same).select(*cols, "last_hour").distinct()
 
 
 def code_pairs_per_hour(current: DataFrame, codes: Sequence[str], id_col: str = "id") -> DataFrame:
