@@ -79,7 +79,10 @@ def reload_differences(landing: DataFrame, id_col: str = "id") -> DataFrame:
         F.sum(F.when(F.col("rank") == 2, F.col("row_count"))).alias("old_rows"),
         F.sum(F.when(F.col("rank") == 1, F.col("row_count"))).alias("new_rows"),
     ).where(F.col("old_loaded_at").isNotNull())
-    sides = ranked.select(HOUR, LOADED_AT, (F.col("rank") == 1).alias("is_new"))
+    # Hours loaded once have no pair, so their rows are left out before any shuffle.
+    sides = pairs.select(HOUR, F.col("old_loaded_at").alias(LOADED_AT), F.lit(False).alias("is_new")).unionByName(
+        pairs.select(HOUR, F.col("new_loaded_at").alias(LOADED_AT), F.lit(True).alias("is_new"))
+    )
     rows = landing.join(bounded_broadcast(sides), [HOUR, LOADED_AT], "inner")
     cols = data_columns(landing)
     distinct_rows = rows.groupBy(HOUR, *cols).agg(

@@ -148,14 +148,16 @@ def day_type_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def code_totals_hour_change(spark: SparkSession, root: str) -> DataFrame:
+def code_totals_hour_change(spark: SparkSession, root: str, space: Space | None = None) -> DataFrame:
     """Hour-over-hour change of each code's ``total_metric_1``.
 
     The previous hour of H is the preceding hour present in the wide table.  The
+    history is written once, as ``code_totals_by_hour``, and read back.  The
     hour list is small, so the previous-hour map is built from it and joined to
     the history, rather than windowing the history per code.
     """
     history = totals(wide_all_hours(spark, root), [HOUR, "code1"], metrics=["metric_1"])
+    history = _written(spark, history, "code_totals_by_hour", space)
     hours = history.select(HOUR).distinct()
     order = Window.orderBy(HOUR)
     prev = hours.select(HOUR, F.lag(HOUR).over(order).alias("prev_hour"))
