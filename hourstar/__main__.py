@@ -13,14 +13,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import json
 import sys
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from hourstar.plans import audit, dimensions, incremental, jobs, orders, profiles, runs, star
-from hourstar.plans.config import StarConfig
+from hourstar.plans.config import read_config
 
 MODULES = (audit, dimensions, incremental, jobs, orders, profiles, runs, star)
 
@@ -38,18 +36,6 @@ def job_table() -> dict:
     return found
 
 
-def read_config(file: str) -> StarConfig:
-    """The star configuration in a JSON file or, where PyYAML is installed, a YAML file."""
-    path = Path(file)
-    if path.suffix in (".yaml", ".yml"):
-        import yaml
-
-        conf = yaml.safe_load(path.read_text())
-    else:
-        conf = json.loads(path.read_text())
-    return StarConfig.from_mapping(conf, base_dir=str(path.parent))
-
-
 def main(argv: list[str] | None = None) -> int:
     table = job_table()
     parser = argparse.ArgumentParser(prog="python -m hourstar", description="Run an hourstar job.")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hourstar.session import MAX_BROADCAST_ROWS, bounded_broadcast, small_frame
+from hourstar.session import bounded_broadcast, stored
 from hourstar.sources.landing import HOUR, LOADED_AT, data_columns, load_keys
 
 
@@ -30,31 +30,27 @@ def load_inventory(landing: DataFrame) -> DataFrame:
     )
 
 
-def exact_duplicates(landing: DataFrame, max_candidates: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def exact_duplicates(landing: DataFrame) -> DataFrame:
     """Loads holding rows that occur more than once, compared over every column.
 
     NULL equals NULL and NaN equals NaN, as in grouping.  Rows are first counted
-    per load and 64-bit row hash, a shuffle of three narrow columns.  When the
-    repeated hashes are few enough to broadcast, only the rows carrying them are
-    compared whole (so a hash collision can never count as a copy); otherwise
-    all rows are grouped whole in one shuffle.
+    per load and 64-bit row hash, a shuffle of three narrow columns.  Only the
+    rows carrying a repeated hash are compared whole, so a hash collision can
+    never count as a copy.
     """
     cols = landing.columns
     # Adding 0.0 turns -0.0 into 0.0, which grouping already treats as equal.
     floats = {f.name for f in landing.schema.fields if f.dataType.typeName() in ("double", "float")}
     hash_cols = [F.col(c) + F.lit(0.0) if c in floats else F.col(c) for c in cols]
     hashed = landing.select(HOUR, LOADED_AT, F.xxhash64(*hash_cols).alias("__hash"))
-    repeated = small_frame(
+    repeated = stored(
         hashed.groupBy(HOUR, LOADED_AT, "__hash").agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1).select(HOUR, LOADED_AT, "__hash"),
-        max_candidates,
+        "repeated-rows",
     )
-    if repeated is not None:
-        candidates = landing.withColumn("__hash", F.xxhash64(*hash_cols)).join(
-            F.broadcast(repeated), [HOUR, LOADED_AT, "__hash"], "left_semi"
-        ).drop("__hash")
-    else:
-        candidates = landing
+    candidates = landing.withColumn("__hash", F.xxhash64(*hash_cols)).join(
+        repeated, [HOUR, LOADED_AT, "__hash"], "left_semi"
+    ).drop("__hash")
     copies = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     return copies.groupBy(HOUR, LOADED_AT).agg(
         F.count(F.lit(1)).alias("duplicated_rows"),

@@ -8,11 +8,14 @@ hour-level lists are small key tables joined with a size-checked broadcast.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hourstar.functions.calendar import key_date
+from hourstar.functions.text import strip
 from hourstar.session import bounded_broadcast
 from hourstar.sources.landing import HOUR, data_columns
 
@@ -131,6 +134,43 @@ def hourly_changes(current: DataFrame, codes: Sequence[str], id_col: str = "id")
     )
 
 
+def code_churn(current: DataFrame, codes: Sequence[str], id_col: str = "id") -> DataFrame:
+    """Per UTC day and id whose codes changed: how often, the codes before the first change and after the last.
+
+    Codes are compared without outer white space, each hour with the id's hour
+    before it, even days earlier.  An hour in which the id has a NULL code, or
+    rows that differ in codes, is skipped.  Rows are shuffled once, by id.
+    """
+    trimmed = [strip(F.col(c)).alias(c) for c in codes]
+    unknown = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in codes])
+    hours = (
+        current.select(id_col, HOUR, F.struct(*trimmed).alias("codes"), unknown.alias("unknown")).repartition(id_col)
+        .groupBy(id_col, HOUR).agg(F.min("codes").alias("codes"), F.max("codes").alias("other"), F.max("unknown").alias("unknown"))
+        .where(~F.col("unknown") & (F.col("codes") == F.col("other")))
+    )
+    changed = hours.withColumn("before", F.lag("codes").over(Window.partitionBy(id_col).orderBy(HOUR))).where("before != codes")
+    return changed.groupBy(key_date(F.col(HOUR)).alias("calendar_day"), id_col).agg(
+        F.count(F.lit(1)).alias("changes"), F.min_by("before", HOUR).alias("before"), F.max_by("codes", HOUR).alias("after")
+    )
+
+
+def carried_snapshots(current: DataFrame, wanted: DataFrame, id_col: str = "id") -> DataFrame:
+    """For each wanted hour and id, the id's rows from its latest hour not after it.
+
+    ``wanted`` holds ``partition_time`` and ``id_col``.  Rows come back under the
+    wanted hour, with the hour they are from as ``source_hour``.  The source hour
+    is found from hours and ids alone, so a snapshot row moves only to its wanted hours.
+    """
+    present = current.select(id_col, HOUR, F.col(HOUR).alias("seen"), F.lit(False).alias("asked"))
+    asked = wanted.select(id_col, HOUR, F.lit(None).cast("string").alias("seen"), F.lit(True).alias("asked"))
+    hours = present.unionByName(asked).groupBy(id_col, HOUR).agg(F.max("seen").alias("seen"), F.max("asked").alias("asked"))
+    so_far = Window.partitionBy(id_col).orderBy(HOUR).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = hours.withColumn("source_hour", F.max("seen").over(so_far)).where(F.col("asked") & F.col("source_hour").isNotNull())
+    found = found.select(F.col(id_col).alias("__id"), F.col(HOUR).alias("__hour"), "source_hour")
+    rows = current.join(found, (F.col(id_col) == F.col("__id")) & (F.col(HOUR) == F.col("source_hour")))
+    return rows.select(F.col("__hour").alias(HOUR), *data_columns(current), "source_hour")
+
+
 def snapshot_gaps(current: DataFrame, id_col: str = "id") -> DataFrame:
     """Ids missing from some of the table's hours between their first and last hour."""
     seq = bounded_broadcast(hour_sequence(current).select(HOUR, "position"))

@@ -45,7 +45,7 @@ def star_join(
     fact: DataFrame,
     dims: list[Dimension],
     same_hour: bool = False,
-    hot: dict[str, list] | None = None,
+    hot_share: float | None = 0.05,
     salts: int = 16,
 ) -> DataFrame:
     """Inner-join ``fact`` to each dimension in order, nesting each dimension row.
@@ -53,89 +53,74 @@ def star_join(
     With ``same_hour`` both sides carry ``partition_time`` and rows join only
     within the same hour; the fact's ``partition_time`` is kept.
 
-    ``hot`` maps a fact key column to values known to hold a large share of the
-    fact rows (see :func:`hot_values`).  Fact rows with such a value are spread
+    Keys that hold at least ``hot_share`` of the fact rows (of their hour, with
+    ``same_hour``) are found first; None skips this.  Fact rows with such a key are spread
     over ``salts`` join keys by a hash of the row, and the matching dimension
     rows are copied once per salt, so no single task receives a hot key's rows.
     Other keys join unchanged.  The result is the same with or without salting.
     """
     out = fact
+    hot = hot_keys(fact, [d.fact_key for d in dims], hot_share, same_hour) if hot_share else {}
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    one, every = F.lit(0).cast("bigint"), F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))
     for n, dim in enumerate(dims):
-        key, hour, salt = f"__k{n}", f"__h{n}", f"__s{n}"
+        key, hour, salt, copy = f"__k{n}", f"__h{n}", f"__s{n}", f"__s{n}d"
         cols = [F.col(dim.dim_key).alias(key), nest(dim.df, dim.alias)]
         cond = [F.col(dim.fact_key) == F.col(key)]
         if same_hour:
             cols.append(F.col(HOUR).alias(hour))
             cond.append(F.col(HOUR) == F.col(hour))
         side = dim.df.select(*cols)
-        hot_values_k = list((hot or {}).get(dim.fact_key, []))
-        if hot_values_k and salts > 1:
-            is_hot = F.col(dim.fact_key).isin(hot_values_k)
-            out = out.withColumn(salt, F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-            side = side.withColumn(
-                salt,
-                F.explode(
-                    F.when(F.col(key).isin(hot_values_k), F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
-                    .otherwise(F.array(F.lit(0).cast("bigint")))
-                ),
-            ).withColumnRenamed(salt, salt + "d")
-            cond.append(F.col(salt) == F.col(salt + "d"))
-            out = out.join(side, cond, "inner").drop(key, hour, salt, salt + "d")
-        else:
-            out = out.join(side, cond, "inner").drop(key, hour)
+        if dim.fact_key in hot:
+            keys = hot[dim.fact_key]
+            out = _marked(out, dim.fact_key, HOUR if same_hour else None, keys, salt, F.pmod(row_hash, F.lit(salts)), one)
+            side = _marked(side, key, hour if same_hour else None, keys, copy, every, F.array(one))
+            side = side.withColumn(copy, F.explode(copy))
+            cond.append(F.col(salt) == F.col(copy))
+        out = out.join(side, cond, "inner").drop(key, hour, salt, copy)
     return out
 
 
-def hot_values(
-    df: DataFrame,
-    columns: list[str],
-    min_share: float = 0.05,
-    min_rows: int = 200_000,
-    sample_rows: int = 2_000_000,
-    seed: int = 17,
-) -> dict[str, list]:
-    """Values of each column that hold at least ``min_share`` of the rows.
-
-    Counted on a seeded sample of about ``sample_rows`` rows, so the counting
-    does not grow with the table; the sample only chooses which keys to salt and
-    never changes a result.  Inputs under ``min_rows`` rows have no hot values
-    (no task can be overloaded by them).  At most ``1 / min_share`` values per
-    column are returned.
+def _marked(df: DataFrame, key: str, hour: str | None, hot: DataFrame, name: str, if_hot: Column, otherwise: Column) -> DataFrame:
+    """``df`` with column ``name``: ``if_hot`` where ``key`` is hot (in its hour), else ``otherwise``."""
+    same = F.col(key) == F.col("__hot_key")
+    if hour:
+        same = same & (F.col(hour) == F.col("__hot_hour"))
+    # A few keys per hour at most, see hot_keys.
+    marked = df.join(F.broadcast(hot), same, "left")
+    return marked.withColumn(name, F.when(F.col("__hot_key").isNotNull(), if_hot).otherwise(otherwise)).drop("__hot_key", "__hot_hour")
+
+
+def hot_keys(fact: DataFrame, columns: list[str], min_share: float, by_hour: bool) -> dict[str, DataFrame]:
+    """Per key column, the keys that hold at least ``min_share`` of the fact rows, or of those of their hour.
+
+    All rows of all hours
+    are counted, in one pass that aggregates before its shuffle, so a key that is
+    hot only in a quiet hour is found too.  An hour has at most ``1 / min_share``
+    such keys per column.  Columns without hot keys are left out.
     """
-    total = df.count()
-    if total < min_rows:
-        return {c: [] for c in columns}
-    fraction = min(1.0, sample_rows / total)
-    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1.0 else df
-    pairs = sample.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])
-        ).alias("p")
-    ).select("p.*").where(F.col("v").isNotNull())
-    threshold = max(1.0, min_share * fraction * total)
-    limit = int(1 / min_share) * len(columns)
+    types = {f.name: f.dataType for f in fact.schema.fields}
+    hour = F.col(HOUR) if by_hour else F.lit("")
+    # Adding 0.0 turns -0.0 into 0.0, which joins treat as equal.
+    plain = {c: F.col(c) + F.lit(0.0) if types[c].typeName() in ("double", "float") else F.col(c) for c in columns}
+    keys = F.array(*[F.struct(F.lit(c).alias("name"), plain[c].cast("string").alias("value")) for c in columns])
+    counted = (
+        fact.select(hour.alias("hour"), F.explode(keys).alias("key"))
+        .groupBy("hour", "key.name", "key.value").agg(F.count(F.lit(1)).alias("n"))
+    )
+    sizes = fact.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("size"))
     found = (
-        pairs.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= threshold)
-        .orderBy(F.col("n").desc())
-        .limit(limit)
-        .collect()
+        counted.join(F.broadcast(sizes), "hour")  # one row per hour
+        .where(F.col("value").isNotNull() & (F.col("n") >= F.col("size") * min_share))
+        .select("name", "hour", "value").collect()
     )
-    types = {f.name: f.dataType for f in df.schema.fields}
-    out: dict[str, list] = {c: [] for c in columns}
-    for r in found:
-        out[r["c"]].append(_typed(r["v"], types[r["c"]]))
-    return out
-
-
-def _typed(text: str, data_type):
-    name = data_type.typeName()
-    if name in ("long", "integer", "short", "byte"):
-        return int(text)
-    if name in ("double", "float"):
-        return float(text)
-    return text
+    hot = {}
+    for c in columns:
+        rows = [(r["hour"], r["value"]) for r in found if r["name"] == c]
+        if rows:
+            frame = fact.sparkSession.createDataFrame(rows, "__hot_hour string, __hot_key string")
+            hot[c] = frame.withColumn("__hot_key", F.col("__hot_key").cast(types[c]))
+    return hot
 
 
 def flatten(df: DataFrame, structs: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourstar.operators.star import hot_values, star_dimensions, star_join
+from hourstar.operators.star import star_dimensions, star_join
 from hourstar.session import small_frame
 from hourstar.sources.landing import (
     DIMENSIONS,
@@ -103,45 +103,25 @@ def default_hour(spark: SparkSession, root: str) -> str:
     return latest["h"]
 
 
-FACT_KEYS = ["id_1", "id_2", "id_3"]
-
-
-def hot_fact_keys(
-    spark: SparkSession, root: str, hour: str | None = None, loads: StarLoads | None = None
-) -> dict[str, list]:
-    """Fact key values holding a large share of the rows, to salt in joins.
-
-    A key that is hot overall is hot in every hour, so they are looked for in
-    one hour only: ``hour`` when given, else the hour with the most fact rows
-    (read from the load index, without a scan).  The hour filter prunes the
-    scan to that hour's data.
-    """
-    if hour is None:
-        loads = loads or StarLoads(spark, root, (FACT,))
-        busiest = (
-            loads.loads.where(F.col("table_name") == FACT)
-            .groupBy(HOUR).agg(F.sum("row_count").alias("n"))
-            .orderBy(F.col("n").desc()).first()
-        )
-        if busiest is None:
-            return {k: [] for k in FACT_KEYS}
-        hour = busiest[HOUR]
-    rows = landing(spark, root, FACT).where(F.col(HOUR) == F.lit(hour)).select(*FACT_KEYS)
-    return hot_values(rows, FACT_KEYS)
-
-
 def wide_at(spark: SparkSession, root: str, hour: str) -> DataFrame:
     """The wide table of one hour: current fact rows joined to same-hour dimensions."""
     fact = current_at(spark, root, FACT, hour)
     fact = fact.select(*data_columns(fact))
     dims = [current_at(spark, root, d, hour) for d in DIMENSIONS]
-    return star_join(fact, star_dimensions(dims), hot=hot_fact_keys(spark, root, hour))
+    return star_join(fact, star_dimensions(dims))
+
+
+def wide_for_hours(star: StarLoads, hours: list[str] | None = None, among: DataFrame | None = None) -> DataFrame:
+    """The wide table of ``hours`` (default: all), with ``partition_time`` first.
+
+    Joins the current loads of each hour, or the latest ``among`` these rows of the load index.
+    """
+    fact = star.current(FACT, among=among, hours=hours).drop(LOADED_AT)
+    dims = [star.current(d, among=among, hours=hours) for d in DIMENSIONS]
+    wide = star_join(fact, star_dimensions(dims), same_hour=True)
+    return wide.select(HOUR, *[c for c in wide.columns if c != HOUR])
 
 
 def wide_all_hours(spark: SparkSession, root: str, loads: StarLoads | None = None) -> DataFrame:
     """The wide table of every fact hour, with ``partition_time`` first."""
-    loads = loads or StarLoads(spark, root)
-    fact = loads.current(FACT).drop(LOADED_AT)
-    dims = [loads.current(d) for d in DIMENSIONS]
-    wide = star_join(fact, star_dimensions(dims), same_hour=True, hot=hot_fact_keys(spark, root, loads=loads))
-    return wide.select(HOUR, *[c for c in wide.columns if c != HOUR])
+    return wide_for_hours(loads or StarLoads(spark, root))

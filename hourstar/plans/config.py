@@ -9,6 +9,7 @@ before any table is written.
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -124,6 +125,18 @@ class StarConfig:
         return self
 
 
+def read_config(file: str | Path) -> StarConfig:
+    """The star configuration in a JSON file or, where PyYAML is installed, a YAML file."""
+    path = Path(file)
+    if path.suffix in (".yaml", ".yml"):
+        import yaml
+
+        conf = yaml.safe_load(path.read_text())
+    else:
+        conf = json.loads(path.read_text())
+    return StarConfig.from_mapping(conf, base_dir=str(path.parent))
+
+
 DEFAULT_CONFIG = StarConfig(
     tables=(
         TableSpec("fact_table", n_row=50, n_id=3, n_code=3, n_metric=5),

@@ -48,3 +48,17 @@ def dimension_hourly_changes(spark: SparkSession, root: str) -> DataFrame:
 def dimension_snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Dimension ids missing from snapshots between their first and last appearance."""
     return _per_dimension(spark, root, dims.snapshot_gaps)
+
+
+def dimension_code_churn_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per dimension and UTC day, the ids whose codes changed, with old and new codes."""
+    def churn(cur: DataFrame) -> DataFrame:
+        codes = _codes(cur)
+        found = dims.code_churn(cur, codes)
+        sides = [
+            (F.col(f"{side}.{c}") if c in codes else F.lit(None).cast("string")).alias(f"{c}_{side}")
+            for side in ("before", "after") for c in DIM_1_CODES
+        ]
+        return found.select("calendar_day", "id", "changes", *sides)
+
+    return _per_dimension(spark, root, churn)

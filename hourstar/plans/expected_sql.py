@@ -472,3 +472,73 @@ STREAM_LANDING_TO_WAREHOUSE_SQL = BACKFILL_HOURS_SQL
 STREAM_HOURLY_FACT_TOTALS_SQL = "WITH " + _CURRENT + f"""
 SELECT partition_time, code1, count(*) AS row_count, {_SUMS} FROM cur_fact GROUP BY 1, 2
 """
+
+STREAM_WIDE_TABLE_HOURS_SQL = WIDE_TABLE_ALL_HOURS_SQL
+
+DIMENSION_TOTALS_CUBE_SQL = "WITH " + _WIDE_ALL + f"""
+SELECT CAST(strptime(partition_time[1:8], '%Y%m%d') AS DATE) AS calendar_day,
+  grouping(dim_1.code1) = 0 AS by_dim_1, grouping(dim_2.code1) = 0 AS by_dim_2, grouping(dim_3.code1) = 0 AS by_dim_3,
+  dim_1.code1 AS dim_1_code1, dim_2.code1 AS dim_2_code1, dim_3.code1 AS dim_3_code1, count(*) AS wide_rows, {_SUMS}
+FROM wide_all GROUP BY calendar_day, CUBE (dim_1.code1, dim_2.code1, dim_3.code1)
+"""
+
+_CHURN = r"""
+SELECT 'dimension_{k}' AS table_name, CAST(strptime(partition_time[1:8], '%Y%m%d') AS DATE) AS calendar_day, id,
+  count(*) AS changes, arg_min(b1, partition_time) AS code1_before, arg_min(b2, partition_time) AS code2_before,
+  arg_max(c1, partition_time) AS code1_after, arg_max(c2, partition_time) AS code2_after
+FROM (
+  SELECT *, lag(c1) OVER w AS b1, lag(c2) OVER w AS b2 FROM (
+    SELECT id, partition_time, min(c1) AS c1, min(c2) AS c2 FROM (
+      SELECT id, partition_time, regexp_replace(code1, '^\s+|\s+$', '', 'g') AS c1,
+        regexp_replace({code2}, '^\s+|\s+$', '', 'g') AS c2 FROM cur_d{k})
+    GROUP BY id, partition_time
+    HAVING count(*) = count(c1) AND count(*) = count(c2) AND min(c1) = max(c1) AND min(c2) = max(c2))
+  WINDOW w AS (PARTITION BY id ORDER BY partition_time))
+WHERE b1 <> c1 OR b2 <> c2 GROUP BY ALL
+"""
+DIMENSION_CODE_CHURN_BY_DAY_SQL = "WITH " + _CURRENT + " UNION ALL ".join([
+    _CHURN.format(k=1, code2="code2"),
+    *[f"SELECT * REPLACE (CAST(NULL AS VARCHAR) AS code2_before, CAST(NULL AS VARCHAR) AS code2_after) "
+      f"FROM ({_CHURN.format(k=k, code2="''")})" for k in (2, 3)],
+])
+
+
+def _joined(order: str) -> str:
+    """Wide rows of every hour from each table's load with the ``order`` (min or max) load time."""
+    loads = [f"(SELECT * FROM {t} QUALIFY loaded_at = {order}(loaded_at) OVER (PARTITION BY partition_time))"
+             for t in ("fact_table", "dimension_1", "dimension_2", "dimension_3")]
+    joins = " ".join(f"JOIN {loads[k]} d{k} ON f.id_{k} = d{k}.id AND f.partition_time = d{k}.partition_time" for k in (1, 2, 3))
+    return f"SELECT f.* FROM {loads[0]} f {joins}"
+
+
+SUMMARY_RESTATEMENTS_SQL = "WITH both_versions AS (" + " UNION ALL ".join(
+    f"SELECT '{v}' AS version, * FROM ({_joined(order)})" for v, order in (("first", "min"), ("current", "max"))
+) + """), reloaded AS (""" + " UNION ".join(
+    f"SELECT partition_time FROM {t} GROUP BY 1 HAVING count(DISTINCT loaded_at) > 1"
+    for t in ("fact_table", "dimension_1", "dimension_2", "dimension_3")
+) + ") SELECT partition_time, code1, " + ", ".join(
+    [f"count(*) FILTER (version = '{v}') AS {v}_rows" for v in ("first", "current")]
+    + [f"sum(metric_{i}) FILTER (version = '{v}') AS {v}_total_metric_{i}" for v in ("first", "current") for i in range(1, 6)]
+) + " FROM both_versions WHERE partition_time IN (FROM reloaded) GROUP BY 1, 2"
+
+_SOURCE_HOURS = ", ".join(
+    f"""h{k} AS (SELECT f.partition_time AS h, f.id_{k} AS id, max(d.partition_time) AS source_hour
+FROM (SELECT DISTINCT partition_time, id_{k} FROM cur_fact) f
+JOIN cur_d{k} d ON d.id = f.id_{k} AND d.partition_time <= f.partition_time GROUP BY 1, 2)"""
+    for k in (1, 2, 3)
+)
+WIDE_TABLE_CARRIED_FORWARD_SQL = f"WITH {_CURRENT}, {_SOURCE_HOURS}" + """
+SELECT f.partition_time, f.* EXCLUDE (partition_time),
+  {'id': d1.id, 'code1': d1.code1, 'code2': d1.code2, 'metric_1': d1.metric_1,
+   'metric_2': d1.metric_2, 'metric_3': d1.metric_3} AS dim_1,
+  {'id': d2.id, 'code1': d2.code1, 'metric_1': d2.metric_1, 'metric_2': d2.metric_2,
+   'metric_3': d2.metric_3, 'metric_4': d2.metric_4} AS dim_2,
+  {'id': d3.id, 'code1': d3.code1, 'metric_1': d3.metric_1, 'metric_2': d3.metric_2,
+   'metric_3': d3.metric_3, 'metric_4': d3.metric_4, 'metric_5': d3.metric_5} AS dim_3,
+  h1.source_hour AS dim_1_hour, h2.source_hour AS dim_2_hour, h3.source_hour AS dim_3_hour
+FROM cur_fact f
+""" + " ".join(
+    f"JOIN h{k} ON h{k}.h = f.partition_time AND h{k}.id = f.id_{k} "
+    f"JOIN cur_d{k} d{k} ON d{k}.id = f.id_{k} AND d{k}.partition_time = h{k}.source_hour"
+    for k in (1, 2, 3)
+)

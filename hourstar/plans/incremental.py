@@ -16,10 +16,9 @@ from pyspark.sql.window import Window
 
 from hourstar.functions.calendar import utc_date
 from hourstar.operators.dimensions import code_pairs_per_hour
-from hourstar.operators.star import hot_values, star_dimensions, star_join
-from hourstar.plans.common import FACT_KEYS, StarLoads, landing
+from hourstar.plans.common import StarLoads, landing, wide_for_hours
 from hourstar.plans.jobs import Space, open_space
-from hourstar.sources.landing import DIMENSIONS, FACT, HOUR, LOADED_AT, current_loads
+from hourstar.sources.landing import HOUR, LOADED_AT, current_loads
 from hourstar.sources.warehouse import load_partitions, replace_table
 
 LEDGER_SCHEMA = "table_name string, partition_time string, loaded_at timestamp, step bigint"
@@ -32,14 +31,6 @@ def _ledger(spark: SparkSession, space: Space) -> str:
     return name
 
 
-def wide_for_hours(star: StarLoads, hours: list[str], loads: DataFrame) -> DataFrame:
-    """The wide table of ``hours`` from the current ones among ``loads``, rows of the load index."""
-    fact = star.current(FACT, among=loads, hours=hours).drop(LOADED_AT)
-    dims = [star.current(d, among=loads, hours=hours) for d in DIMENSIONS]
-    wide = star_join(fact, star_dimensions(dims), same_hour=True, hot=hot_values(fact, FACT_KEYS))
-    return wide.select(*[c for c in wide.columns if c != HOUR], HOUR)
-
-
 def wide_table_incremental(
     spark: SparkSession, root: str, space: Space | None = None, max_steps: int | None = None
 ) -> DataFrame:
@@ -68,7 +59,7 @@ def wide_table_incremental(
         seen = loads.join(applied, key, "left").where(F.col("applied") | (F.col("arrival_day") == F.lit(day)))
         pending = seen.where(F.col("applied").isNull())
         hours = sorted(r[HOUR] for r in pending.select(HOUR).distinct().collect())
-        wide = wide_for_hours(star, hours, seen)
+        wide = wide_for_hours(star, hours, among=seen)
         load_partitions(spark, wide, target, rebalance=True, hours=hours)
         pending.select(*key, F.lit(step).cast("bigint").alias("step")).write.insertInto(ledger)
     stored = spark.table(target)

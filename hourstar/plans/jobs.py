@@ -8,20 +8,22 @@ so a job can be repeated or resumed after a stop and leaves the same state.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourstar.operators.runs import unfinished_pairs
-from hourstar.operators.star import hot_values, star_dimensions, star_join
+from hourstar.operators.star import star_dimensions, star_join
 from hourstar.operators.summaries import totals
 from hourstar.plans.common import StarLoads, current, current_at, default_hour, landing
-from hourstar.plans.config import DEFAULT_CONFIG, StarConfig
+from hourstar.plans.config import DEFAULT_CONFIG, StarConfig, read_config
 from hourstar.session import new_space, work_dir
-from hourstar.sources.landing import HOUR, LOADED_AT, STAR_TABLES, land, read_landing
+from hourstar.sources.landing import HOUR, LOADED_AT, STAR_TABLES, land, lies_by_hour, read_landing
 from hourstar.sources.synthetic import synthetic_table
 from hourstar.sources.warehouse import (
     SchemaChangeError,
@@ -104,8 +106,7 @@ def _wide_from_warehouse(spark: SparkSession, space: Space, config: StarConfig,
         return spark.table(space.table(name)).where(F.col(HOUR) == hour).drop(HOUR)
 
     fact = part(config.fact.name)
-    dims = star_dimensions([part(d.name) for d in config.dimensions])
-    return star_join(fact, dims, hot=hot_values(fact, [d.fact_key for d in dims]))
+    return star_join(fact, star_dimensions([part(d.name) for d in config.dimensions]))
 
 
 def _counts(spark: SparkSession, names_and_frames) -> DataFrame:
@@ -153,6 +154,38 @@ def refresh_star(
     return refresh_from_sources(spark, sources, space, hour, config)
 
 
+def configured_star_run(
+    spark: SparkSession, root: str, hours: list[str] | None = None, config: StarConfig | None = None, space: Space | None = None
+) -> DataFrame:
+    """Refresh a configured star for one hour after another, and report every table it names.
+
+    ``hours`` are by default the last two of the fact table.  ``config`` (default:
+    the file ``star.yaml`` beside this module) names the database, the tables and
+    the summaries.  Source tables keep every hour; the wide table and the
+    summaries are replaced each time.  Returns rows and the sum of ``metric_1``
+    per table, of source tables over the hours of this run.
+    """
+    config = config or read_config(Path(__file__).with_name("star.yaml"))
+    if space is None:
+        # An existing database keeps its folder; a new one never meets files of an earlier session.
+        name = config.dataset or "star"
+        space = named_space(spark, name, f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}")
+    if hours is None:
+        latest = landing(spark, root, config.fact.name).select(HOUR).distinct().orderBy(F.col(HOUR).desc()).limit(2)
+        hours = sorted(r[HOUR] for r in latest.collect())
+    for hour in hours:
+        sources = {t.name: current_at(spark, root, t.name, hour) for t in config.tables}
+        refresh_from_sources(spark, sources, space, hour, config)
+    tables = [(t.name, spark.table(space.table(t.name)).where(F.col(HOUR).isin(hours)), "metric_1") for t in config.tables]
+    tables.append((config.wide_table, spark.table(space.table(config.wide_table)), "metric_1"))
+    tables += [(s.name, spark.table(space.table(s.name)), "total_metric_1") for s in config.summaries]
+    return reduce(DataFrame.unionByName, [
+        rows.agg(F.count(F.lit(1)).alias("row_count"), F.sum(metric).alias("metric_1_sum"))
+        .select(F.lit(name).alias("table_name"), "row_count", "metric_1_sum")
+        for name, rows, metric in tables
+    ])
+
+
 def backfill_table(
     spark: SparkSession,
     root: str,
@@ -167,6 +200,8 @@ def backfill_table(
     The current rows of all hours replace their warehouse partitions with one
     dynamic partition overwrite; hours outside the range or without rows are
     untouched.  Re-running, or running again after a stop, gives the same state.
+    Rows are gathered by hour before the write, unless the landing table already
+    lies in one folder per hour, so an hour gets a few well-sized files.
     """
     rows = loads.current(table) if loads else current(spark, root, table)
     if first:
@@ -174,7 +209,8 @@ def backfill_table(
     if last:
         rows = rows.where(F.col(HOUR) <= last)
     target = space.table(table)
-    load_partitions(spark, rows.drop(LOADED_AT), target)
+    by_hour = lies_by_hour(landing(spark, root, table))
+    load_partitions(spark, rows.drop(LOADED_AT), target, rebalance=not by_hour)
     return target
 
 

@@ -14,27 +14,22 @@ from pyspark.sql import functions as F
 from hourstar.functions.calendar import hour_key
 from hourstar.functions.payloads import judged_payloads
 from hourstar.functions.text import format_total
-from hourstar.session import new_space, small_frame
+from hourstar.session import new_space, stored
 from hourstar.sources.landing import read_table
 from hourstar.sources.warehouse import replace_table
 
 
-def unique_messages(raw: DataFrame) -> DataFrame:
-    """One row per ``payload_id`` (rows sharing an id are copies).
+def repeated_ids(raw: DataFrame) -> DataFrame:
+    """The ``payload_id`` of every message delivered more than once, found from the ids alone."""
+    counted = raw.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n"))
+    return stored(counted.where(F.col("n") >= 2).select("payload_id"), "repeated-messages")
 
-    Ids are counted first (a narrow shuffle).  When the repeated ids are few
-    enough to broadcast, messages delivered once pass through without any
-    shuffle and only the repeated ones are de-duplicated; otherwise all
-    messages are de-duplicated in one shuffle.
-    """
-    repeated = small_frame(
-        raw.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("payload_id")
-    )
-    if repeated is None:
-        return raw.dropDuplicates(["payload_id"])
-    once = raw.join(F.broadcast(repeated), "payload_id", "left_anti")
-    copies = raw.join(F.broadcast(repeated), "payload_id", "left_semi").dropDuplicates(["payload_id"])
-    return once.unionByName(copies)
+
+def unique_messages(raw: DataFrame) -> DataFrame:
+    """One row per ``payload_id`` (rows sharing an id are copies); only repeated messages are de-duplicated."""
+    repeated = repeated_ids(raw)
+    once = raw.join(repeated, "payload_id", "left_anti")
+    return once.unionByName(raw.join(repeated, "payload_id", "left_semi").dropDuplicates(["payload_id"]))
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
@@ -117,15 +112,10 @@ def order_value_by_source(spark: SparkSession, root: str) -> DataFrame:
 def payload_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     """Messages delivered more than once: copies, arrival range and whether all copies are equal.
 
-    Messages are first counted per ``payload_id`` (a narrow shuffle); only the
-    rows of repeated ids, broadcast as a key table when few enough, are then
-    compared whole, so the payload text of single deliveries is never shuffled.
+    Repeated ids are found from the ids alone, and only their rows are compared whole.
     """
     raw = read_table(spark, root, "order_payloads")
-    repeated = small_frame(
-        raw.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("payload_id")
-    )
-    rows = raw.join(F.broadcast(repeated), "payload_id", "left_semi") if repeated is not None else raw
+    rows = raw.join(repeated_ids(raw), "payload_id", "left_semi")
     per_row = rows.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_row.groupBy("payload_id")

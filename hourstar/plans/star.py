@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hourstar.functions.calendar import day_type, key_date
-from hourstar.operators.star import flatten
+from hourstar.operators.dimensions import carried_snapshots
+from hourstar.operators.star import flatten, star_dimensions, star_join
 from hourstar.operators.summaries import DEFAULT_METRICS, counts, totals
-from hourstar.plans.common import StarLoads, default_hour, landing, wide_all_hours, wide_at
+from hourstar.plans.common import StarLoads, default_hour, landing, wide_all_hours, wide_at, wide_for_hours
 from hourstar.plans.jobs import Space, open_space
 from hourstar.session import bounded_broadcast, new_space
-from hourstar.sources.landing import DIMENSIONS, FACT, HOUR
+from hourstar.sources.landing import DIMENSIONS, FACT, HOUR, LOADED_AT
 from hourstar.sources.warehouse import load_partitions, replace_table
 
 CODE_1_KEYS = ("code1",)
@@ -181,6 +182,58 @@ def code_totals_hour_change(spark: SparkSession, root: str, space: Space | None
     )
 
 
+def dimension_totals_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Daily wide rows and metric sums for every subset of the three dimensions' ``code1``.
+
+    Wide rows are first summed per day and all three codes; the subtotals come from those sums.
+    """
+    codes = [f"dim_{k}_code1" for k in (1, 2, 3)]
+    day = key_date(F.col(HOUR)).alias("calendar_day")
+    base = totals(wide_all_hours(spark, root), [day, *[f"dim_{k}.code1" for k in (1, 2, 3)]], row_count="wide_rows")
+    subsets = [[c for i, c in enumerate(codes) if bits >> i & 1] for bits in range(8)]
+    sums = ["wide_rows", *[f"total_{m}" for m in DEFAULT_METRICS]]
+    cube = base.groupingSets([["calendar_day", *s] for s in subsets], "calendar_day", *codes).agg(
+        *[(F.grouping(c) == 0).alias(f"by_dim_{k}") for k, c in enumerate(codes, start=1)], *[F.sum(s).alias(s) for s in sums]
+    )
+    return cube.select("calendar_day", "by_dim_1", "by_dim_2", "by_dim_3", *codes, *sums)
+
+
+def summary_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """For hours loaded again: each code's totals from the first loads beside those from the current ones."""
+    star = StarLoads(spark, root)
+    loads = star.loads.groupBy("table_name", HOUR).agg(F.min(LOADED_AT).alias(LOADED_AT), F.max(LOADED_AT).alias("latest"))
+    hours = sorted(r[HOUR] for r in loads.where(F.col(LOADED_AT) < F.col("latest")).select(HOUR).distinct().collect())
+    first = wide_for_hours(star, hours, among=loads).withColumn("version", F.lit("first"))
+    both = first.unionByName(wide_for_hours(star, hours).withColumn("version", F.lit("current")))
+    versions = {v: F.col("version") == v for v in ("first", "current")}
+    return both.groupBy(HOUR, "code1").agg(
+        *[F.count_if(of).alias(f"{v}_rows") for v, of in versions.items()],
+        *[F.sum(F.when(of, F.col(m))).alias(f"{v}_total_{m}") for v, of in versions.items() for m in DEFAULT_METRICS],
+    )
+
+
+def wide_table_carried_forward(spark: SparkSession, root: str, space: Space | None = None) -> DataFrame:
+    """Hour-partitioned wide table in which an id missing from an hour's snapshot comes from its latest earlier one.
+
+    ``dim_k_hour`` is the hour that the row of dimension k is from.
+    """
+    star = StarLoads(spark, root)
+    fact = star.current(FACT).drop(LOADED_AT)
+    dims = [
+        carried_snapshots(star.current(d), fact.select(F.col(f"id_{k}").alias("id"), HOUR).dropna().distinct())
+        for k, d in enumerate(DIMENSIONS, start=1)
+    ]
+    wide = star_join(fact, star_dimensions(dims), same_hour=True)
+    wide = wide.select(
+        *[F.col(s).dropFields("source_hour").alias(s) if s in STRUCTS else s for s in wide.columns],
+        *[F.col(f"{s}.source_hour").alias(f"{s}_hour") for s in STRUCTS],
+    )
+    table = (space or open_space(spark, "wide_carried")).table("wide_table_carried_forward")
+    load_partitions(spark, wide, table, rebalance=True)
+    stored = spark.table(table)
+    return stored.select(HOUR, *[c for c in stored.columns if c != HOUR])
+
+
 def totals_reconciliation(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
     """Metric totals of the wide table of H against its three summaries.
 
@@ -271,8 +324,7 @@ def star_join_loss_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
     Counts come from the fact reduced to key combinations.  The dropped fact rows
     are written to a quarantine table with their hour and the dimensions they
-    miss; they are found by joining the fact with the dropped key combinations,
-    broadcast after a size check.
+    miss; they are found by joining the fact with the dropped key combinations.
     """
     loads = StarLoads(spark, root)
     database, _ = new_space(spark, "join_loss")
@@ -291,7 +343,7 @@ def star_join_loss_by_hour(spark: SparkSession, root: str) -> DataFrame:
     fact = loads.current(FACT).drop("loaded_at")
     on = (F.col(HOUR) == F.col("__h")) & F.col("id_1").eqNullSafe(F.col("__k1")) \
         & F.col("id_2").eqNullSafe(F.col("__k2")) & F.col("id_3").eqNullSafe(F.col("__k3"))
-    dropped = fact.join(bounded_broadcast(dropped_keys), on, "inner").drop("__h", "__k1", "__k2", "__k3")
+    dropped = fact.join(dropped_keys, on, "inner").drop("__h", "__k1", "__k2", "__k3")
     replace_table(dropped, f"{database}.dropped_fact_rows")
     kept = ~any_missing
     return keys.groupBy(HOUR).agg(

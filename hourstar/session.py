@@ -43,6 +43,16 @@ def new_space(spark: SparkSession, label: str) -> tuple[str, str]:
     return database, folder
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder of the work dir and read back.
+
+    It is computed once, and the optimizer picks joins with it by its true size.
+    """
+    path = f"{work_dir(df.sparkSession)}/hourstar-{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 

@@ -48,6 +48,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+def lies_by_hour(landing: DataFrame) -> bool:
+    """Whether the files of a landing table lie in one folder per hour."""
+    row = landing.select("_metadata.file_path").first()
+    return row is not None and f"/{HOUR}=" in row["file_path"]
+
+
 def data_columns(df: DataFrame) -> list[str]:
     """Columns of a landing frame other than the hour and load time."""
     return [c for c in df.columns if c not in LOAD_COLUMNS]

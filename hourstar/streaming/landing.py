@@ -14,14 +14,16 @@ row.  The ledger table lists the loads that each batch applied.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hourstar.operators.star import star_dimensions, star_join
 from hourstar.operators.summaries import totals
 from hourstar.session import bounded_broadcast
-from hourstar.sources.landing import HOUR, LOADED_AT, data_columns
+from hourstar.sources.landing import DIMENSIONS, FACT, HOUR, LOADED_AT, data_columns
 from hourstar.sources.warehouse import evolve_schema, load_partitions, table_exists
 
 
@@ -107,3 +109,36 @@ def start_landing_load(
 def hour_code_totals(rows: DataFrame) -> DataFrame:
     """Rows and five metric sums per hour and fact ``code1``, as stored by the totals stream."""
     return totals(rows, ["code1", HOUR], row_count="row_count")
+
+
+def start_wide_table(streams: dict[str, DataFrame], target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the hour-partitioned wide table ``target`` current from the landing streams of the star tables.
+
+    ``streams`` maps the fact and each dimension to its stream; one query reads
+    them all.  Each batch is stored, then every hour it brings rows for is
+    rebuilt from the newest stored load of each table, so parts of a load and
+    loads arriving late end in the same table.
+    """
+    tagged = [df.withColumn("table_name", F.lit(name)) for name, df in streams.items()]
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    spark = union.sparkSession
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            hours = sorted(r[HOUR] for r in batch.select(HOUR).distinct().collect())
+            if not hours:
+                return
+            arrived = store_arrivals(spark, batch, batch_id, f"{target}_arrivals").where(F.col(HOUR).isin(hours))
+            newest = arrived.groupBy("table_name", HOUR).agg(F.max(LOADED_AT).alias(LOADED_AT))
+            current = arrived.join(bounded_broadcast(newest), ["table_name", HOUR, LOADED_AT], "left_semi")
+            fact, *dims = [
+                current.where(F.col("table_name") == name).select(HOUR, *data_columns(streams[name])) for name in (FACT, *DIMENSIONS)
+            ]
+            wide = star_join(fact, star_dimensions(dims), same_hour=True)
+            load_partitions(spark, wide, target, rebalance=True, hours=hours)
+        finally:
+            batch.unpersist()
+
+    writer = union.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -51,6 +51,10 @@ JOBS = {
     "warehouse_fact_table": jobs.warehouse_fact_table,
     "build_wide_table": star.build_wide_table,
     "wide_table_all_hours": star.wide_table_all_hours,
+    "dimension_code_churn_by_day": dimensions.dimension_code_churn_by_day,
+    "dimension_totals_cube": star.dimension_totals_cube,
+    "summary_restatements": star.summary_restatements,
+    "wide_table_carried_forward": star.wide_table_carried_forward,
 }
 
 

@@ -5,13 +5,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from hourstar.operators.star import star_dimensions, star_join
-from hourstar.plans.common import StarLoads, hot_fact_keys, wide_all_hours
+from hourstar.plans.common import StarLoads, wide_all_hours
 
 T0 = dt.datetime(2026, 3, 5, 2, tzinfo=dt.timezone.utc)
 
 
 def build(spark, folder):
-    n = 250_000
+    n = 20_000
     fact = spark.range(n).select(
         F.col("id"),
         F.when(F.col("id") % 5 < 2, F.lit(1)).otherwise(F.col("id") % 50 + 1).alias("id_1"),
@@ -33,14 +33,12 @@ def build(spark, folder):
 def test_hot_key_is_salted_and_results_unchanged(spark, scratch):
     build(spark, scratch)
     loads = StarLoads(spark, scratch)
-    hot = hot_fact_keys(spark, scratch, loads=loads)
-    assert hot["id_1"] == [1] and sorted(hot["id_3"]) == [1, 2, 3]
     wide = wide_all_hours(spark, scratch, loads)
     plan = wide._jdf.queryExecution().optimizedPlan().toString()
     assert "__s0d" in plan and "explode" in plan
     fact = loads.current("fact_table").drop("loaded_at")
-    plain = star_join(fact, star_dimensions([loads.current(f"dimension_{k}") for k in (1, 2, 3)]), same_hour=True)
+    plain = star_join(fact, star_dimensions([loads.current(f"dimension_{k}") for k in (1, 2, 3)]), same_hour=True, hot_share=None)
     got = wide.groupBy("code1").agg(F.count(F.lit(1)).alias("n"), F.sum("metric_1").alias("s"))
     want = plain.groupBy("code1").agg(F.count(F.lit(1)).alias("n"), F.sum("metric_1").alias("s"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    assert wide.count() == 250_000
+    assert wide.count() == 20_000

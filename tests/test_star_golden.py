@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from hourstar.operators.star import star_dimensions, star_join
+from hourstar.operators.star import hot_keys, star_dimensions, star_join
 from hourstar.operators.summaries import counts, totals
 from hourstar.plans import star
 from hourstar.plans.common import wide_all_hours
@@ -103,24 +103,21 @@ def test_salted_join_equals_plain_join(spark, golden):
 
     fact = current(spark, golden, "fact_table").drop("loaded_at")
     dims = star_dimensions([current(spark, golden, f"dimension_{k}") for k in (1, 2, 3)])
-    plain = star_join(fact, dims, same_hour=True)
-    salted = star_join(fact, dims, same_hour=True, hot={"id_1": [1, 2], "id_3": [1]}, salts=4)
+    plain = star_join(fact, dims, same_hour=True, hot_share=None)
+    salted = star_join(fact, dims, same_hour=True, hot_share=0.2, salts=4)
     assert salted.columns == plain.columns
     assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))
 
 
-def test_hot_values_finds_a_dominant_key(spark):
-    from hourstar.operators.star import hot_values
+def test_hot_keys_are_found_in_quiet_hours_too(spark):
+    rows = [(i, i % 7, "H0") for i in range(3000)] + [(5 if i % 3 == 0 else i, None, "H1") for i in range(30)]
+    df = spark.createDataFrame(rows, "id_1 bigint, id_2 bigint, partition_time string")
+    hot = hot_keys(df, ["id_1", "id_2"], 0.2, by_hour=True)
+    assert {c: [tuple(r) for r in f.collect()] for c, f in hot.items()} == {"id_1": [("H1", 5)]}
+    assert hot_keys(df, ["id_1", "id_2"], 0.2, by_hour=False) == {}
 
-    rows = [(1 if i % 3 == 0 else i, i % 7) for i in range(3000)]
-    df = spark.createDataFrame(rows, "id_1 bigint, id_2 bigint")
-    hot = hot_values(df, ["id_1", "id_2"], min_share=0.2, min_rows=0)
-    assert hot["id_1"] == [1]
-    assert sorted(hot["id_2"]) == []
-    assert hot_values(df, ["id_1"], min_rows=10_000) == {"id_1": []}
 
-
-def test_exact_duplicates_both_paths(spark):
+def test_exact_duplicates(spark):
     from hourstar.operators.audit import exact_duplicates
 
     # Made-up landing rows: two copies in one load, a NaN pair, a -0.0/0.0 pair and a NULL pair.
@@ -132,6 +129,4 @@ def test_exact_duplicates_both_paths(spark):
     ]
     df = spark.createDataFrame(rows, "id bigint, metric_1 double, partition_time string, loaded_at timestamp")
     expected = {("H0", 3, 4), ("H1", 1, 1)}
-    for bound in (10, 0):
-        got = {(r.partition_time, r.duplicated_rows, r.extra_rows) for r in exact_duplicates(df, bound).collect()}
-        assert got == expected
+    assert {(r.partition_time, r.duplicated_rows, r.extra_rows) for r in exact_duplicates(df).collect()} == expected
