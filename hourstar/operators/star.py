@@ -13,6 +13,7 @@ dimensions can be as large as the fact.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -108,7 +109,7 @@ def hot_keys(fact: DataFrame, columns: list[str], min_share: float, by_hour: boo
         fact.select(hour.alias("hour"), F.explode(keys).alias("key"))
         .groupBy("hour", "key.name", "key.value").agg(F.count(F.lit(1)).alias("n"))
     )
-    sizes = fact.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("size"))
+    sizes = counted.groupBy("hour").agg((F.sum("n") / len(columns)).alias("size"))
     found = (
         counted.join(F.broadcast(sizes), "hour")  # one row per hour
         .where(F.col("value").isNotNull() & (F.col("n") >= F.col("size") * min_share))
@@ -116,10 +117,11 @@ def hot_keys(fact: DataFrame, columns: list[str], min_share: float, by_hour: boo
     )
     hot = {}
     for c in columns:
-        rows = [(r["hour"], r["value"]) for r in found if r["name"] == c]
+        rows = [{"hour": r["hour"], "value": r["value"]} for r in found if r["name"] == c]
         if rows:
-            frame = fact.sparkSession.createDataFrame(rows, "__hot_hour string, __hot_key string")
-            hot[c] = frame.withColumn("__hot_key", F.col("__hot_key").cast(types[c]))
+            listed = F.from_json(F.lit(json.dumps(rows)), "array<struct<hour string, value string>>")
+            frame = fact.sparkSession.range(0, 1, 1, 1).select(F.inline(listed))
+            hot[c] = frame.select(F.col("hour").alias("__hot_hour"), F.col("value").cast(types[c]).alias("__hot_key"))
     return hot
 
 
