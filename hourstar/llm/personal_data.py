@@ -25,7 +25,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _SPANS = "array<struct<start:int,end:int,value:string>>"
-_WORD = r"\p{L}[\p{L}\p{N}]{3,}"
+_WORD = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]{3,}+"
 
 
 def matches(text: Column, pattern: str | Column) -> Column:
@@ -82,34 +82,50 @@ def entities(text: Column) -> Column:
     return F.concat(*map(of_kind, KINDS))
 
 
-def disclosing_words(docs: DataFrame, marked: DataFrame, text_col: str, reach: int, support: int, hints: float, reveals: float) -> DataFrame:
-    """``word, kind``: words near protected entities that disclose one of them.
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
 
-    Only words within ``reach`` characters of an entity in ``support`` different
-    surroundings are judged, so copies of one text prove nothing.
+
+def _within_reach(text: Column, start: Column, end: Column, reach: int) -> Column:
+    """``reach`` characters on both sides of a match, without the words that the edges cut."""
+    before = F.substring(text, F.greatest(start - reach, F.lit(1)), F.least(start, F.lit(reach + 1)))
+    after = F.substring(text, end + 1, F.lit(reach + 1))
+    return F.concat_ws(
+        " ", F.when(start > reach, F.regexp_replace(before, r"^[\p{L}\p{N}]+", "")).otherwise(before),
+        F.when(F.length(after) > reach, F.regexp_replace(after, r"[\p{L}\p{N}]++$", "")).otherwise(after))
+
+
+def _small(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``df``, sent to every executor if it has at most ``most`` rows, so that texts and their words stay in place."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
+def disclosing_words(rows: DataFrame, marked: DataFrame, reach: int, prior: float, hints: float, reveals: float) -> DataFrame:
+    """``word, kind``: words within ``reach`` characters of a protected entity that disclose it.
+
+    How likely a word makes an entity is estimated from the texts that hold the
+    word, as if ``prior`` more texts held it and the entity were as frequent in
+    them as everywhere.  So a word seen once counts, but for less than one seen
+    often with the same entity alone.
     """
-    around = marked.select(F.explode("found").alias("x"), F.col("text")).select(
-        F.xxhash64("x.kind", F.lower("x.value")).alias("entity"),
-        F.concat_ws(" ", F.substring("text", F.greatest(F.col("x.start") - reach + 1, F.lit(1)), F.least("x.start", F.lit(reach))),
-                    F.substring("text", F.col("x.end") + 1, F.lit(reach))).alias("near"))
-    around = around.select("entity", F.xxhash64("near").alias("place"), F.array_distinct(F.regexp_extract_all(F.lower("near"), F.lit(_WORD), F.lit(0))).alias("words")).distinct()
-    pairs = around.select("entity", F.explode("words").alias("word")).groupBy("entity", "word").agg(F.count("*").alias("together"))
-    pairs = stored(pairs.where(F.col("together") >= support), "entity-words")
+    around = marked.select(F.explode("found").alias("x"), "row", "text").select(
+        F.xxhash64("x.kind", F.lower("x.value")).alias("entity"), "row",
+        _words(_within_reach(F.col("text"), F.col("x.start"), F.col("x.end"), reach)).alias("words"))
+    around = stored(around, "surroundings")
+    pairs = stored(around.select("entity", "row", F.explode("words").alias("word")).distinct().groupBy("entity", "word").agg(F.count("*").alias("together")), "entity-words")
     if pairs.isEmpty():
         return pairs.select("word", F.lit("").alias("kind")).limit(0)
-    used = (
-        docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(_WORD), F.lit(0)))).alias("word"))
-        .join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("used")))
-    known = around.groupBy("entity").agg(F.count("*").alias("known"))
-    content = -F.log(F.least(F.col("known") / F.lit(max(docs.count(), 2)), F.lit(0.5)))
-    share = 1 + F.log(F.least(F.col("together") / F.col("used"), F.lit(1.0))) / content
-    judged = pairs.join(used, "word").join(known, "entity").groupBy("word").agg(F.max(share).alias("share"))
+    used = rows.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("used"))
+    known = around.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("known"))
+    usual = F.least(F.col("known") / F.lit(max(rows.count(), 2)), F.lit(0.5))
+    likely = F.least((F.col("together") + prior * usual) / (F.col("used") + prior), F.lit(1.0))
+    judged = pairs.join(used, "word").join(known, "entity").groupBy("word").agg(F.max(1 - F.log(likely) / F.log(usual)).alias("share"))
     return stored(judged.where(F.col("share") >= hints).select("word", F.when(F.col("share") >= reveals, WORD_KINDS[0]).otherwise(WORD_KINDS[1]).alias("kind")), "disclosing-words")
 
 
 def personal_data(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    reach: int = 60, support: int = 5, hints: float = 0.9, reveals: float = 0.98,
+    reach: int = 60, prior: float = 0.5, hints: float = 0.9, reveals: float = 0.98,
 ) -> DataFrame:
     """One row per document: ``id_col``, ``spans`` as ``(start, kind, end)`` and ``text_key``.
 
@@ -123,13 +139,13 @@ def personal_data(
     rows = docs.select(F.col(id_col).alias("id"), row_identity(id_col, text_col).alias("row"), text.alias("text"))
     found = stored(rows.select("id", "row", entities(F.col("text")).alias("found"), "text").withColumn(
         "text", F.when(F.size("found") > 0, F.col("text"))), "entities")
-    terms = disclosing_words(docs, found.where("text IS NOT NULL"), text_col, reach, support, hints, reveals)
+    terms = disclosing_words(rows, found.where("text IS NOT NULL"), reach, prior, hints, reveals)
     plain = F.transform("found", lambda m: F.struct(m["start"].alias("start"), m["kind"].alias("kind"), m["end"].alias("end")))
     if terms.isEmpty():
         return found.select(F.col("id").alias(id_col), spans.ordered(plain, KINDS).alias("spans"), "row.text_key")
     holding = (
-        rows.select("row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word"))
-        .join(terms, "word").groupBy("row").agg(F.map_from_entries(F.collect_set(F.struct("word", "kind"))).alias("kinds")))
+        rows.select("row", F.explode(_words(F.col("text"))).alias("word"))
+        .join(_small(terms), "word").groupBy("row").agg(F.map_from_entries(F.collect_set(F.struct("word", "kind"))).alias("kinds")))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.map_keys("kinds"), "|"), F.lit(r")(?![\p{L}\p{N}])"))
     words = stored(
         rows.join(stored(holding, "disclosing-rows"), "row").dropDuplicates(["row"]).select("row", "kinds", matches(F.col("text"), pattern).alias("hits"))
