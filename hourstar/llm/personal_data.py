@@ -100,24 +100,29 @@ def _small(df: DataFrame, most: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= most else df
 
 
-def disclosing_words(rows: DataFrame, marked: DataFrame, reach: int, prior: float, hints: float, reveals: float) -> DataFrame:
+def disclosing_words(rows: DataFrame, found: DataFrame, reach: int, prior: float, hints: float, reveals: float) -> DataFrame:
     """``word, kind``: words within ``reach`` characters of a protected entity that disclose it.
 
     How likely a word makes an entity is estimated from the texts that hold the
     word, as if ``prior`` more texts held it and the entity were as frequent in
     them as everywhere.  So a word seen once counts, but for less than one seen
-    often with the same entity alone.
+    often with the same entity alone.  Equal texts count as one everywhere.
     """
-    around = marked.select(F.explode("found").alias("x"), "row", "text").select(
-        F.xxhash64("x.kind", F.lower("x.value")).alias("entity"), "row",
+    copies = stored(found.select("row.text_key").groupBy("text_key").agg(F.count("*").alias("copies")), "text-copies")
+    around = found.where("text IS NOT NULL").select(F.explode("found").alias("x"), "row.text_key", "text").select(
+        F.xxhash64("x.kind", F.lower("x.value")).alias("entity"), "text_key",
         _words(_within_reach(F.col("text"), F.col("x.start"), F.col("x.end"), reach)).alias("words"))
     around = stored(around, "surroundings")
-    pairs = stored(around.select("entity", "row", F.explode("words").alias("word")).distinct().groupBy("entity", "word").agg(F.count("*").alias("together")), "entity-words")
+    pairs = stored(around.select("entity", "text_key", F.explode("words").alias("word")).distinct().groupBy("entity", "word").agg(F.count("*").alias("together")), "entity-words")
     if pairs.isEmpty():
         return pairs.select("word", F.lit("").alias("kind")).limit(0)
-    used = rows.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("used"))
-    known = around.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("known"))
-    usual = F.least(F.col("known") / F.lit(max(rows.count(), 2)), F.lit(0.5))
+    # Each of n copies adds 1/n, so that texts need not be gathered to count them once.
+    parts = rows.select("row.text_key", "text").join(_small(copies.where("copies > 1")), "text_key", "left")
+    used = (
+        parts.select(F.explode(_words(F.col("text"))).alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+        .groupBy("word").agg(F.round(F.sum("part")).alias("used")))
+    known = around.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("known"))
+    usual = F.least(F.col("known") / F.lit(max(copies.count(), 2)), F.lit(0.5))
     likely = F.least((F.col("together") + prior * usual) / (F.col("used") + prior), F.lit(1.0))
     judged = pairs.join(used, "word").join(known, "entity").groupBy("word").agg(F.max(1 - F.log(likely) / F.log(usual)).alias("share"))
     return stored(judged.where(F.col("share") >= hints).select("word", F.when(F.col("share") >= reveals, WORD_KINDS[0]).otherwise(WORD_KINDS[1]).alias("kind")), "disclosing-words")
@@ -139,7 +144,7 @@ def personal_data(
     rows = docs.select(F.col(id_col).alias("id"), row_identity(id_col, text_col).alias("row"), text.alias("text"))
     found = stored(rows.select("id", "row", entities(F.col("text")).alias("found"), "text").withColumn(
         "text", F.when(F.size("found") > 0, F.col("text"))), "entities")
-    terms = disclosing_words(rows, found.where("text IS NOT NULL"), reach, prior, hints, reveals)
+    terms = disclosing_words(rows, found, reach, prior, hints, reveals)
     plain = F.transform("found", lambda m: F.struct(m["start"].alias("start"), m["kind"].alias("kind"), m["end"].alias("end")))
     if terms.isEmpty():
         return found.select(F.col("id").alias(id_col), spans.ordered(plain, KINDS).alias("spans"), "row.text_key")
