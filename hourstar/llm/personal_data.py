@@ -25,7 +25,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _SPANS = "array<struct<start:int,end:int,value:string>>"
-_WORD = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]{3,}+"
+_WORD = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]*+"
 
 
 def matches(text: Column, pattern: str | Column) -> Column:
