@@ -29,9 +29,9 @@ def _items(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
 
 
 def rarest_terms(items: DataFrame, docs: DataFrame, text_col: str, window: int, anchors: int) -> DataFrame:
-    """``item, position, term, needed``: each window's ``anchors`` rarest terms over the corpus.
+    """``item, position, term, needed, whole``: each window's ``anchors`` rarest terms that the corpus has.
 
-    Windows with a word that the corpus lacks cannot occur and give none.
+    Windows with a word that the corpus lacks are not ``whole``: they can occur reworded only.
     """
     places = items.select("item", F.size("item_words").alias("n"), F.posexplode("item_words").alias("position", "term"))
     terms = stored(places.select("term").distinct(), "benchmark-terms")
@@ -47,11 +47,11 @@ def rarest_terms(items: DataFrame, docs: DataFrame, text_col: str, window: int,
         .select("item", "n", "line", F.explode(F.sequence(F.lit(1), F.greatest(F.col("n") - window + 1, F.lit(1)))).alias("start"))
         .select("item", "n", F.array_sort(F.transform(
             F.slice("line", F.col("start"), F.lit(window)), lambda x: F.struct(x["frequency"], x["position"], x["term"]))).alias("rare"))
-        .where(F.col("rare")[0]["frequency"] > 0)
+        .select("item", "n", (F.col("rare")[0]["frequency"] > 0).alias("whole"), F.filter("rare", lambda x: x["frequency"] > 0).alias("rare"))
     )
     return stored(
-        ranked.select("item", F.least(F.col("n"), F.lit(anchors)).alias("needed"), F.explode(F.slice("rare", 1, anchors)).alias("x"))
-        .select("item", F.col("x.position").alias("position"), F.col("x.term").alias("term"), "needed").distinct(),
+        ranked.select("item", "whole", F.least(F.col("n"), F.lit(anchors)).alias("needed"), F.explode(F.slice("rare", 1, anchors)).alias("x"))
+        .select("item", F.col("x.position").alias("position"), F.col("x.term").alias("term"), "needed", "whole").distinct(),
         "benchmark-anchors",
     )
 
@@ -65,7 +65,7 @@ def positional_index(docs: DataFrame, terms: DataFrame, id_col: str, text_col: s
 def proximity_matches(postings: DataFrame, anchors: DataFrame, slack: int = 5) -> DataFrame:
     """``item, row, place``: documents in which all rarest terms of some stretch of an item
     stand within ``slack`` words of their order in the item, reworded text included."""
-    shifts = postings.join(anchors, "term").withColumn("shift", F.col("place") - F.col("position"))
+    shifts = postings.join(anchors.drop("whole").distinct(), "term").withColumn("shift", F.col("place") - F.col("position"))
     width = 2 * slack + 1
     # Two overlapping grids of shifts, so that near shifts share a cell of at least one.
     cells = shifts.select("*", F.explode(F.array(F.floor(F.col("shift") / width) * 2, F.floor((F.col("shift") + slack) / width) * 2 + 1)).alias("cell"))
@@ -77,7 +77,7 @@ def proximity_matches(postings: DataFrame, anchors: DataFrame, slack: int = 5) -
 def exact_matches(docs: DataFrame, items: DataFrame, postings: DataFrame, anchors: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
     """``row, item_id, places``: the word places of a document inside windows of an item."""
     alignments = stored(
-        postings.join(anchors, "term").groupBy("item", "row", (F.col("place") - F.col("position")).alias("shift"))
+        postings.join(anchors.where("whole"), "term").groupBy("item", "row", (F.col("place") - F.col("position")).alias("shift"))
         .agg(F.count("*").alias("found"), F.max("needed").alias("needed"))
         .where("found >= needed").select("item", "row", "shift"),
         "alignments",
@@ -115,15 +115,21 @@ def contamination(
     other columns are ignored.
 
     Returns ``id_col``, ``n_words``, ``n_hit``, ``n_items``, ``items`` (sorted ids),
-    ``text_key`` (64-bit hash of the text as it stands).
+    ``near_items`` (sorted ids of items whose rarest terms stand close together in
+    the document, reworded passages included) and ``text_key`` (64-bit hash of the
+    text as it stands).
     """
     items = _items(benchmark, item_col, item_text_col)
     rare = rarest_terms(items, docs, text_col, window, anchors)
     postings = positional_index(docs, rare, id_col, text_col)
+    exact = exact_matches(docs, items, postings, rare, id_col, text_col, window).withColumn("near", F.lit(False))
+    near = proximity_matches(postings, rare).join(items, "item").select(
+        "row", "item_id", F.array().cast("array<int>").alias("places"), F.lit(True).alias("near"))
     matches = stored(
-        exact_matches(docs, items, postings, rare, id_col, text_col, window)
-        .groupBy("row").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_hit"),
-                            F.array_sort(F.collect_set("item_id")).alias("items"), F.max(F.col("item_id").isNull()).alias("unnamed")),
+        exact.unionByName(near).groupBy("row").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_hit"),
+                            F.array_sort(F.collect_set(F.when(~F.col("near"), F.col("item_id")))).alias("items"),
+                            F.array_sort(F.collect_set(F.when(F.col("near"), F.col("item_id")))).alias("near_items"),
+                            F.max(F.col("item_id").isNull() & ~F.col("near")).alias("unnamed")),
         "contaminated",
     )
     counted = docs.select(
@@ -134,6 +140,6 @@ def contamination(
         F.col("id").alias(id_col), "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.size("items") + F.col("unnamed").cast("int"), F.lit(0)).cast("long").alias("n_items"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        *[F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("items", "near_items")],
         "row.text_key",
     )

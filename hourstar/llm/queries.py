@@ -21,10 +21,11 @@ def source_mix_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
-    """Words of every document that repeat ten or more words in a row of a benchmark item."""
+    """Words of every document that repeat ten or more words in a row of a benchmark item, and the items it comes near."""
     found = decontamination.contamination(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))
     return found.select(
-        "doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+        "doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_join("near_items", ",").alias("near_items"))
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
