@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourstar.llm import (
-    decontamination, exact_dedup, jaccard_join, personal_data, repeated_passages, secret_scan, source_mix, toxicity, warc_archive,
+    decontamination, exact_dedup, jaccard_join, personal_data, repeated_passages, secret_scan, sentence_pieces, source_mix,
+    toxicity, warc_archive,
 )
 
 
@@ -74,3 +77,15 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     found = repeated_passages.repeated_passages(spark.read.parquet(f"{root}/documents.parquet"))
     lengths = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", lengths.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def piece_ids(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Number of tokens of every document and digests of its ids and of the text decoded from them.
+
+    ``model`` is a vocabulary file, by default ``piece_bpe_32k.model`` in the folder named by ``TOKENIZER_DIR``.
+    """
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_pieces(spark.read.parquet(f"{root}/documents.parquet"), model)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), "agrees")
