@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourstar.llm import (
-    decontamination, exact_dedup, jaccard_join, personal_data, repeated_passages, secret_scan, sentence_pieces, source_mix,
-    toxicity, warc_archive,
+    decontamination, exact_dedup, importance, jaccard_join, personal_data, repeated_passages, secret_scan,
+    sentence_pieces, source_mix, toxicity, warc_archive,
 )
 
 
@@ -89,3 +89,9 @@ def piece_ids(spark: SparkSession, root: str, model: str | None = None) -> DataF
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), "agrees")
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents with 20 words or more, drawn by their likeness to the benchmark's texts."""
+    docs, target = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "benchmark"))
+    return importance.resample(docs, target, percent=25, seed=7).select("doc_id", "n_features", "weight", "score", "rank")
