@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourstar.llm import (
-    decontamination, exact_dedup, importance, jaccard_join, personal_data, repeated_passages, secret_scan,
-    sentence_pieces, source_mix, toxicity, warc_archive,
+    decontamination, exact_dedup, importance, jaccard_join, personal_data, prefix_trie, repeated_passages,
+    secret_scan, sentence_pieces, source_mix, toxicity, warc_archive,
 )
 
 
@@ -95,3 +95,12 @@ def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """A quarter of the documents with 20 words or more, drawn by their likeness to the benchmark's texts."""
     docs, target = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "benchmark"))
     return importance.resample(docs, target, percent=25, seed=7).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def trie_report(trie: prefix_trie.PrefixTrie) -> DataFrame:
+    """The nodes of a conversation trie, each with a digest of the conversations that end there."""
+    digests = prefix_trie.ends_digests(trie.ends).withColumnRenamed("node", "of")
+    nodes = trie.nodes.join(digests, F.col("node") == F.col("of"), "left")
+    return nodes.select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
