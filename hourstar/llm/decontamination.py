@@ -1,8 +1,9 @@
 """Benchmark passages inside training documents, by a distributed positional inverted index.
 
-1. Count the benchmark's terms over the whole corpus.
-2. In every benchmark window take the rarest terms as its anchors.
-3. Index the corpus: one posting (term, document, position) per anchor term.
+1. Index the corpus: one posting (term, document, position) wherever a word of the
+   benchmark stands.  Every text is cut into words once.
+2. Count the postings of each term.
+3. In every benchmark window take the rarest terms as its anchors.
 4. Intersect the anchors' postings after subtracting each anchor's offset in
    its item.  What is left are alignments: item, document and shift.
 5. Compare the words of item and document along each alignment.
@@ -28,18 +29,24 @@ def _items(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
     return stored(items.where(F.size("item_words") > 0).distinct().withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
 
 
-def rarest_terms(items: DataFrame, docs: DataFrame, text_col: str, window: int, anchors: int) -> DataFrame:
+def positional_index(docs: DataFrame, items: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Postings ``term, row, place`` of all terms of ``items`` in every document, written to the shared folder.
+
+    Every document also has one posting of the empty term, at the place after its last word.
+    """
+    terms = stored(items.select(F.explode("item_words").alias("term")).union(
+        items.sparkSession.range(1).select(F.lit("").alias("term"))).distinct(), "benchmark-terms")
+    places = docs.select(row_identity(id_col, text_col).alias("row"), F.posexplode(F.concat(words(F.col(text_col)), F.array(F.lit("")))).alias("place", "term"))
+    return stored(places.join(terms, "term", "left_semi").select("term", "row", "place"), "postings")
+
+
+def rarest_terms(items: DataFrame, postings: DataFrame, window: int, anchors: int) -> DataFrame:
     """``item, position, term, needed, whole``: each window's ``anchors`` rarest terms that the corpus has.
 
     Windows with a word that the corpus lacks are not ``whole``: they can occur reworded only.
     """
     places = items.select("item", F.size("item_words").alias("n"), F.posexplode("item_words").alias("position", "term"))
-    terms = stored(places.select("term").distinct(), "benchmark-terms")
-    counts = stored(
-        docs.select(F.explode(words(F.col(text_col))).alias("term")).join(terms, "term", "left_semi")
-        .groupBy("term").agg(F.count("*").alias("frequency")),
-        "term-frequencies",
-    )
+    counts = stored(postings.where("term != ''").groupBy("term").agg(F.count("*").alias("frequency")), "term-frequencies")
     # A position opens the window that starts there; a short item is one window.
     ranked = (
         places.join(counts, "term", "left")
@@ -56,12 +63,6 @@ def rarest_terms(items: DataFrame, docs: DataFrame, text_col: str, window: int,
     )
 
 
-def positional_index(docs: DataFrame, terms: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Postings ``term, row, place`` of ``terms`` in every document, written to the shared folder."""
-    places = docs.select(row_identity(id_col, text_col).alias("row"), F.posexplode(words(F.col(text_col))).alias("place", "term"))
-    return stored(places.join(terms.select("term").distinct(), "term", "left_semi").select("term", "row", "place"), "postings")
-
-
 def proximity_matches(postings: DataFrame, anchors: DataFrame, slack: int = 5) -> DataFrame:
     """``item, row, place``: documents in which all rarest terms of some stretch of an item
     stand within ``slack`` words of their order in the item, reworded text included."""
@@ -120,8 +121,8 @@ def contamination(
     text as it stands).
     """
     items = _items(benchmark, item_col, item_text_col)
-    rare = rarest_terms(items, docs, text_col, window, anchors)
-    postings = positional_index(docs, rare, id_col, text_col)
+    postings = positional_index(docs, items, id_col, text_col)
+    rare = rarest_terms(items, postings, window, anchors)
     exact = exact_matches(docs, items, postings, rare, id_col, text_col, window).withColumn("near", F.lit(False))
     near = proximity_matches(postings, rare).join(items, "item").select(
         "row", "item_id", F.array().cast("array<int>").alias("places"), F.lit(True).alias("near"))
@@ -132,10 +133,7 @@ def contamination(
                             F.max(F.col("item_id").isNull() & ~F.col("near")).alias("unnamed")),
         "contaminated",
     )
-    counted = docs.select(
-        F.col(id_col).alias("id"), row_identity(id_col, text_col).alias("row"),
-        F.coalesce(F.regexp_count(ascii_lower(F.col(text_col)), F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
-    )
+    counted = postings.where("term = ''").select("row", F.col("row.id").alias("id"), F.col("place").cast("long").alias("n_words"))
     return counted.join(matches, "row", "left").select(
         F.col("id").alias(id_col), "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
