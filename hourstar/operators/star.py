@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourstar.session import MAX_BROADCAST_ROWS, stored
 from hourstar.sources.landing import HOUR, LOAD_COLUMNS
 
 
@@ -48,8 +49,11 @@ def star_join(
     same_hour: bool = False,
     hot_share: float | None = 0.05,
     salts: int = 16,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join ``fact`` to each dimension in order, nesting each dimension row.
+    """Join ``fact`` to each dimension in order, nesting each dimension row.
+
+    With ``how="left"`` a fact row without a dimension row stays, with a NULL struct.
 
     With ``same_hour`` both sides carry ``partition_time`` and rows join only
     within the same hour; the fact's ``partition_time`` is kept.
@@ -58,7 +62,8 @@ def star_join(
     ``same_hour``) are found first; None skips this.  Fact rows with such a key are spread
     over ``salts`` join keys by a hash of the row, and the matching dimension
     rows are copied once per salt, so no single task receives a hot key's rows.
-    Other keys join unchanged.  The result is the same with or without salting.
+    Rows with a NULL key, which a left join keeps, are spread as well.  Other keys
+    join unchanged.  The result is the same with or without salting.
     """
     out = fact
     hot = hot_keys(fact, [d.fact_key for d in dims], hot_share, same_hour) if hot_share else {}
@@ -72,23 +77,25 @@ def star_join(
             cols.append(F.col(HOUR).alias(hour))
             cond.append(F.col(HOUR) == F.col(hour))
         side = dim.df.select(*cols)
-        if dim.fact_key in hot:
-            keys = hot[dim.fact_key]
-            out = _marked(out, dim.fact_key, HOUR if same_hour else None, keys, salt, F.pmod(row_hash, F.lit(salts)), one)
+        if dim.fact_key in hot or how == "left":
+            keys, spread = hot.get(dim.fact_key), F.pmod(row_hash, F.lit(salts))
+            unmarked = F.when(F.col(dim.fact_key).isNull(), spread).otherwise(one)
+            out = _marked(out, dim.fact_key, HOUR if same_hour else None, keys, salt, spread, unmarked)
             side = _marked(side, key, hour if same_hour else None, keys, copy, every, F.array(one))
             side = side.withColumn(copy, F.explode(copy))
             cond.append(F.col(salt) == F.col(copy))
-        out = out.join(side, cond, "inner").drop(key, hour, salt, copy)
+        out = out.join(side, cond, how).drop(key, hour, salt, copy)
     return out
 
 
-def _marked(df: DataFrame, key: str, hour: str | None, hot: DataFrame, name: str, if_hot: Column, otherwise: Column) -> DataFrame:
+def _marked(df: DataFrame, key: str, hour: str | None, hot: DataFrame | None, name: str, if_hot: Column, otherwise: Column) -> DataFrame:
     """``df`` with column ``name``: ``if_hot`` where ``key`` is hot (in its hour), else ``otherwise``."""
+    if hot is None:
+        return df.withColumn(name, otherwise)
     same = F.col(key) == F.col("__hot_key")
     if hour:
         same = same & (F.col(hour) == F.col("__hot_hour"))
-    # A few keys per hour at most, see hot_keys.
-    marked = df.join(F.broadcast(hot), same, "left")
+    marked = df.join(hot, same, "left")
     return marked.withColumn(name, F.when(F.col("__hot_key").isNotNull(), if_hot).otherwise(otherwise)).drop("__hot_key", "__hot_hour")
 
 
@@ -98,7 +105,8 @@ def hot_keys(fact: DataFrame, columns: list[str], min_share: float, by_hour: boo
     All rows of all hours
     are counted, in one pass that aggregates before its shuffle, so a key that is
     hot only in a quiet hour is found too.  An hour has at most ``1 / min_share``
-    such keys per column.  Columns without hot keys are left out.
+    such keys per column.  Columns without hot keys are left out.  The keys are marked
+    for broadcast unless there are more than ``MAX_BROADCAST_ROWS``.
     """
     types = {f.name: f.dataType for f in fact.schema.fields}
     hour = F.col(HOUR) if by_hour else F.lit("")
@@ -113,15 +121,22 @@ def hot_keys(fact: DataFrame, columns: list[str], min_share: float, by_hour: boo
     found = (
         counted.join(F.broadcast(sizes), "hour")  # one row per hour
         .where(F.col("value").isNotNull() & (F.col("n") >= F.col("size") * min_share))
-        .select("name", "hour", "value").collect()
+        .select("name", "hour", "value")
     )
+    listed = found.limit(MAX_BROADCAST_ROWS + 1).collect()
     hot = {}
+    if len(listed) > MAX_BROADCAST_ROWS:
+        found = stored(found, "hot-keys")
+        for c in columns:
+            of_column = found.where(F.col("name") == c)
+            hot[c] = of_column.select(F.col("hour").alias("__hot_hour"), F.col("value").cast(types[c]).alias("__hot_key"))
+        return hot
     for c in columns:
-        rows = [{"hour": r["hour"], "value": r["value"]} for r in found if r["name"] == c]
+        rows = [{"hour": r["hour"], "value": r["value"]} for r in listed if r["name"] == c]
         if rows:
-            listed = F.from_json(F.lit(json.dumps(rows)), "array<struct<hour string, value string>>")
-            frame = fact.sparkSession.range(0, 1, 1, 1).select(F.inline(listed))
-            hot[c] = frame.select(F.col("hour").alias("__hot_hour"), F.col("value").cast(types[c]).alias("__hot_key"))
+            values = F.from_json(F.lit(json.dumps(rows)), "array<struct<hour string, value string>>")
+            frame = fact.sparkSession.range(0, 1, 1, 1).select(F.inline(values))
+            hot[c] = F.broadcast(frame.select(F.col("hour").alias("__hot_hour"), F.col("value").cast(types[c]).alias("__hot_key")))
     return hot
 
 

@@ -59,6 +59,11 @@ class StarLoads:
         self.small = local is not None
         self.loads = local if local is not None else index
 
+    def hours(self, table: str) -> list[str]:
+        """The hours for which ``table`` has loads."""
+        rows = self.loads.where(F.col("table_name") == table).select(HOUR).distinct().collect()
+        return sorted(r[HOUR] for r in rows if r[HOUR] is not None)
+
     def current(self, table: str, among: DataFrame | None = None, hours: list[str] | None = None) -> DataFrame:
         """Current rows of ``table``: per hour, the latest load (``among`` these rows of the load index)."""
         loads = (self.loads if among is None else among).where(F.col("table_name") == table)

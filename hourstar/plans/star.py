@@ -13,7 +13,7 @@ from hourstar.operators.star import flatten, star_dimensions, star_join
 from hourstar.operators.summaries import DEFAULT_METRICS, counts, totals
 from hourstar.plans.common import StarLoads, default_hour, landing, wide_all_hours, wide_at, wide_for_hours
 from hourstar.plans.jobs import Space, open_space
-from hourstar.session import bounded_broadcast, new_space
+from hourstar.session import bounded_broadcast, new_space, stored
 from hourstar.sources.landing import DIMENSIONS, FACT, HOUR, LOADED_AT
 from hourstar.sources.warehouse import load_partitions, replace_table
 
@@ -48,10 +48,12 @@ def wide_table_flat_export(spark: SparkSession, root: str, hour: str | None = No
 def wide_table_all_hours(spark: SparkSession, root: str, space: Space | None = None) -> DataFrame:
     """Hour-partitioned wide table of every fact hour, written in one job.
 
-    In a given ``space`` it replaces those hours of ``wide_table_hours``.
+    In a given ``space`` it replaces those hours of ``wide_table_hours``; an hour
+    whose facts no longer find their dimensions becomes empty.
     """
     table = (space or open_space(spark, "wide_hours")).table("wide_table_hours")
-    load_partitions(spark, wide_all_hours(spark, root), table, rebalance=True)
+    star = StarLoads(spark, root)
+    load_partitions(spark, wide_for_hours(star), table, rebalance=True, hours=star.hours(FACT))
     stored = spark.table(table)
     return stored.select(HOUR, *[c for c in stored.columns if c != HOUR])
 
@@ -94,23 +96,13 @@ def task_flow_star_counts(spark: SparkSession, root: str, space: Space | None =
 
     Each fact row counts (rows of dimension_1 with its id_1) x (rows of dimension_2
     with its id_2).  Fact rows are first counted per (code1, id_1, id_2) and the
-    dimensions per id, so the join never materialises the multiplied rows.
+    dimensions per id, so the join never materialises the multiplied rows.  The
+    combinations of one id can still be very many; the star join spreads them.
     """
-    fact = (
-        landing(spark, root, FACT)
-        .groupBy("code1", "id_1", "id_2")
-        .agg(F.count(F.lit(1)).alias("__n0"))
-    )
-    weight = F.col("__n0")
-    for k in (1, 2):
-        per_id = (
-            landing(spark, root, f"dimension_{k}")
-            .groupBy(F.col("id").alias(f"__id{k}"))
-            .agg(F.count(F.lit(1)).alias(f"__n{k}"))
-        )
-        fact = fact.join(per_id, F.col(f"id_{k}") == F.col(f"__id{k}"), "inner")
-        weight = weight * F.col(f"__n{k}")
-    counted = fact.groupBy("code1").agg(F.sum(weight).alias("row_count"))
+    combinations = landing(spark, root, FACT).groupBy("code1", "id_1", "id_2").agg(F.count(F.lit(1)).alias("n"))
+    per_id = [landing(spark, root, f"dimension_{k}").groupBy("id").agg(F.count(F.lit(1)).alias("n")) for k in (1, 2)]
+    joined = star_join(stored(combinations, "key-combinations"), star_dimensions(per_id))
+    counted = joined.groupBy("code1").agg(F.sum(F.col("n") * F.col("dim_1.n") * F.col("dim_2.n")).alias("row_count"))
     return _written(spark, counted, "code_counts", space)
 
 
@@ -229,7 +221,7 @@ def wide_table_carried_forward(spark: SparkSession, root: str, space: Space | No
         *[F.col(f"{s}.source_hour").alias(f"{s}_hour") for s in STRUCTS],
     )
     table = (space or open_space(spark, "wide_carried")).table("wide_table_carried_forward")
-    load_partitions(spark, wide, table, rebalance=True)
+    load_partitions(spark, wide, table, rebalance=True, hours=star.hours(FACT))
     stored = spark.table(table)
     return stored.select(HOUR, *[c for c in stored.columns if c != HOUR])
 
@@ -283,40 +275,21 @@ def totals_reconciliation(spark: SparkSession, root: str, hour: str | None = Non
     return names.join(found, "source", "left").withColumn("group_count", F.coalesce("group_count", F.lit(0).cast("long")))
 
 
-def _dimension_multiplicities(loads: StarLoads):
-    """Per dimension k: current rows per (hour, id) as ``__h, __id{k}, __m{k}``."""
-    out = []
-    for k, name in enumerate(DIMENSIONS, start=1):
-        out.append(
-            loads.current(name)
-            .groupBy(F.col(HOUR).alias(f"__h{k}"), F.col("id").alias(f"__id{k}"))
-            .agg(F.count(F.lit(1)).alias(f"__m{k}"))
-        )
-    return out
-
-
 def fact_key_counts(spark: SparkSession, root: str, loads: StarLoads | None = None) -> DataFrame:
     """Current fact rows counted per hour and key combination ``(id_1, id_2, id_3)``,
     with ``m_k`` the number of same-hour rows of dimension k matching ``id_k``
     (NULL when none).
 
-    The fact is reduced to key combinations before any join (a hot key collapses
-    to one row per task), and the dimensions to one row per hour and id, so the
-    left joins neither shuffle fact rows nor multiply them.
+    The fact is reduced to key combinations before any join, and the dimensions
+    to one row per hour and id, so fact rows are neither shuffled nor multiplied.
+    The star join spreads the combinations of a hot id over several tasks.
     """
     loads = loads or StarLoads(spark, root)
-    keys = (
-        loads.current(FACT)
-        .groupBy(HOUR, "id_1", "id_2", "id_3")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    for k, mult in enumerate(_dimension_multiplicities(loads), start=1):
-        keys = keys.join(
-            mult,
-            (F.col(HOUR) == F.col(f"__h{k}")) & (F.col(f"id_{k}") == F.col(f"__id{k}")),
-            "left",
-        ).drop(f"__h{k}", f"__id{k}").withColumnRenamed(f"__m{k}", f"m_{k}")
-    return keys
+    keys = [f"id_{k}" for k in (1, 2, 3)]
+    combinations = loads.current(FACT).groupBy(HOUR, *keys).agg(F.count(F.lit(1)).alias("n"))
+    per_id = [loads.current(d).groupBy(HOUR, "id").agg(F.count(F.lit(1)).alias("n")) for d in DIMENSIONS]
+    joined = star_join(stored(combinations, "key-combinations"), star_dimensions(per_id), same_hour=True, how="left")
+    return joined.select(HOUR, *keys, "n", *[F.col(f"dim_{k}.n").alias(f"m_{k}") for k in (1, 2, 3)])
 
 
 def star_join_loss_by_hour(spark: SparkSession, root: str) -> DataFrame:
