@@ -10,6 +10,9 @@ lineage short.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,12 +28,43 @@ LEDGER_SCHEMA = "table_name string, partition_time string, loaded_at timestamp,
 PROGRESS_SCHEMA = "step bigint, continues bigint, loads map<string, bigint>, open_versions string"
 
 
-def _ledger(spark: SparkSession, space: Space) -> str:
+def applied_loads(spark: SparkSession, space: Space) -> str:
     name = space.table("applied_loads")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({LEDGER_SCHEMA}) USING parquet")
     return name
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """One step of a job that follows the loads: those of one day, and all that are known by then."""
+
+    step: int
+    hours: list[str]
+    seen: DataFrame
+    pending: DataFrame
+
+
+def arrivals(spark: SparkSession, star: StarLoads, ledger: str, max_steps: int | None = None) -> Iterator[Arrivals]:
+    """The steps still to do: per UTC day, the loads that arrived on it and are not in ``ledger``.
+
+    A step is recorded in the ledger when the caller asks for the next one, so a
+    step that was stopped is done again.
+    """
+    key = ["table_name", HOUR, LOADED_AT]
+    loads = star.loads.select(*key).dropna().withColumn("arrival_day", utc_date(F.col(LOADED_AT)))
+    waiting = loads.join(spark.table(ledger).select(*key), key, "left_anti")
+    days = [r["arrival_day"] for r in waiting.select("arrival_day").distinct().orderBy("arrival_day").collect()]
+    done = spark.table(ledger).agg(F.max("step").alias("step")).first()["step"]
+    first = 0 if done is None else done + 1
+    for step, day in enumerate(days[:max_steps], start=first):
+        applied = spark.table(ledger).select(*key, F.lit(True).alias("applied"))
+        seen = loads.join(applied, key, "left").where(F.col("applied") | (F.col("arrival_day") == F.lit(day)))
+        pending = seen.where(F.col("applied").isNull())
+        hours = sorted(r[HOUR] for r in pending.select(HOUR).distinct().collect())
+        yield Arrivals(step, hours, seen, pending)
+        pending.select(*key, F.lit(step).cast("bigint").alias("step")).write.insertInto(ledger)
+
+
 def wide_table_incremental(
     spark: SparkSession, root: str, space: Space | None = None, max_steps: int | None = None
 ) -> DataFrame:
@@ -45,23 +79,10 @@ def wide_table_incremental(
     ``max_steps`` bounds how many steps this call applies.
     """
     space = space or open_space(spark, "wide_incremental")
-    ledger = _ledger(spark, space)
     target = space.table("wide_table_hours")
     star = StarLoads(spark, root)
-    key = ["table_name", HOUR, LOADED_AT]
-    loads = star.loads.select(*key).dropna().withColumn("arrival_day", utc_date(F.col(LOADED_AT)))
-    waiting = loads.join(spark.table(ledger).select(*key), key, "left_anti")
-    days = [r["arrival_day"] for r in waiting.select("arrival_day").distinct().orderBy("arrival_day").collect()]
-    done = spark.table(ledger).agg(F.max("step").alias("step")).first()["step"]
-    first = 0 if done is None else done + 1
-    for step, day in enumerate(days[:max_steps], start=first):
-        applied = spark.table(ledger).select(*key, F.lit(True).alias("applied"))
-        seen = loads.join(applied, key, "left").where(F.col("applied") | (F.col("arrival_day") == F.lit(day)))
-        pending = seen.where(F.col("applied").isNull())
-        hours = sorted(r[HOUR] for r in pending.select(HOUR).distinct().collect())
-        wide = wide_for_hours(star, hours, among=seen)
-        load_partitions(spark, wide, target, rebalance=True, hours=hours)
-        pending.select(*key, F.lit(step).cast("bigint").alias("step")).write.insertInto(ledger)
+    for new in arrivals(spark, star, applied_loads(spark, space), max_steps):
+        load_partitions(spark, wide_for_hours(star, new.hours, among=new.seen), target, rebalance=True, hours=new.hours)
     stored = spark.table(target)
     return stored.select(HOUR, *[c for c in stored.columns if c != HOUR])
 
