@@ -18,7 +18,7 @@ from hourstar.plans.common import StarLoads, wide_for_hours
 from hourstar.plans.incremental import applied_loads, arrivals
 from hourstar.plans.jobs import Space, open_space
 from hourstar.sources.landing import HOUR
-from hourstar.sources.warehouse import table_exists
+from hourstar.sources.warehouse import store_part
 
 EXACT = "decimal(38,18)"
 LARGEST_EXACT = 1e12
@@ -56,16 +56,6 @@ def contributions(wide: DataFrame) -> DataFrame:
         HOUR, name.alias("summary"), key_1.alias("key_1"), key_2.alias("key_2"), *KEPT, *[f"sum_{m}" for m in DEFAULT_METRICS])
 
 
-def _store_step(df: DataFrame, table: str, step: int) -> None:
-    """Keep ``df`` in ``table`` as the rows of ``step``, in place of those of an earlier try."""
-    rows = df.withColumn("step", F.lit(step).cast("bigint"))
-    if table_exists(df.sparkSession, table):
-        rows.write.insertInto(table, overwrite=True)
-    else:
-        # As a table option, the mode makes every later insert replace its own step only.
-        rows.write.option("partitionOverwriteMode", "dynamic").partitionBy("step").format("parquet").saveAsTable(table)
-
-
 def current_contributions(spark: SparkSession, space: Space, before: int, hours: list[str] | None = None) -> DataFrame:
     """The stored contributions of each hour from the last step below ``before`` that touched it."""
     ledger = spark.table(applied_loads(spark, space)).where(F.col("step") < before)
@@ -90,7 +80,7 @@ def star_totals_to_date(spark: SparkSession, root: str, space: Space | None = No
     star, ledger = StarLoads(spark, root), applied_loads(spark, space)
     hourly, cumulative = space.table("hour_contributions"), space.table("cumulative_summaries")
     for new in arrivals(spark, star, ledger, max_steps):
-        _store_step(contributions(wide_for_hours(star, new.hours, among=new.seen)), hourly, new.step)
+        store_part(contributions(wide_for_hours(star, new.hours, among=new.seen)), hourly, "step", new.step)
         changes = spark.table(hourly).where(F.col("step") == new.step).select(*GROUP, *KEPT)
         if new.step > 0:
             old = current_contributions(spark, space, new.step, new.hours)
@@ -98,7 +88,7 @@ def star_totals_to_date(spark: SparkSession, root: str, space: Space | None = No
             changes = changes.union(old.select(*GROUP, *[(-F.col(c)).cast(old.schema[c].dataType).alias(c) for c in KEPT])).union(before.select(*GROUP, *KEPT))
         kinds = {c: changes.schema[c].dataType for c in KEPT}
         total = changes.groupBy(*GROUP).agg(*[F.sum(c).cast(kinds[c]).alias(c) for c in KEPT]).where("wide_rows > 0")
-        _store_step(total, cumulative, new.step)
+        store_part(total, cumulative, "step", new.step)
     last = spark.table(ledger).agg(F.max("step").alias("step")).first()["step"]
     if last is None:
         empty = f"summary string, key_1 string, key_2 string, wide_rows bigint, {', '.join(f'total_{m} double' for m in DEFAULT_METRICS)}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourstar.functions.calendar import day_name, day_type, hour_key, hour_start, utc_date
+from hourstar.functions.calendar import day_name, day_type, hour_key, parse_hour_key, utc_date
 from hourstar.operators import runs
 from hourstar.plans.audit import landing_loads
 from hourstar.operators.labels import with_activity_label
@@ -40,7 +40,7 @@ def hour_key_report(spark: SparkSession, root: str) -> DataFrame:
         "run_id",
         hour_key(F.col("logical_date")).alias("logical_key"),
         hour_key(F.col("start_date")).alias("start_key"),
-        hour_start(F.col("start_date")).alias("start_hour"),
+        parse_hour_key(hour_key(F.col("start_date"))).alias("start_hour"),
         (hour_key(F.col("logical_date")) == F.col(HOUR)).alias("key_matches"),
     )
 

@@ -151,6 +151,16 @@ def replace_table(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
+def store_part(df: DataFrame, table: str, part: str, number: int) -> None:
+    """Keep ``df`` in ``table`` as the rows with this ``number`` in column ``part``, in place of those of an earlier try."""
+    rows = df.withColumn(part, F.lit(number).cast("bigint"))
+    if table_exists(df.sparkSession, table):
+        rows.write.insertInto(table, overwrite=True)
+    else:
+        # As a table option, the mode makes every later insert replace its own part only.
+        rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(part).format("parquet").saveAsTable(table)
+
+
 def query_to_table(
     spark: SparkSession,
     table: str,

@@ -36,7 +36,8 @@ def _ledger(spark: SparkSession, name: str) -> str:
 
 
 def store_arrivals(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> DataFrame:
-    """Keep the batch's rows in ``table`` under its id, replacing an earlier try; returns all kept rows."""
+    """Keep the batch's rows in ``table`` by hour and batch, replacing an earlier try; returns all kept rows of its hours."""
+    hours = [r[HOUR] for r in batch.select(HOUR).distinct().collect()]
     if table_exists(spark, table):
         evolve_schema(spark, table, batch.schema)
         kept = spark.table(table).drop("batch_id").schema
@@ -45,10 +46,10 @@ def store_arrivals(spark: SparkSession, batch: DataFrame, batch_id: int, table:
             F.col(have[f.name.lower()]).alias(f.name) if f.name.lower() in have else F.lit(None).cast(f.dataType).alias(f.name) for f in kept])
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.insertInto(table, overwrite=True)
     else:
-        # As a table option, the mode makes every later insert replace its own batch only.
+        # As a table option, the mode makes every later insert replace its own hours and batch only.
         new = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.option("partitionOverwriteMode", "dynamic")
-        new.partitionBy("batch_id").format("parquet").saveAsTable(table)
-    return spark.table(table).drop("batch_id")
+        new.partitionBy(HOUR, "batch_id").format("parquet").saveAsTable(table)
+    return spark.table(table).where(F.col(HOUR).isin(hours)).drop("batch_id")
 
 
 def rows_to_apply(batch: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def start_wide_table(streams: dict[str, DataFrame], target: str, checkpoint: str
             hours = sorted(r[HOUR] for r in batch.select(HOUR).distinct().collect())
             if not hours:
                 return
-            arrived = store_arrivals(spark, batch, batch_id, f"{target}_arrivals").where(F.col(HOUR).isin(hours))
+            arrived = store_arrivals(spark, batch, batch_id, f"{target}_arrivals")
             newest = arrived.groupBy("table_name", HOUR).agg(F.max(LOADED_AT).alias(LOADED_AT))
             current = arrived.join(bounded_broadcast(newest), ["table_name", HOUR, LOADED_AT], "left_semi")
             fact, *dims = [
