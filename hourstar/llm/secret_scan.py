@@ -51,28 +51,33 @@ _ROW = "struct<id:{id},text_key:bigint>"
 
 
 def trigram_index(docs: DataFrame, trigrams: Sequence[str], id_col: str, text_col: str) -> DataFrame:
-    """``block, trigram, rows``: the documents of each block whose lower-cased text holds the trigram."""
+    """``block, trigram, places, rows``: which documents of a block hold the trigram in their lower-cased text.
+
+    ``places`` are their numbers within the block.  The entry of the empty trigram
+    lists the ``rows`` of all its documents instead.
+    """
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
             found = defaultdict(list)
-            for row, text in zip(batch.column("row").to_pylist(), batch.column("text")):
+            for place, text in enumerate(batch.column("text")):
                 text = (text.as_py() or "").lower()
                 for trigram in trigrams:
                     if trigram in text:
-                        found[trigram].append(row)
+                        found[trigram].append(place)
             block = (TaskContext.get().partitionId() << 32) + number
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * len(found), pa.int64()), pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.list_(batch.column("row").type))],
-                names=["block", "trigram", "rows"])
+                [pa.array([block] * (len(found) + 1), pa.int64()), pa.array(["", *found], pa.string()), pa.array([None, *found.values()], pa.list_(pa.int32())),
+                 pa.array([batch.column("row").to_pylist(), *[None] * len(found)], pa.list_(batch.column("row").type))],
+                names=["block", "trigram", "places", "rows"])
 
     rows = docs.select(row_identity(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     kind = _ROW.format(id=docs.schema[id_col].dataType.simpleString())
-    return stored(rows.mapInArrow(postings, f"block long, trigram string, rows array<{kind}>"), "trigram-index")
+    return stored(rows.mapInArrow(postings, f"block long, trigram string, places array<int>, rows array<{kind}>"), "trigram-index")
 
 
 def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
     """``row, rules``: the rules whose trigram query a document meets."""
-    empty = F.array().cast(index.schema["rows"].dataType)
+    empty = F.array().cast("array<int>")
 
     def evaluate(query: Query) -> Column:
         if isinstance(query, str):
@@ -83,8 +88,12 @@ def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
             first = (F.array_intersect if kind == "and" else F.array_union)(first, part)
         return first
 
-    blocks = index.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("trigram", "rows"))).alias("lists"))
-    found = blocks.select(F.explode(F.array(*[F.struct(F.lit(kind).alias("rule"), evaluate(q).alias("rows")) for kind, q in queries.items()])).alias("x"))
+    def rows_at(places: Column) -> Column:
+        return F.transform(places, lambda place: F.get("members", place))
+
+    blocks = index.groupBy("block").agg(
+        F.map_from_entries(F.collect_list(F.struct("trigram", "places"))).alias("lists"), F.first("rows", ignorenulls=True).alias("members"))
+    found = blocks.select(F.explode(F.array(*[F.struct(F.lit(kind).alias("rule"), rows_at(evaluate(q)).alias("rows")) for kind, q in queries.items()])).alias("x"))
     return found.select("x.rule", F.explode("x.rows").alias("row")).groupBy("row").agg(F.collect_set("rule").alias("rules"))
 
 
