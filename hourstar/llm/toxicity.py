@@ -143,7 +143,9 @@ def learn_toxicity(
     rows = labelled.where(F.col(label_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     rows = rows.withColumn("lowest", _lowest_shingles("text"))
     for k in range(4):
-        rows = rows.withColumn("key", F.col("lowest")[k]).dropDuplicates(["toxic", "key"])
+        # Of near copies the text with the smallest hash stays, so reruns learn the same.
+        first = F.min_by(F.struct("text", "lowest"), F.xxhash64("text")).alias("first")
+        rows = rows.groupBy("toxic", F.col("lowest")[k].alias("key")).agg(first).select("toxic", "first.*")
     rows = stored(rows.select("text", "toxic"), "labelled")
     n, n_toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < n_toxic < n:
