@@ -3,10 +3,11 @@
 Every run hashes the shingles of a text and picks those below a threshold that
 falls with the size of its set, 1 / similarity of them on average.  Texts that
 pick the same shingle meet in a bucket.  Large buckets are split again on newly
-picked shared shingles; small ones are compared in full, first by short sketches
-and then by their sets.  Two texts at the
-threshold share a branch of one run with a known chance, and runs are repeated
-until the target recall is reached.  More similar pairs are found more surely.
+picked shared shingles, without the texts that share too little with any other to
+be similar; small ones are compared in full, first by short sketches and then by
+their sets.  Two texts at the threshold share a branch of one run with a known
+chance, and runs are repeated until the target recall is reached.  More similar
+pairs are found more surely.
 """
 
 from __future__ import annotations
@@ -98,14 +99,25 @@ def _sketches(words: int, similarity: float, runs: int, depth: int):
     return sketch
 
 
-def _buckets(sketches: DataFrame, depth: int) -> DataFrame:
+def _without_company(texts: DataFrame, similarity: float) -> DataFrame:
+    """Of ``texts``, those that no other of them can be similar to: too many of their shingles occur nowhere else."""
+    return (
+        texts.select("text", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        .groupBy("shingle").agg(F.min("text").alias("text"), F.max("text").alias("high"), F.max("size").alias("size")).where("text = high")
+        .groupBy("text").agg(F.count("*").alias("alone"), F.max("size").alias("size"))
+        .where(F.col("alone") > (1 - similarity + 1e-5) * F.col("size")).select("text")
+    )
+
+
+def _buckets(sketches: DataFrame, copies: DataFrame, similarity: float, depth: int) -> DataFrame:
     """``text, node, size``: the buckets to compare in full, each with two texts or more."""
-    def of_level(level: int) -> DataFrame:
+    def of_level(paths: DataFrame, level: int) -> DataFrame:
         own = F.filter(F.arrays_zip("nodes", "parents", "levels"), lambda x: x["levels"] == level)
         named = F.transform(own, lambda x: F.struct(x["nodes"].alias("node"), F.get("nodes", x["parents"]).alias("parent")))
-        return sketches.select("text", F.explode(named).alias("x")).select("text", "x.node", "x.parent")
+        return paths.select("text", F.explode(named).alias("x")).select("text", "x.node", "x.parent")
 
-    ready, rows = [], of_level(1)
+    ready, paths = [], sketches
+    rows = of_level(paths, 1)
     for level in range(1, depth + 1):
         # Copies of one text do not make a bucket; most buckets end here.
         shared = rows.groupBy("node").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low != high").select("node")
@@ -116,7 +128,14 @@ def _buckets(sketches: DataFrame, depth: int) -> DataFrame:
         large = sizes.where(F.col("size") > SMALL_BUCKET).select(F.col("node").alias("parent"))
         if last or large.isEmpty():
             break
-        rows = of_level(level + 1).join(large, "parent", "left_semi")
+        if level == 1:
+            # Texts that only share a common passage fill large buckets too, but need not be split further.
+            inside = members.join(large, F.col("node") == F.col("parent"), "left_semi").select("text").distinct()
+            inside = stored(copies.join(inside, "text", "left_semi").select(F.col("first_row").alias("row")), "texts-in-large-buckets")
+            texts = sketches.join(inside, "row", "left_semi")
+            alone = stored(_without_company(texts, similarity), "texts-without-company")
+            paths = stored(texts.select("text", "nodes", "parents", "levels").join(alone, "text", "left_anti"), "deeper-paths")
+        rows = of_level(paths, level + 1).join(large, "parent", "left_semi")
     buckets = ready[0]
     for more in ready[1:]:
         buckets = buckets.unionByName(more)
@@ -263,9 +282,9 @@ def similar_documents(
         "shingle-sketches",
     )
     known = sketches.where("text IS NOT NULL")
-    buckets = _buckets(known, depth)
     # Copies have equal sketches; the first row stands for its text.
     copies = stored(known.groupBy("text").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"), F.min("row").alias("first_row")), "text-copies")
+    buckets = _buckets(known, copies, similarity, depth)
     # Short sketches show which texts are worth comparing, and in which of their common buckets.
     worth = stored(_brought_together(buckets, copies, known, "outline").mapInArrow(_promising(similarity), "text long, node long, size long"), "promising-texts")
     links = stored(

@@ -9,7 +9,7 @@ import pytest
 
 from hourstar.llm.components import connected_components
 from hourstar.llm.exact_dedup import exact_duplicates
-from hourstar.llm.jaccard_join import runs_needed, similar_documents
+from hourstar.llm.jaccard_join import _without_company, runs_needed, similar_documents
 from hourstar.llm.repeated_passages import repeated_passages
 from hourstar.llm.suffix_array import repeated_places, suffix_array
 
@@ -69,6 +69,31 @@ def test_a_bucket_larger_than_a_block_loses_no_link(spark, monkeypatch):
     assert {(r.class_id, r.class_size, r.n_links) for r in got} == {(1, 40, 39)}
 
 
+def test_large_groups_of_copies_and_a_common_passage_against_all_pairs(spark):
+    """1,100 copies with random edits, most pairs near the threshold, among 400 texts that share one passage only."""
+    rng, base, passage = random.Random(8), words(5, 70), words(6, 30)
+    texts = [" ".join(w if rng.random() > 0.012 else f"edit{rng.randrange(10**6)}" for w in base) for _ in range(1100)]
+    texts += [" ".join(words(1000 + k, 40) + passage) for k in range(400)]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    places = {x: i for i, x in enumerate(set().union(*sets))}
+    has = np.zeros((len(sets), len(places)), np.float32)
+    for i, of in enumerate(sets):
+        has[i, [places[x] for x in of]] = 1
+    common, size = has @ has.T, has.sum(1)
+    links = (common >= 0.8 * (size[:, None] + size[None, :] - common) - 1e-3).sum(1) - 1
+    got = {r.doc_id: r for r in similar_documents(frame(spark, texts)).collect()}
+    found = np.array([got[i].n_links for i in range(1, len(texts) + 1)])
+    assert (found <= links).all() and found.sum() >= 0.99 * links.sum() and links[:1100].mean() > 300
+    assert (found[1100:] == 0).all() and all(got[i].class_id == i for i in range(1101, 1501))
+
+
+def test_texts_without_company_can_have_no_partner(spark):
+    """Of ten shingles two may occur nowhere else, three may not."""
+    sets = {1: range(10), 2: [*range(8), 20, 21], 3: [*range(7), 30, 31, 32], 4: [40]}
+    texts = spark.createDataFrame([(k, list(v)) for k, v in sets.items()], "text long, shingles array<int>")
+    assert {r.text for r in _without_company(texts, 0.8).collect()} == {3, 4}
+
+
 def test_runs_reach_the_recall():
     assert runs_needed(0.999, 2) == 11 and runs_needed(0.9, 1) < runs_needed(0.99, 1)
 
