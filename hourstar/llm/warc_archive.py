@@ -37,6 +37,18 @@ def build_dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[:size]
 
 
+def sample_starts(pages: DataFrame, id_col: str, payload_col: str, rows: int, row_bytes: int) -> list[bytes]:
+    """The first ``row_bytes`` bytes of up to ``rows`` payloads, spread evenly over all ids.
+
+    Ids are chosen first, so no task sends or gathers more than the sample.
+    Empty payloads are left out.
+    """
+    place = F.xxhash64(id_col)
+    last = pages.select(place.alias("place")).orderBy("place").limit(rows).agg(F.max("place")).first()[0]
+    starts = pages.where(place <= F.lit(last)).select(place.alias("place"), F.substring(F.col(payload_col).cast("binary"), 1, row_bytes).alias("start"))
+    return [bytes(r["start"]) for r in starts.where(F.length("start") > 0).orderBy("place", "start").limit(rows).collect()]
+
+
 def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(data) if data else None
 
@@ -60,7 +72,8 @@ def record(page: dict, date: str) -> bytes:
 
 def write_archives(
     pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
-    revisit_from: int = 1000, sample_rows: int = 2000, dictionary_size: int = 110_000, archive_bytes: int = 1 << 30,
+    revisit_from: int = 1000, sample_rows: int = 2000, sample_bytes: int = 16_384, dictionary_size: int = 110_000,
+    archive_bytes: int = 1 << 30,
 ) -> DataFrame:
     """Write one record per row into archives below ``folder`` and return their list ``path, records``.
 
@@ -68,7 +81,9 @@ def write_archives(
     id is a response, the others revisit it.  Null payloads are empty.  Rows that
     repeat id and payload are all responses.  ``folder`` must be one that all
     executors share.  A task that is tried again writes new archives; only those
-    in the returned list count.  An empty table makes an empty list.
+    in the returned list count.  An empty table makes an empty list.  The
+    dictionary is built from the first ``sample_bytes`` of ``sample_rows`` payloads;
+    every record is compressed whole, whatever the dictionary holds.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload"))
     repeated = stored(
@@ -79,8 +94,7 @@ def write_archives(
     same = (F.sha1("payload") == F.col("digest")) & (F.length("payload") == F.col("size"))
     rows = rows.join(repeated, same, "left").select(
         "id", "url", "payload", F.when(~F.col("id").eqNullSafe(F.col("first_id")), F.col("first_id")).alias("refers_to"))
-    sample = pages.select(F.xxhash64(id_col).alias("place"), F.col(payload_col).cast("binary").alias("payload")).where(F.length("payload") > 0)
-    shared = build_dictionary([bytes(r["payload"]) for r in sample.orderBy("place").limit(sample_rows).toLocalIterator()], dictionary_size)
+    shared = build_dictionary(sample_starts(pages, id_col, payload_col, sample_rows, sample_bytes), dictionary_size)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
