@@ -14,13 +14,17 @@ dimensions can be as large as the fact.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourstar.session import MAX_BROADCAST_ROWS, stored
-from hourstar.sources.landing import HOUR, LOAD_COLUMNS
+from hourstar.sources.landing import FACT, HOUR, LOAD_COLUMNS
+
+# Fact rows of an hour that are joined in one task.
+PIECE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -88,6 +92,41 @@ def star_join(
     return out
 
 
+def hour_sizes(counts: DataFrame) -> dict[str, tuple[int, int]]:
+    """Fact rows and dimension rows per hour, from ``table_name, partition_time, row_count`` of the star tables."""
+    sizes = {}
+    for r in counts.select("table_name", HOUR, "row_count").collect():
+        fact, dims = sizes.get(r[HOUR], (0, 0))
+        sizes[r[HOUR]] = (fact + r["row_count"], dims) if r["table_name"] == FACT else (fact, dims + r["row_count"])
+    return sizes
+
+
+def star_join_by_hour(fact: DataFrame, dims: list[Dimension], sizes: dict[str, tuple[int, int]]) -> DataFrame:
+    """The inner :func:`star_join` within each hour, laid out by hour for writing.
+
+    Rows of an hour are brought together before they are joined, so only the
+    narrow fact rows are shuffled, once, and never the wide ones.  ``sizes`` tells
+    about how many fact and dimension rows each hour has.  Hours of more than
+    ``PIECE_ROWS`` fact rows are cut into pieces by a hash of the row, which also
+    spreads hot keys, and each piece gets a copy of the hour's dimension rows.
+    Where these copies would outnumber the fact rows, the joins shuffle by key instead.
+
+    Write the result with ``load_partitions(..., keep_layout=True)``.
+    """
+    pieces = {hour: math.ceil(rows / PIECE_ROWS) for hour, (rows, _) in sizes.items() if rows > PIECE_ROWS}
+    if sum(pieces[h] * sizes[h][1] for h in pieces) > sum(rows for rows, _ in sizes.values()):
+        return star_join(fact, dims, same_hour=True).hint("rebalance", HOUR)
+    number = F.coalesce(F.from_json(F.lit(json.dumps(pieces)), "map<string,int>")[F.col(HOUR)], F.lit(1))
+    out = fact.withColumn("__piece", F.pmod(F.xxhash64(*fact.columns), number).cast("int")).repartition(HOUR, "__piece")
+    for dim in dims:
+        side = dim.df.select(
+            F.col(HOUR).alias("__hour"), F.explode(F.sequence(F.lit(0), number - 1)).alias("__copy"),
+            F.col(dim.dim_key).alias("__key"), nest(dim.df, dim.alias)).repartition("__hour", "__copy")
+        same = (F.col(HOUR) == F.col("__hour")) & (F.col("__piece") == F.col("__copy")) & (F.col(dim.fact_key) == F.col("__key"))
+        out = out.join(side, same).drop("__hour", "__copy", "__key")
+    return out.drop("__piece")
+
+
 def _marked(df: DataFrame, key: str, hour: str | None, hot: DataFrame | None, name: str, if_hot: Column, otherwise: Column) -> DataFrame:
     """``df`` with column ``name``: ``if_hot`` where ``key`` is hot (in its hour), else ``otherwise``."""
     if hot is None:

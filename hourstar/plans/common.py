@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourstar.operators.star import star_dimensions, star_join
+from hourstar.operators.star import hour_sizes, star_dimensions, star_join, star_join_by_hour
 from hourstar.session import small_frame
 from hourstar.sources.landing import (
     DIMENSIONS,
@@ -64,6 +64,11 @@ class StarLoads:
         rows = self.loads.where(F.col("table_name") == table).select(HOUR).distinct().collect()
         return sorted(r[HOUR] for r in rows if r[HOUR] is not None)
 
+    def sizes(self, hours: list[str] | None = None) -> dict[str, tuple[int, int]]:
+        """Per hour, the rows of its largest fact load, and those of its largest dimension loads together."""
+        loads = self.loads if hours is None else self.loads.where(F.col(HOUR).isin(hours))
+        return hour_sizes(loads.groupBy("table_name", HOUR).agg(F.max("row_count").alias("row_count")))
+
     def current(self, table: str, among: DataFrame | None = None, hours: list[str] | None = None) -> DataFrame:
         """Current rows of ``table``: per hour, the latest load (``among`` these rows of the load index)."""
         loads = (self.loads if among is None else among).where(F.col("table_name") == table)
@@ -116,14 +121,20 @@ def wide_at(spark: SparkSession, root: str, hour: str) -> DataFrame:
     return star_join(fact, star_dimensions(dims))
 
 
-def wide_for_hours(star: StarLoads, hours: list[str] | None = None, among: DataFrame | None = None) -> DataFrame:
+def wide_for_hours(
+    star: StarLoads, hours: list[str] | None = None, among: DataFrame | None = None, by_hour: bool = False
+) -> DataFrame:
     """The wide table of ``hours`` (default: all), with ``partition_time`` first.
 
     Joins the current loads of each hour, or the latest ``among`` these rows of the load index.
+    With ``by_hour`` the rows are laid out by hour, to be written with ``keep_layout``.
     """
     fact = star.current(FACT, among=among, hours=hours).drop(LOADED_AT)
     dims = [star.current(d, among=among, hours=hours) for d in DIMENSIONS]
-    wide = star_join(fact, star_dimensions(dims), same_hour=True)
+    if by_hour:
+        wide = star_join_by_hour(fact, star_dimensions(dims), star.sizes(hours))
+    else:
+        wide = star_join(fact, star_dimensions(dims), same_hour=True)
     return wide.select(HOUR, *[c for c in wide.columns if c != HOUR])
 
 

@@ -53,7 +53,7 @@ def wide_table_all_hours(spark: SparkSession, root: str, space: Space | None = N
     """
     table = (space or open_space(spark, "wide_hours")).table("wide_table_hours")
     star = StarLoads(spark, root)
-    load_partitions(spark, wide_for_hours(star), table, rebalance=True, hours=star.hours(FACT))
+    load_partitions(spark, wide_for_hours(star, by_hour=True), table, hours=star.hours(FACT), keep_layout=True)
     stored = spark.table(table)
     return stored.select(HOUR, *[c for c in stored.columns if c != HOUR])
 

@@ -19,8 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourstar.session import configured
 from hourstar.sources.landing import HOUR, LOAD_COLUMNS
 
+JOIN_AS_LAID_OUT = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Many small partitions, which Spark combines, hold even numbers of hours.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1000",
+}
+
 
 class SchemaChangeError(ValueError):
     """A load changes the type of an existing column."""
@@ -110,7 +117,7 @@ def load_partition(spark: SparkSession, df: DataFrame, table: str, hour: str) ->
 
 
 def load_partitions(
-    spark: SparkSession, df: DataFrame, table: str, rebalance: bool = False, hours: list[str] | None = None
+    spark: SparkSession, df: DataFrame, table: str, rebalance: bool = False, hours: list[str] | None = None, keep_layout: bool = False
 ) -> None:
     """Replace every hour present in ``df`` (by its ``partition_time``) in one job.
 
@@ -119,7 +126,9 @@ def load_partitions(
     :func:`load_partition` does.  With ``rebalance`` the rows are first shuffled
     by hour into partitions of the advisory size (large hours split, small ones
     combined), so each hour gets a few well-sized files even when the rows
-    arrive clustered by something else, such as a join key.
+    arrive clustered by something else, such as a join key.  With ``keep_layout``
+    the joins in ``df`` work on rows that it has brought together by hour, instead
+    of shuffling them again by all join keys.
     """
     data = _prepare(spark, df, table)
     if hours:
@@ -132,7 +141,8 @@ def load_partitions(
     session = aligned.sparkSession
     aligned.createOrReplaceTempView(view)
     try:
-        session.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({HOUR}) SELECT * FROM {view}")
+        with configured(session, JOIN_AS_LAID_OUT if keep_layout else {}):
+            session.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({HOUR}) SELECT * FROM {view}")
     finally:
         session.catalog.dropTempView(view)
 
