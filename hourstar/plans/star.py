@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 
 from hourstar.functions.calendar import day_type, key_date
 from hourstar.operators.dimensions import carried_snapshots
-from hourstar.operators.star import flatten, star_dimensions, star_join
+from hourstar.operators.star import flatten, star_dimensions, star_join, star_join_by_hour
 from hourstar.operators.summaries import DEFAULT_METRICS, counts, totals
 from hourstar.plans.common import StarLoads, default_hour, landing, wide_all_hours, wide_at, wide_for_hours
 from hourstar.plans.jobs import Space, open_space
@@ -215,13 +215,13 @@ def wide_table_carried_forward(spark: SparkSession, root: str, space: Space | No
         carried_snapshots(star.current(d), fact.select(F.col(f"id_{k}").alias("id"), HOUR).dropna().distinct())
         for k, d in enumerate(DIMENSIONS, start=1)
     ]
-    wide = star_join(fact, star_dimensions(dims), same_hour=True)
+    wide = star_join_by_hour(fact, star_dimensions(dims), star.sizes())
     wide = wide.select(
         *[F.col(s).dropFields("source_hour").alias(s) if s in STRUCTS else s for s in wide.columns],
         *[F.col(f"{s}.source_hour").alias(f"{s}_hour") for s in STRUCTS],
     )
     table = (space or open_space(spark, "wide_carried")).table("wide_table_carried_forward")
-    load_partitions(spark, wide, table, rebalance=True, hours=star.hours(FACT))
+    load_partitions(spark, wide, table, hours=star.hours(FACT), keep_layout=True)
     stored = spark.table(table)
     return stored.select(HOUR, *[c for c in stored.columns if c != HOUR])
 
