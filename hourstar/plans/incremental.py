@@ -82,7 +82,7 @@ def wide_table_incremental(
     target = space.table("wide_table_hours")
     star = StarLoads(spark, root)
     for new in arrivals(spark, star, applied_loads(spark, space), max_steps):
-        load_partitions(spark, wide_for_hours(star, new.hours, among=new.seen), target, rebalance=True, hours=new.hours)
+        load_partitions(spark, wide_for_hours(star, new.hours, among=new.seen, by_hour=True), target, hours=new.hours, keep_layout=True)
     stored = spark.table(target)
     return stored.select(HOUR, *[c for c in stored.columns if c != HOUR])
 
