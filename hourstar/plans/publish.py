@@ -40,7 +40,7 @@ def ready_hours_publish(spark: SparkSession, root: str, space: Space | None = No
     # One row per hour.
     status = waiting_hours(landing(spark, root, "load_runs"), star.loads).collect()
     ready = sorted(r[HOUR] for r in status if not r["waiting_for"])
-    load_partitions(spark, wide_for_hours(star, ready), space.table("wide_table_hours"), rebalance=True, hours=ready)
+    load_partitions(spark, wide_for_hours(star, ready, by_hour=True), space.table("wide_table_hours"), hours=ready, keep_layout=True)
     wide = spark.table(space.table("wide_table_hours")).where(F.col(HOUR).isin(ready))
     for name, keys in SUMMARIES.items():
         load_partitions(spark, totals(wide, [HOUR, *keys]), space.table(name), rebalance=True, hours=ready)
