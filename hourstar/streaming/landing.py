@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hourstar.operators.star import star_dimensions, star_join
+from hourstar.operators.star import hour_sizes, star_dimensions, star_join_by_hour
 from hourstar.operators.summaries import totals
 from hourstar.session import bounded_broadcast
 from hourstar.sources.landing import DIMENSIONS, FACT, HOUR, LOADED_AT, data_columns
@@ -131,13 +131,14 @@ def start_wide_table(streams: dict[str, DataFrame], target: str, checkpoint: str
             if not hours:
                 return
             arrived = store_arrivals(spark, batch, batch_id, f"{target}_arrivals")
-            newest = arrived.groupBy("table_name", HOUR).agg(F.max(LOADED_AT).alias(LOADED_AT))
-            current = arrived.join(bounded_broadcast(newest), ["table_name", HOUR, LOADED_AT], "left_semi")
+            newest = bounded_broadcast(
+                arrived.groupBy("table_name", HOUR).agg(F.max(LOADED_AT).alias(LOADED_AT), F.count(F.lit(1)).alias("row_count")))
+            current = arrived.join(newest, ["table_name", HOUR, LOADED_AT], "left_semi")
             fact, *dims = [
                 current.where(F.col("table_name") == name).select(HOUR, *data_columns(streams[name])) for name in (FACT, *DIMENSIONS)
             ]
-            wide = star_join(fact, star_dimensions(dims), same_hour=True)
-            load_partitions(spark, wide, target, rebalance=True, hours=hours)
+            wide = star_join_by_hour(fact, star_dimensions(dims), hour_sizes(newest))
+            load_partitions(spark, wide, target, hours=hours, keep_layout=True)
         finally:
             batch.unpersist()
 
