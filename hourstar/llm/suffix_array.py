@@ -46,9 +46,16 @@ def suffix_array(text: np.ndarray, depth: int, eights: np.ndarray | None = None)
     for step in _steps(depth):
         if not len(tied):
             break
-        key = eights[places[tied] + step]
-        order = np.lexsort((key, group[tied]))
-        places[tied], key, of = places[tied][order], key[order], group[tied][order]
+        key, of = eights[places[tied] + step], group[tied]
+        if step:
+            # Groups whose members agree in this piece as well are in order already.
+            mixed = np.zeros(len(places), bool)
+            mixed[of[1:][(key[1:] != key[:-1]) & (of[1:] == of[:-1])]] = True
+            some = np.flatnonzero(mixed[of])
+            order = some[np.lexsort((key[some], of[some]))]
+        else:
+            some, order = slice(None), np.argsort(key)
+        places[tied[some]], key[some] = places[tied[order]], key[order]
         new = np.append(True, (key[1:] != key[:-1]) | (of[1:] != of[:-1]))
         starts = np.flatnonzero(new)
         # A group is named by the place of its first member, so names stay in order.
