@@ -99,6 +99,18 @@ def _sketches(words: int, similarity: float, runs: int, depth: int):
     return sketch
 
 
+def _chosen_rows(sketches: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``sketches`` whose ``row`` is among ``rows``.
+
+    Sketches are long, so they stay where they are: every task gets the choice, at one bit per row of the table.
+    """
+    part, place = F.expr("row div 32768"), F.col("row") % 32768
+    bits = rows.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = sketches.join(F.broadcast(bits), part == F.col("part")).where(F.getbit(byte, (place % 8).cast("int")) == 1)
+    return found.drop("part", "bits")
+
+
 def _without_company(texts: DataFrame, similarity: float) -> DataFrame:
     """Of ``texts``, those that no other of them can be similar to: too many of their shingles occur nowhere else."""
     return (
@@ -131,10 +143,10 @@ def _buckets(sketches: DataFrame, copies: DataFrame, similarity: float, depth: i
         if level == 1:
             # Texts that only share a common passage fill large buckets too, but need not be split further.
             inside = members.join(large, F.col("node") == F.col("parent"), "left_semi").select("text").distinct()
-            inside = stored(copies.join(inside, "text", "left_semi").select(F.col("first_row").alias("row")), "texts-in-large-buckets")
-            texts = sketches.join(inside, "row", "left_semi")
-            alone = stored(_without_company(texts, similarity), "texts-without-company")
-            paths = stored(texts.select("text", "nodes", "parents", "levels").join(alone, "text", "left_anti"), "deeper-paths")
+            inside = stored(copies.join(inside, "text", "left_semi").select("text", F.col("first_row").alias("row")), "texts-in-large-buckets")
+            alone = stored(_without_company(_chosen_rows(sketches, inside), similarity), "texts-without-company")
+            split = _chosen_rows(sketches, inside.join(alone, "text", "left_anti"))
+            paths = stored(split.select("text", "nodes", "parents", "levels"), "deeper-paths")
         rows = of_level(paths, level + 1).join(large, "parent", "left_semi")
     buckets = ready[0]
     for more in ready[1:]:
@@ -242,7 +254,8 @@ def _comparisons(similarity: float):
 def _brought_together(buckets: DataFrame, copies: DataFrame, sketches: DataFrame, payload: str) -> DataFrame:
     """Rows of each bucket side by side, with ``payload`` of their texts; large buckets as pairs of blocks."""
     places = buckets.groupBy("text").agg(F.sort_array(F.collect_set(F.struct("node", "size"))).alias("places")).join(copies, "text")
-    chosen = sketches.select(F.col("row").alias("first_row"), payload).join(places, "first_row")
+    places = stored(places.withColumnRenamed("first_row", "row"), "places-of-texts")
+    chosen = _chosen_rows(sketches.select("row", payload), places).join(places, "row")
     n_blocks = F.ceil(F.col("place.size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("text", "place.node"), n_blocks).cast("int")
     return (
