@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourstar.llm.common import stored
@@ -41,25 +42,16 @@ def runs_needed(recall: float, depth: int) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - survives))
 
 
-def _paths(shingles: np.ndarray, similarity: float, runs: int, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of a set on all levels: their ids, the places of their parents in that list and their levels."""
+def _picked(shingles: np.ndarray, parents: np.ndarray, similarity: float) -> np.ndarray:
+    """Distinct buckets that a set goes to from ``parents``: one for every shingle picked there."""
     limit = np.uint64(min(2**64 - 1, int(2**64 / (similarity * len(shingles)))))
-    parents = mix(np.arange(1, runs + 1, dtype=np.uint64))
-    found, first = [], 0
-    for level in range(1, depth + 1):
-        nodes, above = [], []
-        step = max(1, 2_000_000 // len(shingles))
-        for i in range(0, len(parents), step):
-            seeds = parents[i : i + step, None]
-            picked, which = np.nonzero(shingles[None, :] * (mix(seeds) | np.uint64(1)) + mix(~seeds) <= limit)
-            above.append(first + i + picked)
-            nodes.append(mix(parents[i : i + step][picked] + shingles[which]))
-        if not nodes:
-            break
-        first = sum(len(f[0]) for f in found)
-        parents = np.concatenate(nodes)
-        found.append((parents, np.concatenate(above).astype(np.int32), np.full(len(parents), level, np.int8)))
-    return tuple(np.concatenate(x) for x in zip(*found))
+    nodes = [np.empty(0, np.uint64)]
+    step = max(1, 2_000_000 // len(shingles))
+    for i in range(0, len(parents), step):
+        seeds = parents[i : i + step, None]
+        picked, which = np.nonzero(shingles[None, :] * (mix(seeds) | np.uint64(1)) + mix(~seeds) <= limit)
+        nodes.append(mix(parents[i : i + step][picked] + shingles[which]))
+    return np.unique(np.concatenate(nodes))
 
 
 def _outline(shingles: np.ndarray) -> bytes:
@@ -77,12 +69,14 @@ def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(kind.to_pandas_dtype()), kind))
 
 
-def _sketches(words: int, similarity: float, runs: int, depth: int):
+def _sketches(words: int, similarity: float, runs: int):
+    first = mix(np.arange(1, runs + 1, dtype=np.uint64))
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts, sets, paths, outlines = [], [], [], []
+                texts, sets, nodes, outlines = [], [], [], []
                 for text in part.column("text"):
                     shingles = shingle_set(text.as_py(), words)
                     # A text is known by a hash over its whole set of shingles; one without words is not known at all.
@@ -90,15 +84,25 @@ def _sketches(words: int, similarity: float, runs: int, depth: int):
                     texts.append(int(key.view(np.int64)[0]) if len(shingles) else None)
                     sets.append((shingles >> np.uint64(32)).astype(np.uint32).view(np.int32))
                     outlines.append(_outline(shingles))
-                    paths.append(_paths(shingles, similarity, runs, depth) if len(shingles) else (np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int8)))
+                    nodes.append(_picked(shingles, first, similarity).view(np.int64) if len(shingles) else np.empty(0, np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("text_key"), pa.array(texts, pa.int64()), _lists(sets, pa.int32()),
-                     _lists([p[0].view(np.int64) for p in paths], pa.int64()), _lists([p[1] for p in paths], pa.int32()),
-                     _lists([p[2] for p in paths], pa.int8()), pa.array(outlines, pa.binary())],
-                    names=["id", "text_key", "text", "shingles", "nodes", "parents", "levels", "outline"])
+                     _lists(nodes, pa.int64()), pa.array(outlines, pa.binary())],
+                    names=["id", "text_key", "text", "shingles", "nodes", "outline"])
     return sketch
 
 
+def _splits(similarity: float):
+    """Buckets one level further down, from the shingles of a text and the large buckets that hold it."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, shingles, parents in zip(*(batch.column(c) for c in ("text", "shingles", "parents"))):
+                spread = mix(shingles.values.to_numpy().view(np.uint32).astype(np.uint64))
+                nodes = _picked(spread, parents.values.to_numpy().view(np.uint64), similarity).view(np.int64)
+                yield pa.RecordBatch.from_pydict({"text": pa.array(np.full(len(nodes), text.as_py())), "node": pa.array(nodes)})
+    return split
+
+
 def _chosen_rows(sketches: DataFrame, rows: DataFrame) -> DataFrame:
     """The ``sketches`` whose ``row`` is among ``rows``.
 
@@ -111,10 +115,14 @@ def _chosen_rows(sketches: DataFrame, rows: DataFrame) -> DataFrame:
     return found.drop("part", "bits")
 
 
-def _without_company(texts: DataFrame, similarity: float) -> DataFrame:
-    """Of ``texts``, those that no other of them can be similar to: too many of their shingles occur nowhere else."""
+def _without_company(texts: DataFrame, similarity: float, share: float = 1) -> DataFrame:
+    """Of ``texts``, those that no other of them can be similar to: too many of their shingles occur nowhere else.
+
+    With a smaller ``share`` of all shingles, fewer of these texts are found, but never others.
+    """
     return (
         texts.select("text", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        .where(F.col("shingle") < share * 2**32 - 2**31)
         .groupBy("shingle").agg(F.min("text").alias("text"), F.max("text").alias("high"), F.max("size").alias("size")).where("text = high")
         .groupBy("text").agg(F.count("*").alias("alone"), F.max("size").alias("size"))
         .where(F.col("alone") > (1 - similarity + 1e-5) * F.col("size")).select("text")
@@ -123,35 +131,31 @@ def _without_company(texts: DataFrame, similarity: float) -> DataFrame:
 
 def _buckets(sketches: DataFrame, copies: DataFrame, similarity: float, depth: int) -> DataFrame:
     """``text, node, size``: the buckets to compare in full, each with two texts or more."""
-    def of_level(paths: DataFrame, level: int) -> DataFrame:
-        own = F.filter(F.arrays_zip("nodes", "parents", "levels"), lambda x: x["levels"] == level)
-        named = F.transform(own, lambda x: F.struct(x["nodes"].alias("node"), F.get("nodes", x["parents"]).alias("parent")))
-        return paths.select("text", F.explode(named).alias("x")).select("text", "x.node", "x.parent")
-
-    ready, paths = [], sketches
-    rows = of_level(paths, 1)
+    whole = Window.partitionBy("node")
+    # Copies of one text do not make a bucket.
+    rows = _chosen_rows(sketches, copies.select(F.col("first_row").alias("row"))).select("text", F.explode("nodes").alias("node"))
+    ready = []
     for level in range(1, depth + 1):
-        # Copies of one text do not make a bucket; most buckets end here.
-        shared = rows.groupBy("node").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low != high").select("node")
-        members = stored(rows.join(shared, "node", "left_semi").select("text", "node").distinct(), "bucket-members")
-        sizes = stored(members.groupBy("node").agg(F.count("*").alias("size")), "bucket-sizes")
+        members = rows.withColumns({"size": F.count("*").over(whole), "texts": F.bit_xor("text").over(whole)}).where("size > 1")
+        members = stored(members, "bucket-members")  # most buckets end here
         last = level == depth
-        ready.append(members.join(sizes if last else sizes.where(F.col("size") <= SMALL_BUCKET), "node"))
-        large = sizes.where(F.col("size") > SMALL_BUCKET).select(F.col("node").alias("parent"))
+        ready.append(members if last else members.where(F.col("size") <= SMALL_BUCKET))
+        large = members.where(F.col("size") > SMALL_BUCKET)
         if last or large.isEmpty():
             break
         if level == 1:
             # Texts that only share a common passage fill large buckets too, but need not be split further.
-            inside = members.join(large, F.col("node") == F.col("parent"), "left_semi").select("text").distinct()
-            inside = stored(copies.join(inside, "text", "left_semi").select("text", F.col("first_row").alias("row")), "texts-in-large-buckets")
-            alone = stored(_without_company(_chosen_rows(sketches, inside), similarity), "texts-without-company")
-            split = _chosen_rows(sketches, inside.join(alone, "text", "left_anti"))
-            paths = stored(split.select("text", "nodes", "parents", "levels"), "deeper-paths")
-        rows = of_level(paths, level + 1).join(large, "parent", "left_semi")
-    buckets = ready[0]
-    for more in ready[1:]:
-        buckets = buckets.unionByName(more)
-    return stored(buckets.select("text", "node", "size"), "buckets")
+            # A part of the shingles shows this for most of them.
+            inside = copies.join(large.select("text").distinct(), "text", "left_semi").select("text", F.col("first_row").alias("row"))
+            inside = stored(inside, "texts-in-large-buckets")
+            for share in (min(1, 1.5 * (1 - similarity)), 1):
+                alone = _without_company(_chosen_rows(sketches, inside), similarity, share)
+                inside = stored(inside.join(alone, "text", "left_anti"), "texts-to-split")
+        parents = large.join(inside, "text").groupBy("row", "text").agg(F.collect_list("node").alias("parents"))
+        rows = _chosen_rows(sketches.select("row", "shingles"), inside).join(parents, "row").select("text", "shingles", "parents")
+        rows = rows.mapInArrow(_splits(similarity), "text long, node long")
+    # Of buckets with the same texts, one is enough.
+    return stored(reduce(DataFrame.union, ready).groupBy("text", "size", "texts").agg(F.min("node").alias("node")).drop("texts"), "buckets")
 
 
 def _shared(lists: list[np.ndarray]) -> np.ndarray:
@@ -173,9 +177,9 @@ def _shared(lists: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _compare(members: list[tuple], node: int, similarity: float) -> dict[str, list]:
+def _compare(members: list[tuple], similarity: float) -> dict[str, list]:
     """Links among the texts of one bucket, or between two blocks of it."""
-    texts, copies, sides, sets, nodes = zip(*members)
+    texts, copies, sides, sets, earlier = zip(*members)
     sizes, copies, sides = np.array([len(s) for s in sets], np.float32), np.array(copies), np.array(sides)
     common = _shared(list(sets))
     linked = common >= np.float32(similarity - 1e-6) * (sizes[:, None] + sizes[None, :] - common)
@@ -187,7 +191,7 @@ def _compare(members: list[tuple], node: int, similarity: float) -> dict[str, li
         return {}
     linked = linked[np.ix_(some, some)]
     # A pair that meets in several buckets counts in the one with the smallest id.
-    counted = linked & (_shared([nodes[i][nodes[i] < node] for i in some]) == 0)
+    counted = linked & (_shared([earlier[i] for i in some]) == 0)
     texts = np.array(texts)[some]
     root = texts.copy()
     while True:
@@ -199,12 +203,12 @@ def _compare(members: list[tuple], node: int, similarity: float) -> dict[str, li
 
 
 def _members(batches: Iterator[pa.RecordBatch], payload: str) -> Iterator[tuple[tuple, list[tuple]]]:
-    """Members ``(text, copies, side, payload, buckets)`` of each bucket or pair of blocks, from rows sorted by them."""
+    """Members ``(text, copies, side, payload, earlier)`` of each bucket or pair of blocks, from rows sorted by them."""
     key, members = None, []
     for batch in batches:
         keys = zip(*(batch.column(c).to_pylist() for c in ("node", "low", "high", "size")))
         columns = [batch.column(c).to_pylist() for c in ("text", "copies", "side")]
-        for name in (payload, "buckets"):
+        for name in (payload, "earlier"):
             column = batch.column(name)
             if pa.types.is_list(column.type):
                 values, ends = column.values.to_numpy(), column.offsets.to_numpy()
@@ -225,7 +229,7 @@ def _promising(similarity: float):
     """Members with a partner that looks similar and that no bucket with a smaller id holds as well."""
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (node, _, _, size), members in _members(batches, "outline"):
-            texts, _, sides, outlines, buckets = zip(*members)
+            texts, _, sides, outlines, earlier = zip(*members)
             sketch, sides = np.frombuffer(b"".join(outlines), np.uint8).reshape(-1, OUTLINE), np.array(sides)
             filled = (sketch > 0).astype(np.float32)
             either = filled.sum(1)[:, None] + filled.sum(1)[None, :] - filled @ filled.T
@@ -236,7 +240,7 @@ def _promising(similarity: float):
             np.fill_diagonal(near, False)
             some = np.flatnonzero(near.any(1))
             if len(some):
-                first = _shared([buckets[i][buckets[i] < node] for i in some]) == 0
+                first = _shared([earlier[i] for i in some]) == 0
                 some = some[(near[np.ix_(some, some)] & first).any(1)]
                 yield pa.RecordBatch.from_pydict({
                     "text": pa.array(np.array(texts)[some]), "node": pa.array(np.full(len(some), node)), "size": pa.array(np.full(len(some), size))})
@@ -245,25 +249,29 @@ def _promising(similarity: float):
 
 def _comparisons(similarity: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, members in _members(batches, "shingles"):
-            if found := _compare(members, key[0], similarity):
+        for _, members in _members(batches, "shingles"):
+            if found := _compare(members, similarity):
                 yield pa.RecordBatch.from_pydict(found)
     return compare
 
 
 def _brought_together(buckets: DataFrame, copies: DataFrame, sketches: DataFrame, payload: str) -> DataFrame:
-    """Rows of each bucket side by side, with ``payload`` of their texts; large buckets as pairs of blocks."""
+    """Rows of each bucket side by side, with ``payload`` of their texts; large buckets as pairs of blocks.
+
+    ``earlier`` lists the buckets of the text with smaller ids.
+    """
     places = buckets.groupBy("text").agg(F.sort_array(F.collect_set(F.struct("node", "size"))).alias("places")).join(copies, "text")
     places = stored(places.withColumnRenamed("first_row", "row"), "places-of-texts")
     chosen = _chosen_rows(sketches.select("row", payload), places).join(places, "row")
     n_blocks = F.ceil(F.col("place.size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("text", "place.node"), n_blocks).cast("int")
     return (
-        chosen.select("text", "copies", payload, F.transform("places", lambda p: p["node"]).alias("buckets"), F.explode("places").alias("place"))
+        chosen.select("text", "copies", payload, F.transform("places", lambda p: p["node"]).alias("nodes"), F.posexplode("places").alias("before", "place"))
+        .withColumn("earlier", F.slice("nodes", 1, F.col("before")))
         .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .select("text", "copies", "place.node", "place.size", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                 # Within one block all pairs count, between two blocks only those across.
-                F.when(F.col("own") > F.col("other"), 1).when(F.col("own") < F.col("other"), 2).otherwise(0).alias("side"), payload, "buckets")
+                F.when(F.col("own") > F.col("other"), 1).when(F.col("own") < F.col("other"), 2).otherwise(0).alias("side"), payload, "earlier")
         .repartition(int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node", "low", "high")
         .sortWithinPartitions("node", "low", "high", "text")
     )
@@ -289,8 +297,8 @@ def similar_documents(
     runs = runs_needed(recall, depth)
     sketches = stored(
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key")).mapInArrow(
-            _sketches(words, similarity, runs, depth),
-            "id long, text_key long, text long, shingles array<int>, nodes array<long>, parents array<int>, levels array<byte>, outline binary")
+            _sketches(words, similarity, runs),
+            "id long, text_key long, text long, shingles array<int>, nodes array<long>, outline binary")
         .withColumn("row", F.monotonically_increasing_id()),
         "shingle-sketches",
     )
