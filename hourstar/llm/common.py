@@ -31,12 +31,14 @@ def new_folder(df: DataFrame, label: str) -> str:
     return f"{work_dir(df.sparkSession)}/hourstar-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, differences: bool = False) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     The result has no lineage to recompute after a lost executor, and its file
-    size lets Catalyst choose between broadcast and shuffle joins.
+    size lets Catalyst choose between broadcast and shuffle joins.  With
+    ``differences``, whole numbers are written as steps from one to the next,
+    which takes less space for sorted lists.
     """
     path = new_folder(df, label)
-    df.write.parquet(path)
+    df.write.options(**{"parquet.writer.version": "PARQUET_2_0"} if differences else {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

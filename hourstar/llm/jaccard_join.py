@@ -300,7 +300,7 @@ def similar_documents(
             _sketches(words, similarity, runs),
             "id long, text_key long, text long, shingles array<int>, nodes array<long>, outline binary")
         .withColumn("row", F.monotonically_increasing_id()),
-        "shingle-sketches",
+        "shingle-sketches", differences=True,
     )
     known = sketches.where("text IS NOT NULL")
     # Copies have equal sketches; the first row stands for its text.

@@ -1,9 +1,13 @@
 """Work that must not be repeated: on sketches that are not chosen, on buckets met before and on settled suffixes."""
 
+import os
+from urllib.parse import urlparse
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from hourstar.llm import jaccard_join
+from hourstar.llm.common import stored
 from hourstar.llm.jaccard_join import _chosen_rows, _without_company, similar_documents
 from hourstar.llm.suffix_array import repeated_places
 
@@ -25,12 +29,12 @@ def near_copies(spark, n):
 
 def written(monkeypatch, label):
     """The tables that the similarity join stores as ``label`` from now on."""
-    tables, stored = [], jaccard_join.stored
+    tables = []
 
-    def keep(df, name):
+    def keep(df, name, **options):
         if name == label:
             tables.append(df)
-        return stored(df, name)
+        return stored(df, name, **options)
 
     monkeypatch.setattr(jaccard_join, "stored", keep)
     return tables
@@ -50,6 +54,17 @@ def test_buckets_with_the_same_texts_are_compared_once(spark, monkeypatch):
     assert buckets[0].count() == 2
 
 
+def test_sorted_lists_take_less_space_as_differences(spark):
+    hashes = np.sort(np.random.default_rng(3).integers(-(2**31), 2**31, (500, 300)))
+    lists = spark.createDataFrame([([int(x) for x in row],) for row in hashes], "shingles array<int>").coalesce(1)
+    sizes = []
+    for differences in (False, True):
+        table = stored(lists, "lists", differences)
+        assert table.exceptAll(lists).isEmpty() and table.count() == 500
+        sizes.append(sum(os.path.getsize(urlparse(f).path) for f in table.inputFiles()))
+    assert sizes[1] < 0.9 * sizes[0]
+
+
 def test_a_part_of_the_shingles_shows_no_other_texts_without_company(spark):
     rng = np.random.default_rng(2)
     common, sets = rng.integers(-(2**31), 2**31, 200), []
